@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretrail.session import ensure_checkpoint_dir
+
 _RANGE = "_range_id"
 
 
@@ -38,6 +40,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     range ids must therefore read one materialization; a reliable checkpoint
     also cuts the lineage, so a lost executor does not force a re-plan.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

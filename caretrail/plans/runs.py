@@ -13,15 +13,26 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail import schemas
+from caretrail.operators import checks as C
+from caretrail.operators import history as H
+from caretrail.operators import labs as LB
 from caretrail.operators import metrics as M
+from caretrail.operators import profiling as P
+from caretrail.operators import referential as RI
+from caretrail.operators import validation as V
+from caretrail.sources import messages as MSG
+from caretrail.plans import jobs as J
 from caretrail.plans import layers as L
-from caretrail.session import configure
+from caretrail.session import configure, new_work_folder
 from caretrail.sources.tables import read_table
 
 # Run time of the standard runs (UTC): the end of the first quarter of 2025,
 # after all admissions and within the period the logs cover.
 STANDARD_RUN_TS = datetime(2025, 3, 31, 23, 59, 59)
 
+# Day whose observations the history merge runs apply to a stored history.
+HISTORY_MERGE_DAY = date(2024, 7, 1)
+
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
@@ -149,5 +160,359 @@ def risk_score_with_age(spark: SparkSession, folder: str) -> DataFrame:
     return add_age_risk(_scored(spark, folder), _read(spark, folder, "patients"))
 
 
-def standard_day(value: str) -> date:
-    return date.fromisoformat(value)
+# ---------------------------------------------------------------- profiles
+
+
+def _tagged(spark: SparkSession, folder: str) -> DataFrame:
+    return L.tagged_bronze(_bronze(spark, folder))
+
+
+def _gold(spark: SparkSession, folder: str) -> DataFrame:
+    return patient_metrics(spark, folder)
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the bronze encounter columns that have nulls."""
+    return P.null_profile(bronze_encounter_rows(spark, folder))
+
+
+def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of stay length and of patient mean risk score."""
+    return P.measure_summary(_silver(spark, folder), _gold(spark, folder))
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounting of every delivered encounter row through the layers."""
+    delivered = _read(spark, folder, "encounters")
+    bronze = _bronze(spark, folder)
+    return P.quality_summary(delivered, bronze, L.tagged_bronze(bronze))
+
+
+def quarantine_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and quarantined rows per hospital, with the pass rate."""
+    return P.quarantine_by_hospital(_tagged(spark, folder))
+
+
+def arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from discharge to first delivery, per hospital."""
+    return P.arrival_latency(_read(spark, folder, "encounters"))
+
+
+def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column count of every layer table."""
+    tables = {
+        "bronze_encounters": bronze_encounter_rows(spark, folder),
+        "bronze_labs": bronze_lab_rows(spark, folder),
+        "quarantine": quarantined_encounters(spark, folder),
+        "silver_encounters": _silver(spark, folder),
+        "patient_history": patient_history(spark, folder),
+        "patient_metrics": _gold(spark, folder),
+        "hospital_metrics": hospital_metrics(spark, folder),
+        "diagnosis_metrics": diagnosis_metrics(spark, folder),
+    }
+    return P.layer_summary(tables)
+
+
+# ------------------------------------------------------------------- checks
+
+
+def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter ids delivered more than once (at most 100)."""
+    return C.check_duplicates(_read(spark, folder, "encounters"))
+
+
+def check_required_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in required bronze fields."""
+    return C.check_required_nulls(_bronze(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient ids and admission dates of the JSON feed that are not typed."""
+    return MSG.check_types(_read(spark, folder, "encounter_messages"))
+
+
+def check_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze volume, distinct patients and hospitals, admission range."""
+    return C.check_volume(_bronze(spark, folder))
+
+
+def volume_check_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The volume check with approximate distinct counts for huge tables."""
+    return C.approx_volume(_bronze(spark, folder))
+
+
+def check_date_logic(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze stays discharged before admission."""
+    return C.check_date_logic(_bronze(spark, folder))
+
+
+def check_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver size, pass rate against bronze and nulls in key fields."""
+    return C.check_completeness(_silver(spark, folder), _bronze(spark, folder))
+
+
+def check_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity of stay features computed on every deduplicated bronze row."""
+    from caretrail.operators.features import add_stay_features
+
+    return C.check_features(add_stay_features(L.deduplicated_bronze(_bronze(spark, folder))))
+
+
+def check_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per reason and their share of bronze."""
+    return C.check_quarantine(quarantined_encounters(spark, folder), _bronze(spark, folder))
+
+
+def check_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and historical patient versions, and wrongly closed rows."""
+    return C.check_scd2(patient_history(spark, folder))
+
+
+def check_readmission_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and row-level rates over patient metrics."""
+    return C.check_readmission_totals(_gold(spark, folder))
+
+
+def check_hospital_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hospitals with the highest 30-day rate, rounded."""
+    return C.check_hospital_metrics(hospital_metrics(spark, folder))
+
+
+def check_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient metric rows banded by mean risk score."""
+    return C.check_risk_distribution(_gold(spark, folder))
+
+
+def check_aggregate_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal consistency of patient metrics."""
+    return C.check_aggregate_consistency(_gold(spark, folder))
+
+
+def check_file_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded file statistics of the optimised tables, newest first."""
+    return C.check_file_layout(_read(spark, folder, "table_statistics"))
+
+
+def check_patient_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients with clean stays but no current history row."""
+    return C.check_patient_refs(_silver(spark, folder), patient_history(spark, folder))
+
+
+def check_encounter_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient metric rows whose patient has no clean stay."""
+    return C.check_encounter_refs(_gold(spark, folder), _silver(spark, folder))
+
+
+def check_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, partitions and rows per partition of silver and gold."""
+    return C.check_partition_sizes(_silver(spark, folder), _gold(spark, folder))
+
+
+def check_query_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate latency percentiles of recent patient lookups."""
+    return C.check_query_latency(_read(spark, folder, "query_logs"), STANDARD_RUN_TS)
+
+
+def check_sensitive_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns tagged as personal, health or sensitive data."""
+    return C.check_sensitive_tags(_read(spark, folder, "column_metadata"))
+
+
+def check_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Access to gold tables in the last seven days."""
+    return C.check_access_audit(_read(spark, folder, "audit_logs"), STANDARD_RUN_TS)
+
+
+def health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary across bronze, silver and gold."""
+    return C.health_summary(_bronze(spark, folder), _silver(spark, folder), _gold(spark, folder))
+
+
+# ------------------------------------------------------------ patient history
+
+
+def patient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital history of every patient as type 2 versions."""
+    return H.patient_history(_silver(spark, folder))
+
+
+def patient_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """History before the merge day, merged with that day's observations."""
+    silver = _silver(spark, folder)
+    stored = H.patient_history(silver, before=HISTORY_MERGE_DAY)
+    return H.merge_history(stored, H.batch_for_day(silver, HISTORY_MERGE_DAY), HISTORY_MERGE_DAY)
+
+
+def patient_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions the merge day's observations would open."""
+    silver = _silver(spark, folder)
+    stored = H.patient_history(silver, before=HISTORY_MERGE_DAY)
+    return H.history_changes(stored, H.batch_for_day(silver, HISTORY_MERGE_DAY), HISTORY_MERGE_DAY)
+
+
+def patient_history_multi(spark: SparkSession, folder: str) -> DataFrame:
+    """History tracking hospital and provider, with a stable surrogate key."""
+    return H.multi_attribute_history(_silver(spark, folder))
+
+
+# -------------------------------------------------------------------- labs
+
+
+def abnormal_labs_per_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per encounter, lab results outside their reference range."""
+    return LB.abnormal_labs_per_stay(_bronze_labs(spark, folder))
+
+
+def abnormal_rate_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of results outside their reference range per test."""
+    return LB.abnormal_rate_by_test(_bronze_labs(spark, folder))
+
+
+def orphan_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab results that belong to no known encounter."""
+    return LB.orphan_labs(_bronze_labs(spark, folder), _bronze(spark, folder))
+
+
+def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of lab values per test."""
+    return LB.lab_value_quantiles(_bronze_labs(spark, folder))
+
+
+# ---------------------------------------------------------- JSON feed, rules
+
+
+def parse_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed JSON encounter messages as typed rows."""
+    return MSG.parse_messages(_read(spark, folder, "encounter_messages"))
+
+
+def quarantine_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON encounter messages that cannot be parsed or typed, with reason."""
+    return MSG.rejected_messages(_read(spark, folder, "encounter_messages"), STANDARD_RUN_TS)
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the default rules each deduplicated bronze row fails."""
+    rows = L.deduplicated_bronze(_bronze(spark, folder))
+    return V.apply_rules(rows).select(
+        "encounter_id", "patient_mrn", "received_at", "failed_rules", "failed_rule", "passed"
+    )
+
+
+def split_unknown_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean stays with whether their patient is registered."""
+    return RI.tag_known(_silver(spark, folder), _read(spark, folder, "patients"), "patient_mrn")
+
+
+# ------------------------------------------------- jobs that write the layers
+
+
+def _work(spark: SparkSession, label: str) -> J.LayerPaths:
+    return J.LayerPaths(new_work_folder(spark, label))
+
+
+def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a written table with the schema of the frame that produced it
+    (partition columns keep their types) and that frame's column order."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def ingest_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the bronze encounter ingest into a fresh folder; return bronze."""
+    paths = _work(spark, "ingest-encounters")
+    J.ingest_encounters(spark, _read(spark, folder, "encounters"), paths.bronze_encounters, STANDARD_RUN_TS)
+    return _read_back(spark, paths.bronze_encounters, bronze_encounter_rows(spark, folder))
+
+
+def ingest_encounters_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze ingest stored in year/month/day folders; return bronze."""
+    paths = _work(spark, "ingest-by-day")
+    J.ingest_encounters(
+        spark,
+        _read(spark, folder, "encounters"),
+        paths.bronze_encounters,
+        STANDARD_RUN_TS,
+        partition_by=("year", "month", "day"),
+    )
+    return _read_back(spark, paths.bronze_encounters, bronze_encounter_rows(spark, folder))
+
+
+def ingest_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the bronze lab ingest into a fresh folder; return bronze labs."""
+    paths = _work(spark, "ingest-labs")
+    J.ingest_labs(spark, _read(spark, folder, "labs"), paths.bronze_labs, STANDARD_RUN_TS)
+    return _read_back(spark, paths.bronze_labs, bronze_lab_rows(spark, folder))
+
+
+def _ingested(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
+    paths = _work(spark, label)
+    J.ingest_encounters(spark, _read(spark, folder, "encounters"), paths.bronze_encounters, STANDARD_RUN_TS)
+    J.ingest_labs(spark, _read(spark, folder, "labs"), paths.bronze_labs, STANDARD_RUN_TS)
+    return paths
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingest and the silver build; return the written clean stays."""
+    paths = _ingested(spark, folder, "build-silver")
+    J.build_silver(
+        spark,
+        paths.bronze_encounters,
+        paths.bronze_labs,
+        paths.silver_encounters,
+        paths.quarantine,
+        STANDARD_RUN_TS,
+    )
+    return _read_back(spark, paths.silver_encounters, _silver(spark, folder))
+
+
+def quarantined_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingest and the silver build; return the written quarantine rows."""
+    paths = _ingested(spark, folder, "quarantine")
+    J.build_silver(
+        spark,
+        paths.bronze_encounters,
+        paths.bronze_labs,
+        paths.silver_encounters,
+        paths.quarantine,
+        STANDARD_RUN_TS,
+    )
+    return _read_back(spark, paths.quarantine, quarantined_encounters(spark, folder))
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingest, silver and gold; return the written patient metrics."""
+    paths = _ingested(spark, folder, "build-gold")
+    J.build_silver(
+        spark,
+        paths.bronze_encounters,
+        paths.bronze_labs,
+        paths.silver_encounters,
+        paths.quarantine,
+        STANDARD_RUN_TS,
+    )
+    J.build_gold(spark, paths.silver_encounters, paths, STANDARD_RUN_TS)
+    return _read_back(spark, paths.patient_metrics, patient_metrics(spark, folder))
+
+
+# Day the standard daily refresh runs for: mid-way through the admissions, so
+# later corrections and late arrivals are left out.
+REFRESH_DAY = date(2024, 6, 30)
+REFRESH_TS = datetime(2024, 6, 30, 23, 59, 59)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole pipeline on what arrived by the refresh day; return the
+    written hospital metrics."""
+    paths = _work(spark, "daily-refresh")
+    J.daily_refresh(
+        spark,
+        _read(spark, folder, "encounters"),
+        _read(spark, folder, "labs"),
+        paths.root,
+        REFRESH_DAY,
+        REFRESH_TS,
+    )
+    like = M.hospital_metrics(_scored(spark, folder), REFRESH_TS).select(
+        *schemas.HOSPITAL_METRIC_COLUMNS
+    )
+    return _read_back(spark, paths.hospital_metrics, like)

@@ -30,21 +30,30 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Raises when the setting is missing: a machine-local fallback would break
-    as soon as executors run on other hosts.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  When
+    the setting is absent, a ``_checkpoints`` folder inside the session's
+    warehouse directory (the shared home of managed tables) is used and
+    registered as the checkpoint directory.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = warehouse.rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    checkpoint_root(spark)
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/caretrail-{label}-{uuid.uuid4().hex[:12]}"
