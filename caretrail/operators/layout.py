@@ -86,13 +86,10 @@ def _quantile_bucket(df: DataFrame, col: str, bits: int) -> tuple[DataFrame, Col
         )
         df = df.join(ranks, col, "left")
         value = F.col(f"_rank_{col}").cast("double")
-        source = f"_rank_{col}"
     elif isinstance(dtype, (T.DateType, T.TimestampType)):
         value = F.unix_date(F.col(col).cast("date")).cast("double")
-        source = col
     else:
         value = F.col(col).cast("double")
-        source = col
     n = 2**bits
     probs = [i / n for i in range(1, n)]
     bounds = (
@@ -103,7 +100,6 @@ def _quantile_bucket(df: DataFrame, col: str, bits: int) -> tuple[DataFrame, Col
     bounds = sorted(set(b for b in (bounds or []) if b is not None))
     bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     bucket = F.coalesce(F.size(F.filter(bound_arr, lambda b: b < value)), F.lit(0))
-    del source
     return df, bucket
 
 
@@ -167,6 +163,16 @@ def layout_report(name: str, result: dict) -> dict:
     return {"table_name": name, **result, "file_reduction_pct": pct}
 
 
+def files_holding(df: DataFrame, column: str, value: str) -> int:
+    """Number of data files holding at least one row with ``column = value``."""
+    return (
+        df.filter(F.col(column) == F.lit(value))
+        .select(F.col("_metadata.file_path").alias("_file"))
+        .distinct()
+        .count()
+    )
+
+
 def point_lookup_count(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` equals ``value`` (a filter pushed to the Parquet
     scan, so files and row groups whose min/max exclude it are skipped)."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail import schemas
 from caretrail.operators import checks as C
@@ -516,3 +517,233 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
         *schemas.HOSPITAL_METRIC_COLUMNS
     )
     return _read_back(spark, paths.hospital_metrics, like)
+
+
+def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run metrics against the configured alert limits."""
+    from caretrail.operators.alerts import threshold_alerts as alerts
+
+    bronze = _bronze(spark, folder)
+    return alerts(
+        quality_summary(spark, folder),
+        quarantined_encounters(spark, folder),
+        bronze,
+        _read(spark, folder, "query_logs"),
+        STANDARD_RUN_TS,
+    )
+
+
+# ------------------------------------------------------- streams and resume
+
+
+def _stream_source(folder: str, name: str) -> tuple[str, str]:
+    """The folder to watch and the file name pattern of one table."""
+    return folder.rstrip("/"), f"{name}.parquet"
+
+
+def stream_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered encounters into a bronze log until caught up;
+    return the bronze view (latest version per encounter)."""
+    from caretrail.streaming import ingest as S
+
+    paths = _work(spark, "stream-encounters")
+    configure(spark)
+    query = S.start_encounter_stream(
+        spark,
+        _stream_source(folder, "encounters")[0],
+        f"{paths.root}/bronze_log",
+        f"{paths.root}/_checkpoint",
+        available_now=True,
+        file_glob=_stream_source(folder, "encounters")[1],
+    )
+    query.awaitTermination()
+    return S.bronze_encounters_view(spark, f"{paths.root}/bronze_log").select(
+        *schemas.ENCOUNTER_COLUMNS
+    )
+
+
+def stream_lab_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered lab results into a bronze log until caught up;
+    return the bronze labs view."""
+    from caretrail.streaming import ingest as S
+
+    paths = _work(spark, "stream-labs")
+    configure(spark)
+    query = S.start_lab_stream(
+        spark,
+        _stream_source(folder, "labs")[0],
+        f"{paths.root}/bronze_log",
+        f"{paths.root}/_checkpoint",
+        available_now=True,
+        file_glob=_stream_source(folder, "labs")[1],
+    )
+    query.awaitTermination()
+    return S.bronze_labs_view(spark, f"{paths.root}/bronze_log").select(*schemas.LAB_COLUMNS)
+
+
+def stream_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the JSON feed: parse, quarantine bad messages, keep the latest
+    message per encounter; return that latest view."""
+    from caretrail.streaming import ingest as S
+
+    paths = _work(spark, "stream-messages")
+    configure(spark)
+    query = S.start_message_stream(
+        spark,
+        _stream_source(folder, "encounter_messages")[0],
+        f"{paths.root}/bronze_log",
+        f"{paths.root}/quarantine",
+        f"{paths.root}/_checkpoint",
+        available_now=True,
+        file_glob=_stream_source(folder, "encounter_messages")[1],
+    )
+    query.awaitTermination()
+    return S.latest_messages(spark, f"{paths.root}/bronze_log")
+
+
+# Files applied per batch by the standard resumable ingest run.
+RESUME_FILES_PER_BATCH = 256
+
+
+def resume_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the deliveries file batch by file batch, stopping after two
+    batches and resuming; return bronze with the applied file of each row."""
+    from caretrail.plans import resume as R
+
+    paths = _work(spark, "resume")
+    deliveries = _read(spark, folder, "encounters")
+    R.resume_ingest(spark, deliveries, paths.root, RESUME_FILES_PER_BATCH, max_batches=2)
+    R.resume_ingest(spark, deliveries, paths.root, RESUME_FILES_PER_BATCH)
+    return R.resumed_bronze(spark, paths.root).select(
+        *schemas.ENCOUNTER_COLUMNS, "ingestion_timestamp"
+    )
+
+
+# ------------------------------------------------------------ table layout
+
+# Patient looked up by the standard lookup run: the placeholder identifier
+# used for unidentified patients.
+LOOKUP_PATIENT = "MRN0000000000"
+
+
+def _built_layers(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
+    paths = _ingested(spark, folder, label)
+    J.build_silver(
+        spark,
+        paths.bronze_encounters,
+        paths.bronze_labs,
+        paths.silver_encounters,
+        paths.quarantine,
+        STANDARD_RUN_TS,
+    )
+    J.build_gold(spark, paths.silver_encounters, paths, STANDARD_RUN_TS)
+    return paths
+
+
+def _report_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(
+        rows,
+        "table_name string, rows_before bigint, rows_after bigint, files_before bigint, "
+        "files_after bigint, file_reduction_pct double",
+    )
+
+
+def optimize_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the layers, then rewrite silver and gold clustered into larger
+    files in new locations; one before/after row per table."""
+    from caretrail.operators import layout as LY
+
+    paths = _built_layers(spark, folder, "optimize")
+    out = f"{paths.root}/optimized"
+    targets = [
+        ("silver_encounters", paths.silver_encounters, ["patient_mrn", "admission_date"]),
+        ("patient_metrics", paths.patient_metrics, ["patient_mrn"]),
+        ("hospital_metrics", paths.hospital_metrics, ["hospital"]),
+    ]
+    rows = []
+    for name, src, cols in targets:
+        result = LY.cluster_table(spark, src, f"{out}/{name}", cols)
+        rows.append(LY.layout_report(name, result))
+    return _report_frame(spark, rows)
+
+
+def compact_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest labs, then rewrite bronze labs into files of about 128 MB."""
+    from caretrail.operators import layout as LY
+
+    paths = _work(spark, "compact-labs")
+    J.ingest_labs(spark, _read(spark, folder, "labs"), paths.bronze_labs, STANDARD_RUN_TS)
+    result = LY.compact_table(spark, paths.bronze_labs, f"{paths.root}/compacted/labs")
+    return spark.createDataFrame(
+        [{"table_name": "bronze_labs", **result}],
+        "table_name string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint",
+    )
+
+
+def cluster_by_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster silver stays on patient and admission date; report rows and
+    files, and how many files hold the looked-up patient before and after."""
+    from caretrail.operators import layout as LY
+
+    paths = _built_layers(spark, folder, "cluster")
+    target = f"{paths.root}/clustered/silver_encounters"
+    result = LY.cluster_table(spark, paths.silver_encounters, target, ["patient_mrn", "admission_date"])
+    before = LY.files_holding(spark.read.parquet(paths.silver_encounters), "patient_mrn", LOOKUP_PATIENT)
+    after = LY.files_holding(spark.read.parquet(target), "patient_mrn", LOOKUP_PATIENT)
+    row = {**LY.layout_report("silver_encounters", result), "lookup_files_before": before, "lookup_files_after": after}
+    return spark.createDataFrame(
+        [row],
+        "table_name string, rows_before bigint, rows_after bigint, files_before bigint, "
+        "files_after bigint, file_reduction_pct double, lookup_files_before bigint, "
+        "lookup_files_after bigint",
+    )
+
+
+def patient_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and cluster the layers, then count the stored rows of one
+    patient in silver stays and in patient metrics."""
+    from caretrail.operators import layout as LY
+
+    paths = _built_layers(spark, folder, "lookup")
+    silver_target = f"{paths.root}/clustered/silver_encounters"
+    gold_target = f"{paths.root}/clustered/patient_metrics"
+    LY.cluster_table(spark, paths.silver_encounters, silver_target, ["patient_mrn", "admission_date"])
+    LY.cluster_table(spark, paths.patient_metrics, gold_target, ["patient_mrn"])
+    silver = LY.point_lookup_count(spark.read.parquet(silver_target), "patient_mrn", LOOKUP_PATIENT)
+    gold = LY.point_lookup_count(spark.read.parquet(gold_target), "patient_mrn", LOOKUP_PATIENT)
+    return silver.select(F.lit("silver_encounters").alias("table_name"), "row_count").unionByName(
+        gold.select(F.lit("patient_metrics").alias("table_name"), "row_count")
+    )
+
+
+def table_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every layer, then report rows, data files and stored bytes of
+    each written table."""
+    from caretrail.operators import layout as LY
+
+    paths = _built_layers(spark, folder, "sizes")
+    J.write_patient_history(spark, paths.silver_encounters, paths.patient_history)
+    tables = {
+        "bronze_encounters": paths.bronze_encounters,
+        "bronze_labs": paths.bronze_labs,
+        "quarantine": paths.quarantine,
+        "silver_encounters": paths.silver_encounters,
+        "patient_history": paths.patient_history,
+        "patient_metrics": paths.patient_metrics,
+        "hospital_metrics": paths.hospital_metrics,
+        "diagnosis_metrics": paths.diagnosis_metrics,
+        "risk_scores": paths.risk_scores,
+    }
+    frames = [
+        LY.file_statistics(spark.read.parquet(p)).select(
+            F.lit(name).alias("table_name"),
+            F.col("rows").alias("row_count"),
+            F.col("files").alias("file_count"),
+            F.col("bytes").alias("total_bytes"),
+        )
+        for name, p in tables.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

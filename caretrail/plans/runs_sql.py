@@ -695,3 +695,34 @@ DAILY_REFRESH_SQL = (
     f"WITH {pipeline_ctes(REFRESH_TS, REFRESH_CUTOFF)['scored']} "
     f"{_metrics('hospital', f'TIMESTAMP {chr(39)}{REFRESH_TS}{chr(39)}')}"
 )
+
+
+# ------------------------------------------------------------- streams
+
+STREAM_ENCOUNTER_INGEST_SQL = f"WITH {BRONZE_CTE} SELECT {_ENC_RAW} FROM bronze"
+
+STREAM_LAB_INGEST_SQL = f"WITH {BRONZE_LABS_CTE} SELECT {_LAB_RAW} FROM bronze_labs"
+
+STREAM_ENCOUNTER_MESSAGES_SQL = f"""WITH parsed AS ({PARSE_ENCOUNTER_MESSAGES_SQL})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY encounter_id, CASE WHEN encounter_id IS NULL THEN message_id END
+    ORDER BY received_at DESC NULLS LAST, message_id DESC) AS rn
+  FROM parsed
+) WHERE rn = 1"""
+
+THRESHOLD_ALERTS_SQL = f"""WITH {BRONZE_CTE},
+q AS (SELECT {pct('(SELECT count(*) FROM tagged WHERE quarantine_reason IS NULL)',
+                  '(SELECT count(*) FROM encounters)')} AS pass_rate,
+             {pct('(SELECT count(*) FROM tagged WHERE quarantine_reason IS NOT NULL)',
+                  '(SELECT count(*) FROM bronze)')} AS q_rate),
+l AS (SELECT max(query_time_ms) / 1000 AS latency FROM query_logs
+      WHERE contains(query_text, 'WHERE patient_mrn')
+        AND execution_date > CAST({RUN_TS} AS DATE) - INTERVAL 1 DAY)
+SELECT 'quality_pass_rate' AS metric_name, pass_rate AS value, 95.0 AS limit_value,
+  CASE WHEN pass_rate IS NOT NULL THEN pass_rate >= 95.0 END AS passed FROM q
+UNION ALL
+SELECT 'quarantine_rate', q_rate, 5.0, CASE WHEN q_rate IS NOT NULL THEN q_rate < 5.0 END FROM q
+UNION ALL
+SELECT 'query_latency_sec', latency, 30.0, CASE WHEN latency IS NOT NULL THEN latency <= 30.0 END
+FROM l"""
