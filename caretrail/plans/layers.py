@@ -51,9 +51,14 @@ def deduplicated_bronze(bronze: DataFrame) -> DataFrame:
     return latest_versions(bronze, "encounter_id", schemas.ENCOUNTER_COLUMNS)
 
 
-def tagged_bronze(bronze: DataFrame) -> DataFrame:
-    """Deduplicated bronze rows with ``quarantine_reason`` (null when clean)."""
-    return tag_quarantine_reason(deduplicated_bronze(bronze))
+def tagged_bronze(bronze: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Deduplicated bronze rows with ``quarantine_reason`` (null when clean).
+
+    ``deduplicate=False`` skips the latest-version pass for a frame that is
+    already one row per encounter (the direct output of the bronze upsert),
+    saving a shuffle of the whole table."""
+    rows = deduplicated_bronze(bronze) if deduplicate else bronze
+    return tag_quarantine_reason(rows)
 
 
 def clean_stays(tagged: DataFrame, bronze_labs_df: DataFrame | None, run_ts: datetime) -> DataFrame:

@@ -49,7 +49,8 @@ def _bronze_labs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = L.tagged_bronze(_bronze(spark, folder))
+    # The upsert output is already one latest version per encounter.
+    tagged = L.tagged_bronze(_bronze(spark, folder), deduplicate=False)
     return L.clean_stays(tagged, _bronze_labs(spark, folder), STANDARD_RUN_TS)
 
 
@@ -74,7 +75,7 @@ def silver_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated bronze rows that fail validation, with the first reason."""
-    return L.quarantined_rows(L.tagged_bronze(_bronze(spark, folder)), STANDARD_RUN_TS)
+    return L.quarantined_rows(L.tagged_bronze(_bronze(spark, folder), deduplicate=False), STANDARD_RUN_TS)
 
 
 def scored_stays(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +166,7 @@ def risk_score_with_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, folder: str) -> DataFrame:
-    return L.tagged_bronze(_bronze(spark, folder))
+    return L.tagged_bronze(_bronze(spark, folder), deduplicate=False)
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +187,7 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accounting of every delivered encounter row through the layers."""
     delivered = _read(spark, folder, "encounters")
     bronze = _bronze(spark, folder)
-    return P.quality_summary(delivered, bronze, L.tagged_bronze(bronze))
+    return P.quality_summary(delivered, bronze, L.tagged_bronze(bronze, deduplicate=False))
 
 
 def quarantine_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +257,7 @@ def check_features(spark: SparkSession, folder: str) -> DataFrame:
     """Validity of stay features computed on every deduplicated bronze row."""
     from caretrail.operators.features import add_stay_features
 
-    return C.check_features(add_stay_features(L.deduplicated_bronze(_bronze(spark, folder))))
+    return C.check_features(add_stay_features(_bronze(spark, folder)))
 
 
 def check_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,7 +395,7 @@ def quarantine_encounter_messages(spark: SparkSession, folder: str) -> DataFrame
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the default rules each deduplicated bronze row fails."""
-    rows = L.deduplicated_bronze(_bronze(spark, folder))
+    rows = _bronze(spark, folder)
     return V.apply_rules(rows).select(
         "encounter_id", "patient_mrn", "received_at", "failed_rules", "failed_rule", "passed"
     )

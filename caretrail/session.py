@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # A union of two children hash-partitioned alike may otherwise zip their
+    # partitions, which fails when adaptive execution coalesced the two
+    # sides to different partition counts.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

@@ -49,11 +49,15 @@ def _wrapped(payload: Column) -> Column:
 def with_variant(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``_doc``: the payload as a VARIANT when it is exactly one complete
     JSON object, else null."""
-    arr = _wrapped(F.col(payload))
+    arr = F.col("_wrapped")
     first = F.try_variant_get(arr, "$[0]", "variant")
     single = F.try_variant_get(arr, "$[1]", "variant").isNull()
     is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return df.withColumn("_doc", F.when(single & is_object, first))
+    return (
+        df.withColumn("_wrapped", _wrapped(F.col(payload)))
+        .withColumn("_doc", F.when(single & is_object, first))
+        .drop("_wrapped")
+    )
 
 
 def _field_type(field: str) -> Column:
