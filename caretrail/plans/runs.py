@@ -372,7 +372,9 @@ def abnormal_rate_by_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_labs(spark: SparkSession, folder: str) -> DataFrame:
     """Lab results that belong to no known encounter."""
-    return LB.orphan_labs(_bronze_labs(spark, folder), _bronze(spark, folder))
+    # Bronze keeps every non-null encounter id delivered, so the delivered
+    # ids are the known ones; reading them skips the bronze deduplication.
+    return LB.orphan_labs(_bronze_labs(spark, folder), _read(spark, folder, "encounters"))
 
 
 def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
