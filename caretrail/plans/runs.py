@@ -415,17 +415,34 @@ def _work(spark: SparkSession, label: str) -> J.LayerPaths:
     return J.LayerPaths(new_work_folder(spark, label))
 
 
-def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a written table with the schema of the frame that produced it
-    (partition columns keep their types) and that frame's column order."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+# Types of the columns the writing jobs use as partition folders.
+_PARTITION_TYPES = {
+    "admission_date": "date",
+    "metric_date": "date",
+    "quarantine_timestamp": "timestamp",
+    "year": "int",
+    "month": "int",
+    "day": "int",
+}
+
+
+def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a written table in ``columns`` order; partition folder values get
+    their column types back."""
+    df = spark.read.parquet(path)
+    return df.select(
+        *[
+            F.col(c).cast(_PARTITION_TYPES[c]).alias(c) if c in _PARTITION_TYPES else F.col(c)
+            for c in columns
+        ]
+    )
 
 
 def ingest_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze encounter ingest into a fresh folder; return bronze."""
     paths = _work(spark, "ingest-encounters")
     J.ingest_encounters(spark, _read(spark, folder, "encounters"), paths.bronze_encounters, STANDARD_RUN_TS)
-    return _read_back(spark, paths.bronze_encounters, bronze_encounter_rows(spark, folder))
+    return _read_back(spark, paths.bronze_encounters, schemas.BRONZE_ENCOUNTER_COLUMNS)
 
 
 def ingest_encounters_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,14 +455,14 @@ def ingest_encounters_by_day(spark: SparkSession, folder: str) -> DataFrame:
         STANDARD_RUN_TS,
         partition_by=("year", "month", "day"),
     )
-    return _read_back(spark, paths.bronze_encounters, bronze_encounter_rows(spark, folder))
+    return _read_back(spark, paths.bronze_encounters, schemas.BRONZE_ENCOUNTER_COLUMNS)
 
 
 def ingest_labs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze lab ingest into a fresh folder; return bronze labs."""
     paths = _work(spark, "ingest-labs")
     J.ingest_labs(spark, _read(spark, folder, "labs"), paths.bronze_labs, STANDARD_RUN_TS)
-    return _read_back(spark, paths.bronze_labs, bronze_lab_rows(spark, folder))
+    return _read_back(spark, paths.bronze_labs, schemas.BRONZE_LAB_COLUMNS)
 
 
 def _ingested(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
@@ -466,7 +483,7 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
         paths.quarantine,
         STANDARD_RUN_TS,
     )
-    return _read_back(spark, paths.silver_encounters, _silver(spark, folder))
+    return _read_back(spark, paths.silver_encounters, schemas.SILVER_ENCOUNTER_COLUMNS)
 
 
 def quarantined_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,7 +497,7 @@ def quarantined_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
         paths.quarantine,
         STANDARD_RUN_TS,
     )
-    return _read_back(spark, paths.quarantine, quarantined_encounters(spark, folder))
+    return _read_back(spark, paths.quarantine, schemas.QUARANTINE_COLUMNS)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,7 +512,7 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
         STANDARD_RUN_TS,
     )
     J.build_gold(spark, paths.silver_encounters, paths, STANDARD_RUN_TS)
-    return _read_back(spark, paths.patient_metrics, patient_metrics(spark, folder))
+    return _read_back(spark, paths.patient_metrics, schemas.PATIENT_METRIC_COLUMNS)
 
 
 # Day the standard daily refresh runs for: mid-way through the admissions, so
@@ -516,10 +533,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
         REFRESH_DAY,
         REFRESH_TS,
     )
-    like = M.hospital_metrics(_scored(spark, folder), REFRESH_TS).select(
-        *schemas.HOSPITAL_METRIC_COLUMNS
-    )
-    return _read_back(spark, paths.hospital_metrics, like)
+    return _read_back(spark, paths.hospital_metrics, schemas.HOSPITAL_METRIC_COLUMNS)
 
 
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:

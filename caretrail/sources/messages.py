@@ -107,29 +107,36 @@ def tag_messages(messages: DataFrame) -> DataFrame:
     return with_variant(messages).withColumn("reject_reason", reject_reason())
 
 
+def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``keep`` holds, computed in one projection.
+
+    A plain filter on a column derived from the parsed payload would be
+    pushed below the parse by the optimizer and would inline the parse once
+    per field it checks; selecting through a zero-or-one element array keeps
+    the parse to one per message."""
+    row = F.struct(*columns)
+    return df.select(F.inline(F.filter(F.array(row), lambda _: keep)))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Well-formed messages as typed encounter rows; a missing key or JSON
     null gives null, extra keys are ignored."""
-    tagged = tag_messages(messages).filter(F.col("reject_reason").isNull())
-    fields = [_field_text(f).alias(f) for f in TEXT_FIELDS] + [
-        F.to_date(_field_text(f), "yyyy-MM-dd").alias(f) for f in DATE_FIELDS
-    ]
-    return tagged.select("message_id", "received_at", "source_system", *fields).select(
-        *PARSED_COLUMNS
-    )
+    tagged = tag_messages(messages)
+    fields = {f: _field_text(f) for f in TEXT_FIELDS}
+    fields.update({f: F.try_to_date(_field_text(f), "yyyy-MM-dd") for f in DATE_FIELDS})
+    columns = [F.col(c).alias(c) for c in ("message_id", "received_at", "source_system")]
+    columns += [fields[c].alias(c) for c in PARSED_COLUMNS[3:]]
+    return _rows_where(tagged, F.col("reject_reason").isNull(), columns)
 
 
 def rejected_messages(messages: DataFrame, run_ts: datetime) -> DataFrame:
     """Messages that fail parsing or typing, unchanged, with the first reason."""
-    tagged = tag_messages(messages).filter(F.col("reject_reason").isNotNull())
-    return tagged.select(
-        "message_id",
-        "received_at",
-        "source_system",
-        "payload",
-        "reject_reason",
-        run_timestamp(run_ts).alias("quarantine_timestamp"),
-    )
+    tagged = tag_messages(messages)
+    columns = [
+        F.col(c).alias(c)
+        for c in ("message_id", "received_at", "source_system", "payload", "reject_reason")
+    ] + [run_timestamp(run_ts).alias("quarantine_timestamp")]
+    return _rows_where(tagged, F.col("reject_reason").isNotNull(), columns)
 
 
 def check_types(messages: DataFrame) -> DataFrame:
