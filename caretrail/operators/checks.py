@@ -245,20 +245,19 @@ def check_file_layout(table_statistics: DataFrame, tables: Sequence[str] = OPTIM
 def check_patient_refs(silver: DataFrame, history: DataFrame) -> DataFrame:
     """Distinct patients with clean stays but no current history row."""
     current = history.filter(F.col("is_current")).select("patient_mrn")
-    missing = (
-        silver.select("patient_mrn")
-        .filter(F.col("patient_mrn").isNotNull())
-        .join(current, "patient_mrn", "left_anti")
-    )
+    # Distinct patients first: partial aggregation collapses a patient with
+    # very many stays before the join shuffles anything.
+    patients = silver.select("patient_mrn").filter(F.col("patient_mrn").isNotNull()).distinct()
+    missing = patients.join(current, "patient_mrn", "left_anti")
     return missing.agg(
-        F.count_distinct("patient_mrn").alias("encounters_with_missing_patients")
+        F.count(F.lit(1)).alias("encounters_with_missing_patients")
     ).select(_label("MISSING_PATIENT_REFS"), "*")
 
 
 def check_encounter_refs(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Gold rows whose patient has no clean stay (anti join, so a gold row
     counts once however many stays match)."""
-    patients = silver.select("patient_mrn").filter(F.col("patient_mrn").isNotNull())
+    patients = silver.select("patient_mrn").filter(F.col("patient_mrn").isNotNull()).distinct()
     orphans = gold.select("patient_mrn").join(patients, "patient_mrn", "left_anti")
     return orphans.agg(
         F.count(F.lit(1)).alias("gold_records_missing_encounters")

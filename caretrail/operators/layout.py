@@ -144,9 +144,9 @@ def cluster_table(
         arranged = keyed.repartitionByRange(n, "_zvalue", *cols).sortWithinPartitions(
             "_zvalue", *cols
         ).select(*columns)
+        arranged.write.mode("errorifexists").parquet(target)
     else:
-        arranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    arranged.write.mode("errorifexists").parquet(target)
+        write_clustered(df, target, cols, n)
     after = _stats(spark, target)
     return {
         "rows_before": before["rows"],
@@ -156,6 +156,14 @@ def cluster_table(
     }
 
 
+def write_clustered(df: DataFrame, target: str, cols: Sequence[str], files: int) -> None:
+    """Write a frame as ``files`` files range partitioned and sorted on
+    ``cols``, so each file and row group covers a narrow slice of values."""
+    df.repartitionByRange(files, *cols).sortWithinPartitions(*cols).write.mode(
+        "errorifexists"
+    ).parquet(target)
+
+
 def layout_report(name: str, result: dict) -> dict:
     """A before/after row with the percentage of files saved."""
     fb, fa = result["files_before"], result["files_after"]

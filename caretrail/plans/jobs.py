@@ -1,6 +1,8 @@
 """Jobs that read deliveries or layer tables and write layer tables.
 
-Every job takes one run timestamp and explicit paths.  Outputs go to new
+Every job takes one run timestamp and explicit paths, and applies the
+session settings of :func:`caretrail.session.configure` (UTC, adaptive
+execution).  Outputs go to new
 locations (plain Parquet cannot be overwritten while it is read); counts for
 the reports are collected with ``observe`` during the writes, so no extra
 pass over the data is made just to count.
@@ -22,6 +24,7 @@ from caretrail.operators.history import patient_history
 from caretrail.operators.readmission import score_stays
 from caretrail.operators.validation import INVALID_DATE_LOGIC, MISSING_REQUIRED_FIELDS
 from caretrail.plans import layers as L
+from caretrail.session import configure
 from caretrail.sources.writers import ensure_new_location, replace_partitions, write_table
 
 
@@ -81,6 +84,7 @@ def ingest_encounters(
     Fails before writing anything when a required raw column is missing.
     Upserts into the stored bronze at ``existing`` (if given) and writes the
     result to ``target``; reports the row count and admission range."""
+    configure(spark)
     stored = spark.read.parquet(existing) if existing else None
     if existing:
         ensure_new_location(target, [existing])
@@ -104,6 +108,7 @@ def ingest_labs(
     existing: str | None = None,
 ) -> dict:
     """Load delivered lab results into bronze labs (upsert on lab_id)."""
+    configure(spark)
     stored = spark.read.parquet(existing) if existing else None
     if existing:
         ensure_new_location(target, [existing])
@@ -127,6 +132,7 @@ def build_silver(
     the quarantine table partitioned by run time; a rerun with the same run
     time replaces only its own partition.  The tagged rows are persisted so
     both writes share one deduplication."""
+    configure(spark)
     ensure_new_location(silver_path, [bronze_path] + ([labs_path] if labs_path else []))
     bronze = spark.read.parquet(bronze_path)
     labs = spark.read.parquet(labs_path) if labs_path else None
@@ -156,6 +162,7 @@ def build_gold(
     """Score clean stays and write patient, hospital and diagnosis metrics
     (partitioned by metric date) and the risk score table.  Returns the
     overall rates and the risk distribution."""
+    configure(spark)
     silver = spark.read.parquet(silver_path)
     scored = score_stays(silver)
     write_table(scored, paths.risk_scores)
@@ -191,6 +198,7 @@ def daily_refresh(
 ) -> dict:
     """Run ingest, silver and gold for everything received up to ``run_date``
     under ``root``, all with one run time.  Returns the reports."""
+    configure(spark)
     paths = LayerPaths(root)
     run_ts = as_utc_naive(run_ts)
     report = {
@@ -210,3 +218,33 @@ def daily_refresh(
     write_patient_history(spark, paths.silver_encounters, paths.patient_history)
     report["gold"] = build_gold(spark, paths.silver_encounters, paths, run_ts)
     return report
+
+
+def apply_quality_rules(
+    spark: SparkSession,
+    bronze_path: str,
+    rules,
+    quarantine_path: str | None,
+    run_ts: datetime,
+) -> DataFrame:
+    """Evaluate ordered named rules on deduplicated bronze; when
+    ``quarantine_path`` is given, rows failing any rule are written there
+    with their first failing rule as the reason.  Returns the rule report."""
+    from caretrail.functions.time import run_timestamp
+    from caretrail.operators.validation import apply_rules
+
+    configure(spark)
+    rows = L.deduplicated_bronze(spark.read.parquet(bronze_path))
+    report = apply_rules(rows, rules)
+    if quarantine_path is not None:
+        rejects = report.filter(~F.col("passed")).withColumn(
+            "quarantine_reason", F.col("failed_rule")
+        ).withColumn("quarantine_timestamp", run_timestamp(run_ts))
+        replace_partitions(
+            rejects.select(*schemas.BRONZE_ENCOUNTER_COLUMNS, "failed_rules", "quarantine_reason", "quarantine_timestamp"),
+            quarantine_path,
+            ["quarantine_timestamp"],
+        )
+    return report.select(
+        "encounter_id", "patient_mrn", "received_at", "failed_rules", "failed_rule", "passed"
+    )

@@ -717,17 +717,18 @@ def cluster_by_patient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and cluster the layers, then count the stored rows of one
-    patient in silver stays and in patient metrics."""
+    """Write silver stays and patient metrics clustered on the patient, then
+    count the stored rows of one patient in each (the lookup the clustering
+    serves: Parquet statistics let the scan skip other files)."""
     from caretrail.operators import layout as LY
 
-    paths = _built_layers(spark, folder, "lookup")
-    silver_target = f"{paths.root}/clustered/silver_encounters"
-    gold_target = f"{paths.root}/clustered/patient_metrics"
-    LY.cluster_table(spark, paths.silver_encounters, silver_target, ["patient_mrn", "admission_date"])
-    LY.cluster_table(spark, paths.patient_metrics, gold_target, ["patient_mrn"])
-    silver = LY.point_lookup_count(spark.read.parquet(silver_target), "patient_mrn", LOOKUP_PATIENT)
-    gold = LY.point_lookup_count(spark.read.parquet(gold_target), "patient_mrn", LOOKUP_PATIENT)
+    root = new_work_folder(spark, "lookup")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    silver_path, gold_path = f"{root}/silver_encounters", f"{root}/patient_metrics"
+    LY.write_clustered(_silver(spark, folder), silver_path, ["patient_mrn", "admission_date"], files)
+    LY.write_clustered(patient_metrics(spark, folder), gold_path, ["patient_mrn"], files)
+    silver = LY.point_lookup_count(spark.read.parquet(silver_path), "patient_mrn", LOOKUP_PATIENT)
+    gold = LY.point_lookup_count(spark.read.parquet(gold_path), "patient_mrn", LOOKUP_PATIENT)
     return silver.select(F.lit("silver_encounters").alias("table_name"), "row_count").unionByName(
         gold.select(F.lit("patient_metrics").alias("table_name"), "row_count")
     )

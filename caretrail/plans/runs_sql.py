@@ -726,3 +726,12 @@ SELECT 'quarantine_rate', q_rate, 5.0, CASE WHEN q_rate IS NOT NULL THEN q_rate
 UNION ALL
 SELECT 'query_latency_sec', latency, 30.0, CASE WHEN latency IS NOT NULL THEN latency <= 30.0 END
 FROM l"""
+
+
+LOOKUP_PATIENT = "MRN0000000000"
+
+PATIENT_LOOKUP_SQL = f"""WITH {SCORED_CTE}, {_GOLD}
+SELECT 'silver_encounters' AS table_name,
+  (SELECT count(*) FROM silver WHERE patient_mrn = '{LOOKUP_PATIENT}') AS row_count
+UNION ALL
+SELECT 'patient_metrics', (SELECT count(*) FROM gold WHERE patient_mrn = '{LOOKUP_PATIENT}')"""

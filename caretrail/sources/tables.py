@@ -31,3 +31,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a layer table written by the jobs."""
     return spark.read.parquet(path)
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose frames to SQL text as temporary views, e.g. layer tables under
+    names such as ``silver_encounters``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

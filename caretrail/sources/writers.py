@@ -66,3 +66,22 @@ def count_files(df: DataFrame) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("_file")).agg(
         F.count_distinct("_file").alias("files")
     )
+
+
+def write_quarantine(
+    rejected: DataFrame, path: str, reason: str, run_ts_col
+) -> int:
+    """Append rejected rows with ``quarantine_reason`` and
+    ``quarantine_timestamp``, partitioned by the timestamp; a rerun with the
+    same run time replaces its own partition.  Returns the number of rows
+    written (counted during the write); empty input writes nothing."""
+    from pyspark.sql import Observation
+
+    obs = Observation("quarantine")
+    tagged = rejected.withColumn("quarantine_reason", F.lit(reason)).withColumn(
+        "quarantine_timestamp", run_ts_col
+    )
+    replace_partitions(
+        tagged.observe(obs, F.count(F.lit(1)).alias("rows")), path, ["quarantine_timestamp"]
+    )
+    return int(obs.get["rows"])
