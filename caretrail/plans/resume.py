@@ -17,21 +17,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from caretrail import schemas
 from caretrail.functions.time import now_utc
 from caretrail.operators.bronze import add_audit_columns, require_columns
 from caretrail.operators.ordered import with_global_rank
-from caretrail.streaming.ingest import read_latest
+from caretrail.session import path_exists
+from caretrail.operators.dedup import latest_versions
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """A folder written completely (Spark marks a committed write)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def plan_batches(deliveries: DataFrame, files_per_batch: int = 1) -> DataFrame:
@@ -70,7 +67,7 @@ def resume_ingest(
         staged.write.mode("overwrite").partitionBy("batch_seq").parquet(staged_path)
 
     done = 0
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         recorded = spark.read.parquet(ledger_path).agg(F.max("batch_seq")).first()[0]
         done = -1 if recorded is None else int(recorded)
         done += 1
@@ -98,13 +95,4 @@ def resume_ingest(
 def resumed_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze after the applied batches: latest version per encounter."""
     log = spark.read.parquet(f"{root}/log").drop("batch_seq")
-    return read_latest_frame(log)
-
-
-def read_latest_frame(log: DataFrame) -> DataFrame:
-    from caretrail.operators.dedup import latest_versions
-
     return latest_versions(log, "encounter_id", schemas.ENCOUNTER_COLUMNS)
-
-
-__all__ = ["plan_batches", "resume_ingest", "resumed_bronze", "read_latest"]
