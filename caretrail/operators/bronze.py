@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.time import run_timestamp
-from caretrail.operators.dedup import latest_versions
+from caretrail.operators.dedup import distinct_unkeyed_rows, latest_keyed_versions
 
 
 class MissingColumnsError(ValueError):
@@ -38,6 +38,26 @@ def add_audit_columns(df: DataFrame, run_ts: datetime, flag: str = "raw") -> Dat
     )
 
 
+def upsert_parts(
+    target: DataFrame | None,
+    source: DataFrame,
+    key: str,
+    raw_columns: Sequence[str],
+    time_col: str = "received_at",
+) -> tuple[DataFrame, DataFrame]:
+    """The upsert result as (rows with a key, rows without one); the first
+    part stays hash partitioned on the key."""
+    incoming = source.withColumn("_incoming", F.lit(1))
+    if target is None:
+        both = incoming
+    else:
+        both = target.select(*source.columns).withColumn("_incoming", F.lit(0)).unionByName(incoming)
+    stored_first = [F.col("_incoming").asc()]
+    keyed = latest_keyed_versions(both, key, raw_columns, time_col, stored_first)
+    unkeyed = distinct_unkeyed_rows(both, key, raw_columns, stored_first)
+    return keyed.drop("_incoming"), unkeyed.drop("_incoming")
+
+
 def upsert(
     target: DataFrame | None,
     source: DataFrame,
@@ -53,12 +73,6 @@ def upsert(
     Incoming rows should already carry their audit columns.  Null-key rows
     are kept once per distinct raw row, the stored copy winning.
     """
-    incoming = source.withColumn("_incoming", F.lit(1))
-    if target is None:
-        both = incoming
-    else:
-        both = target.select(*source.columns).withColumn("_incoming", F.lit(0)).unionByName(incoming)
     # Stored rows win exact ties so their audit columns survive a rerun.
-    return latest_versions(
-        both, key, raw_columns, time_col, tie_breakers=[F.col("_incoming").asc()]
-    ).drop("_incoming")
+    keyed, unkeyed = upsert_parts(target, source, key, raw_columns, time_col)
+    return keyed.unionByName(unkeyed)

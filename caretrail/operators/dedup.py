@@ -16,7 +16,7 @@ def version_order(
     return [time_col] + [c for c in raw_columns if c not in (key, time_col)]
 
 
-def latest_versions(
+def latest_keyed_versions(
     df: DataFrame,
     key: str,
     raw_columns: Sequence[str],
@@ -27,25 +27,61 @@ def latest_versions(
 
     Versions are ranked by ``time_col``, then by the other raw columns in
     table order, each descending with nulls last; ``tie_breakers`` (sort
-    expressions) settle rows whose raw columns are all equal.  Rows with a
-    null key are kept once per distinct raw row.
+    expressions) settle rows whose raw columns are all equal.
 
-    A single window does both: null-key rows are partitioned by their whole
-    raw row, so identical copies share a partition.  ``row_number() == 1``
-    lets Spark plan a partial group limit before the shuffle, so repeated
-    copies of a hot key are reduced on the map side.
+    The window is partitioned by the key alone, so the result stays hash
+    partitioned on the key and a later join or grouping on it needs no
+    second shuffle.  ``row_number() == 1`` lets Spark plan a partial group
+    limit before the shuffle, so repeated copies of a hot key are reduced on
+    the map side.
     """
     k = F.col(key)
-    null_key_row = F.when(k.isNull(), F.struct(*[F.col(c) for c in raw_columns]))
     order = [F.col(c).desc_nulls_last() for c in version_order(raw_columns, key, time_col)]
-    w = Window.partitionBy(k, null_key_row).orderBy(*order, *tie_breakers)
+    by_key = Window.partitionBy(k).orderBy(*order, *tie_breakers)
     return (
-        df.withColumn("_version_rank", F.row_number().over(w))
+        df.filter(k.isNotNull())
+        .withColumn("_version_rank", F.row_number().over(by_key))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )
 
 
+def distinct_unkeyed_rows(
+    df: DataFrame,
+    key: str,
+    raw_columns: Sequence[str],
+    tie_breakers: Sequence[Column] = (),
+) -> DataFrame:
+    """Rows with a null ``key``, once per distinct raw row (``tie_breakers``
+    choose among copies).  Partitioned by the whole raw row, so null keys
+    never pile onto one task; the Parquet filter on the null key skips every
+    row group without nulls."""
+    k = F.col(key)
+    by_row = Window.partitionBy(*[F.col(c) for c in raw_columns]).orderBy(
+        *(list(tie_breakers) or [F.lit(1)])
+    )
+    return (
+        df.filter(k.isNull())
+        .withColumn("_version_rank", F.row_number().over(by_row))
+        .filter(F.col("_version_rank") == 1)
+        .drop("_version_rank")
+    )
+
+
+def latest_versions(
+    df: DataFrame,
+    key: str,
+    raw_columns: Sequence[str],
+    time_col: str = "received_at",
+    tie_breakers: Sequence[Column] = (),
+) -> DataFrame:
+    """The latest version of every non-null key plus each distinct null-key
+    raw row once (see :func:`latest_keyed_versions` and
+    :func:`distinct_unkeyed_rows`)."""
+    keyed = latest_keyed_versions(df, key, raw_columns, time_col, tie_breakers)
+    return keyed.unionByName(distinct_unkeyed_rows(df, key, raw_columns, tie_breakers))
+
+
 def earliest_versions(
     df: DataFrame, key: str, raw_columns: Sequence[str], time_col: str = "received_at"
 ) -> DataFrame:

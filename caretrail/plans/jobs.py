@@ -22,7 +22,12 @@ from caretrail.functions.time import as_utc_naive, day_literal
 from caretrail.operators import metrics as M
 from caretrail.operators.history import patient_history
 from caretrail.operators.readmission import score_stays
-from caretrail.operators.validation import INVALID_DATE_LOGIC, MISSING_REQUIRED_FIELDS
+from caretrail.operators.dedup import latest_keyed_versions
+from caretrail.operators.validation import (
+    INVALID_DATE_LOGIC,
+    MISSING_REQUIRED_FIELDS,
+    tag_quarantine_reason,
+)
 from caretrail.plans import layers as L
 from caretrail.session import configure
 from caretrail.sources.writers import ensure_new_location, replace_partitions, write_table
@@ -136,7 +141,12 @@ def build_silver(
     ensure_new_location(silver_path, [bronze_path] + ([labs_path] if labs_path else []))
     bronze = spark.read.parquet(bronze_path)
     labs = spark.read.parquet(labs_path) if labs_path else None
-    tagged = L.tagged_bronze(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows with an id stay partitioned on it (the lab join reuses that);
+    # rows without one can only be rejects.
+    keyed = latest_keyed_versions(bronze, "encounter_id", schemas.ENCOUNTER_COLUMNS)
+    tagged_keyed = tag_quarantine_reason(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+    unkeyed = bronze.filter(F.col("encounter_id").isNull())
+    tagged = tagged_keyed.unionByName(tag_quarantine_reason(unkeyed))
     try:
         counts = Observation("silver_input")
         reason = F.col("quarantine_reason")
@@ -150,10 +160,12 @@ def build_silver(
         replace_partitions(
             L.quarantined_rows(tagged_obs, run_ts), quarantine_path, ["quarantine_timestamp"]
         )
-        write_table(L.clean_stays(tagged, labs, run_ts), silver_path, partition_by=["admission_date"])
+        write_table(
+            L.clean_stays(tagged_keyed, labs, run_ts), silver_path, partition_by=["admission_date"]
+        )
         return dict(counts.get)
     finally:
-        tagged.unpersist()
+        tagged_keyed.unpersist()
 
 
 def build_gold(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schemas
 from caretrail.functions.time import run_timestamp
-from caretrail.operators.bronze import add_audit_columns, require_columns, upsert
+from caretrail.operators.bronze import add_audit_columns, require_columns, upsert, upsert_parts
 from caretrail.operators.dedup import latest_versions
 from caretrail.operators.features import add_stay_features, with_lab_count
 from caretrail.operators.readmission import score_stays
@@ -40,6 +40,16 @@ def bronze_encounters(
     return upsert(target, src, "encounter_id", schemas.ENCOUNTER_COLUMNS)
 
 
+def bronze_encounter_parts(
+    raw: DataFrame, run_ts: datetime, target: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Bronze encounters split into (rows with an id, rows without one); the
+    first part stays hash partitioned on encounter_id."""
+    require_columns(raw, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
+    src = add_audit_columns(_raw_encounters(raw), run_ts)
+    return upsert_parts(target, src, "encounter_id", schemas.ENCOUNTER_COLUMNS)
+
+
 def bronze_labs(raw: DataFrame, run_ts: datetime, target: DataFrame | None = None) -> DataFrame:
     """Bronze labs: audit columns added, upserted on lab_id (no column check)."""
     src = add_audit_columns(raw.select(*schemas.LAB_COLUMNS), run_ts)
