@@ -22,6 +22,8 @@ _RANGE = "_range_id"
 
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
+    """Explicit count, else ``spark.sql.shuffle.partitions``: the setting a
+    deployment sizes to its data so each shuffle partition fits one task."""
     if num_ranges:
         return int(num_ranges)
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

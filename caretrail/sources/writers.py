@@ -34,13 +34,12 @@ def write_table(
     max_records_per_file: int | None = None,
 ) -> None:
     """Write a table; partitioned writes are rebalanced on the partition
-    columns so each folder gets few files, spread over as many writers as
-    there are shuffle partitions, while adaptive execution splits a hot
-    partition value over several tasks instead of one."""
+    columns so each folder gets few files of about the advisory partition
+    size, while adaptive execution splits a hot partition value over
+    several tasks instead of one."""
     out = df
     if partition_by:
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.hint("rebalance", writers, *partition_by)
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -183,8 +183,6 @@ def latest_messages(spark: SparkSession, bronze_log: str) -> DataFrame:
     if "batch_id" in log.columns:
         log = log.drop("batch_id")
     k = F.col("encounter_id")
-    from pyspark.sql import Window
-
     w = Window.partitionBy(k, F.when(k.isNull(), F.col("message_id"))).orderBy(
         F.col("received_at").desc_nulls_last(), F.col("message_id").desc()
     )
