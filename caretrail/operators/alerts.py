@@ -41,8 +41,8 @@ def threshold_alerts(
     gives a null ``passed``."""
     pass_rate = quality_summary.select(F.col("pass_rate_pct").alias("value"))
     q = quarantined.agg(F.count(F.lit(1)).alias("_q"))
-    b = bronze.agg(F.count(F.lit(1)).alias("_b"))
-    q_rate = q.crossJoin(b).select(pct_half_up("_q", "_b").alias("value"))
+    bronze_rows = bronze.agg(F.count(F.lit(1))).scalar()
+    q_rate = q.select(pct_half_up("_q", bronze_rows).alias("value"))
     since = (as_utc_naive(run_ts).date() - timedelta(days=1)).isoformat()
     latency = query_logs.filter(
         F.col("query_text").contains(PATIENT_LOOKUP_MARKER)

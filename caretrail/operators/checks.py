@@ -3,8 +3,8 @@
 Each check maps its inputs to a small report whose first column is a
 constant label (``check_id``).  Checks report and never assert.  One-row
 checks are single global aggregations (partial aggregation on every
-partition, one tiny final merge); when a check combines several tables, the
-one-row aggregates are put side by side with a cross join of single rows.
+partition, one tiny final merge); when a check needs a total from another
+table, it reads it as an uncorrelated scalar subquery, computed once.
 """
 
 from __future__ import annotations
@@ -39,12 +39,9 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def _side_by_side(*frames: DataFrame) -> DataFrame:
-    """Join one-row frames into one row (each side has exactly one row)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(F.broadcast(f))
-    return out
+def _row_count(df: DataFrame) -> Column:
+    """The number of rows of ``df`` as a scalar subquery."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 def check_duplicates(encounters: DataFrame, limit: int = 100) -> DataFrame:
@@ -103,11 +100,10 @@ def check_completeness(silver: DataFrame, bronze: DataFrame) -> DataFrame:
         _count_if(F.col("length_of_stay").isNull()).alias("null_los"),
         _count_if(F.col("admission_date").isNull()).alias("null_admission_date"),
     )
-    b = bronze.agg(F.count(F.lit(1)).alias("_bronze"))
-    return _side_by_side(s, b).select(
+    return s.select(
         _label("DATA_COMPLETENESS"),
         "total_records",
-        pct_half_up("total_records", "_bronze").alias("pass_rate_pct"),
+        pct_half_up("total_records", _row_count(bronze)).alias("pass_rate_pct"),
         "null_los",
         "null_admission_date",
     )
@@ -131,12 +127,11 @@ def check_quarantine(quarantine: DataFrame, bronze: DataFrame) -> DataFrame:
         F.min("quarantine_timestamp").alias("first_quarantine"),
         F.max("quarantine_timestamp").alias("last_quarantine"),
     )
-    b = bronze.agg(F.count(F.lit(1)).alias("_bronze"))
-    return per_reason.crossJoin(F.broadcast(b)).select(
+    return per_reason.select(
         _label("QUARANTINE_SUMMARY"),
         "quarantine_reason",
         "quarantine_count",
-        pct_half_up("quarantine_count", "_bronze").alias("quarantine_rate_pct"),
+        pct_half_up("quarantine_count", _row_count(bronze)).alias("quarantine_rate_pct"),
         "first_quarantine",
         "last_quarantine",
     )
@@ -200,14 +195,12 @@ def check_risk_distribution(gold: DataFrame) -> DataFrame:
         F.min("avg_risk_score").alias("min_score"),
         F.max("avg_risk_score").alias("max_score"),
     )
-    total = gold.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        per_band.crossJoin(F.broadcast(total))
-        .select(
+        per_band.select(
             _label("RISK_SCORE_DISTRIBUTION"),
             "risk_category",
             "patient_count",
-            pct_half_up("patient_count", "_total").alias("percentage"),
+            pct_half_up("patient_count", _row_count(gold)).alias("percentage"),
             round_double_half_up("_avg").alias("avg_score"),
             "min_score",
             "max_score",
@@ -350,15 +343,14 @@ def health_summary(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Dat
         F.count(F.lit(1)).alias("bronze_records"),
         F.count_distinct("patient_mrn").alias("bronze_patients"),
     )
-    s = silver.agg(
-        F.count(F.lit(1)).alias("silver_records"),
-        F.count_distinct("patient_mrn").alias("silver_patients"),
-    )
-    g = gold.agg(
-        F.count(F.lit(1)).alias("gold_records"),
-        F.avg("readmission_rate_30d").alias("_mean_rate"),
-    )
-    return _side_by_side(b, s, g).select(
+    s = silver.agg(F.count_distinct("patient_mrn")).scalar()
+    return b.select(
+        "*",
+        _row_count(silver).alias("silver_records"),
+        s.alias("silver_patients"),
+        _row_count(gold).alias("gold_records"),
+        gold.agg(F.avg("readmission_rate_30d")).scalar().alias("_mean_rate"),
+    ).select(
         _label("PIPELINE_HEALTH_SUMMARY", "metric"),
         "bronze_records",
         "bronze_patients",

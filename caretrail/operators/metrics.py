@@ -84,12 +84,10 @@ def overall_readmission_rates(scored: DataFrame) -> DataFrame:
 
 
 def _with_share(counts: DataFrame, count_col: str, name: str, scale: int) -> DataFrame:
-    """Adds count / total x 100; the total is a one-row aggregate joined back
-    (a single value, so the broadcast is bounded)."""
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        name, pct_half_up(count_col, "_total", scale)
-    ).drop("_total")
+    """Adds count / total x 100; the total is an uncorrelated scalar subquery,
+    computed once and read by every row."""
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(name, pct_half_up(count_col, total, scale))
 
 
 def risk_distribution(scored: DataFrame) -> DataFrame:

@@ -44,17 +44,16 @@ def quality_summary(
 ) -> DataFrame:
     """Accounts for every delivered row: duplicates removed by ingest, rows
     quarantined per reason, clean rows and the pass rate."""
-    d = delivered.agg(F.count(F.lit(1)).alias("initial_records"))
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_records"))
     reason = F.col("quarantine_reason")
     t = tagged.agg(
         F.count_if(reason == MISSING_REQUIRED_FIELDS).cast("long").alias("missing_required_fields"),
         F.count_if(reason == INVALID_DATE_LOGIC).cast("long").alias("invalid_date_logic"),
         F.count_if(reason.isNull()).cast("long").alias("clean_records"),
     )
+    # The other two counts are scalar subqueries, each computed once.
     return (
-        d.crossJoin(F.broadcast(b))
-        .crossJoin(F.broadcast(t))
+        t.withColumn("initial_records", delivered.agg(F.count(F.lit(1))).scalar())
+        .withColumn("bronze_records", bronze.agg(F.count(F.lit(1))).scalar())
         .select(
             "initial_records",
             "bronze_records",

@@ -2,10 +2,10 @@
 
 Every job takes one run timestamp and explicit paths, and applies the
 session settings of :func:`caretrail.session.configure` (UTC, adaptive
-execution).  Outputs go to new
-locations (plain Parquet cannot be overwritten while it is read); counts for
-the reports are collected with ``observe`` during the writes, so no extra
-pass over the data is made just to count.
+execution).  Outputs go to new locations (plain Parquet cannot be
+overwritten while it is read); counts for the reports are collected with
+``observe`` during the writes, so no extra pass over the data is made just
+to count.
 """
 
 from __future__ import annotations
