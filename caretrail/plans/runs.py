@@ -409,8 +409,12 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_unknown_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean stays with whether their patient is registered."""
-    return RI.tag_known(_silver(spark, folder), _read(spark, folder, "patients"), "patient_mrn")
+    """Clean stays marked by whether their patient is registered (a
+    referential check of stays against the patient registry)."""
+    stays = _silver(spark, folder).select(
+        "encounter_id", "patient_mrn", "hospital", "admission_date", "discharge_date"
+    )
+    return RI.tag_known(stays, _read(spark, folder, "patients"), "patient_mrn", "patient_registered")
 
 
 # ------------------------------------------------- jobs that write the layers

@@ -735,3 +735,34 @@ SELECT 'silver_encounters' AS table_name,
   (SELECT count(*) FROM silver WHERE patient_mrn = '{LOOKUP_PATIENT}') AS row_count
 UNION ALL
 SELECT 'patient_metrics', (SELECT count(*) FROM gold WHERE patient_mrn = '{LOOKUP_PATIENT}')"""
+
+
+SPLIT_UNKNOWN_PATIENTS_SQL = f"""WITH {SILVER_CTE}
+SELECT s.patient_mrn, encounter_id, hospital, admission_date, discharge_date,
+  EXISTS (SELECT 1 FROM patients p WHERE p.patient_mrn = s.patient_mrn) AS patient_registered
+FROM silver s"""
+
+PATIENT_HISTORY_MULTI_SQL = f"""WITH {SILVER_CTE},
+obs AS (
+  SELECT patient_mrn, day, hospital, primary_provider FROM (
+    SELECT patient_mrn, CAST(received_at AS DATE) AS day, hospital, primary_provider,
+      row_number() OVER (PARTITION BY patient_mrn, CAST(received_at AS DATE)
+                         ORDER BY admission_date DESC, encounter_id DESC) AS rn
+    FROM silver WHERE patient_mrn IS NOT NULL
+  ) WHERE rn = 1
+),
+prev AS (
+  SELECT *, lag(hospital) OVER w AS prev_hospital, lag(primary_provider) OVER w AS prev_provider,
+    row_number() OVER w AS pos
+  FROM obs WINDOW w AS (PARTITION BY patient_mrn ORDER BY day)
+),
+opened AS (
+  SELECT patient_mrn, hospital, primary_provider, day AS effective_date FROM prev
+  WHERE pos = 1 OR hospital IS DISTINCT FROM prev_hospital
+     OR primary_provider IS DISTINCT FROM prev_provider
+)
+SELECT row_number() OVER (ORDER BY patient_mrn, effective_date) AS history_key,
+  patient_mrn, hospital, primary_provider, effective_date,
+  lead(effective_date) OVER (PARTITION BY patient_mrn ORDER BY effective_date) AS end_date,
+  lead(effective_date) OVER (PARTITION BY patient_mrn ORDER BY effective_date) IS NULL AS is_current
+FROM opened"""
