@@ -111,12 +111,16 @@ def merge_history(history: DataFrame, batch: DataFrame, day: date) -> DataFrame:
     """Merge one day's batch: a changed patient's current version is closed
     at ``day`` and a new current version opens; new patients get a version;
     unchanged or absent patients keep their rows.  Merging the same batch
-    again changes nothing."""
+    again changes nothing.  A current version that already starts on ``day``
+    is replaced by the incoming one, so there is never more than one version
+    per patient and effective date."""
     changes = history_changes(history, batch, day).select("patient_mrn", "hospital")
     changed_keys = changes.select("patient_mrn").withColumn("_changed", F.lit(True))
     d = day_literal(day)
     marked = history.join(changed_keys, "patient_mrn", "left")
-    close = F.col("is_current") & F.col("_changed").isNotNull()
+    replaced = F.col("is_current") & F.col("_changed").isNotNull()
+    marked = marked.filter(~(replaced & (F.col("effective_date") == d)))
+    close = replaced
     kept = marked.select(
         "patient_mrn",
         "hospital",

@@ -166,3 +166,19 @@ def test_history_versions_and_merge(spark):
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in merged.collect()}
     changes = {(r.patient_mrn, r.change_type) for r in H.history_changes(stored, batch, date(2024, 2, 1)).collect()}
     assert changes == {("P1", "changed"), ("P3", "changed"), ("P5", "new")}
+
+
+def test_history_merge_same_day_replaces_instead_of_duplicating(spark):
+    first = [("P1", "H1", "2024-01-01")]
+    stored = (
+        H.versions_from_observations(_obs(spark, first + [("P1", "H2", "2024-02-01")]))
+        .withColumn("ingestion_date", F.col("effective_date"))
+        .select(*schemas.HISTORY_COLUMNS)
+    )
+    # A corrected batch for the same day names another hospital.
+    merged = H.merge_history(stored, _obs(spark, [("P1", "H3", "2024-02-01")]), date(2024, 2, 1))
+    got = sorted((r.hospital, r.effective_date, r.end_date, r.is_current) for r in merged.collect())
+    assert got == [
+        ("H1", date(2024, 1, 1), date(2024, 2, 1), False),
+        ("H3", date(2024, 2, 1), None, True),
+    ]
