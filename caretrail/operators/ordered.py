@@ -78,12 +78,11 @@ def with_following(
     within = Window.partitionBy(_RANGE).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     local = _materialize(
         ranged.withColumn("_follow", F.lead(follow).over(within))
-        .withColumn("_row", follow)
         .withColumn("_pos", F.row_number().over(within))
     )
 
     # The first row of every range, linked to the previous non-empty range.
-    firsts = local.filter(F.col("_pos") == 1).select(_RANGE, "_row")
+    firsts = local.filter(F.col("_pos") == 1).select(_RANGE, follow.alias("_row"))
     handoff = firsts.select(
         _RANGE, F.lead("_row").over(Window.orderBy(_RANGE)).alias("_handoff")
     )
@@ -94,7 +93,7 @@ def with_following(
     out = joined
     for c in carry_cols:
         out = out.withColumn(prefix + c, F.when(same_group, candidate.getField(c)))
-    return out.drop("_follow", "_handoff", "_row", "_pos", _RANGE)
+    return out.drop("_follow", "_handoff", "_pos", _RANGE)
 
 
 def with_global_rank(
