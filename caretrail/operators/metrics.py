@@ -179,3 +179,18 @@ def readmission_pairs(scored_with_next: DataFrame) -> DataFrame:
         (F.col("days_to_next_admission") <= 30).alias("within_30d"),
         same.alias("same_hospital"),
     )
+
+
+def provider_readmissions(scored_with_provider: DataFrame) -> DataFrame:
+    """30- and 90-day readmissions per attending provider, charged to the
+    provider of the earlier stay; provider text compared exactly, a missing
+    provider forming its own group."""
+    agg = scored_with_provider.groupBy("primary_provider").agg(
+        F.count(F.lit(1)).alias("total_encounters"),
+        F.count_distinct("patient_mrn").alias("unique_patients"),
+        F.sum("readmitted_30d").cast("long").alias("readmissions_30d"),
+        F.sum("readmitted_90d").cast("long").alias("readmissions_90d"),
+    )
+    return agg.withColumn(
+        "readmission_rate_30d", pct_half_up("readmissions_30d", "total_encounters")
+    ).withColumn("readmission_rate_90d", pct_half_up("readmissions_90d", "total_encounters"))

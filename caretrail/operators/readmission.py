@@ -29,10 +29,12 @@ def score_stays(
     silver: DataFrame,
     extra_next: tuple[str, ...] = (),
     num_ranges: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Scored stays: next admission, gap in days (negative for overlaps),
     30- and 90-day readmission flags on the earlier stay, base risk score and
-    risk category.  ``extra_next`` carries more columns of the next stay."""
+    risk category.  ``extra_next`` carries more columns of the next stay;
+    ``keep`` carries more columns of the stay itself (appended last)."""
     base = silver.select(
         "encounter_id",
         "patient_mrn",
@@ -41,6 +43,7 @@ def score_stays(
         "admission_date",
         "discharge_date",
         "length_of_stay",
+        *keep,
     )
     carry = ("admission_date",) + tuple(c for c in extra_next if c != "admission_date")
     seq = with_next_stay(base, carry=carry, num_ranges=num_ranges)
@@ -55,7 +58,7 @@ def score_stays(
         .withColumn("risk_category", S.risk_category())
     )
     extras = [f"next_{c}" for c in carry if c != "admission_date"]
-    return scored.select(*SCORED_STAY_COLUMNS, *extras)
+    return scored.select(*SCORED_STAY_COLUMNS, *extras, *keep)
 
 
 def add_age_risk(scored: DataFrame, patients: DataFrame) -> DataFrame:

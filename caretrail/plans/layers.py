@@ -103,5 +103,7 @@ def silver_from_raw(
     return clean_stays(tagged_bronze(bronze), labs, run_ts)
 
 
-def scored_from_silver(silver: DataFrame, extra_next: tuple[str, ...] = ()) -> DataFrame:
-    return score_stays(silver, extra_next=extra_next)
+def scored_from_silver(
+    silver: DataFrame, extra_next: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    return score_stays(silver, extra_next=extra_next, keep=keep)

@@ -63,8 +63,10 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return L.clean_stays(tagged, _bronze_labs(spark, folder), STANDARD_RUN_TS)
 
 
-def _scored(spark: SparkSession, folder: str, extra_next: tuple[str, ...] = ()) -> DataFrame:
-    return L.scored_from_silver(_silver(spark, folder), extra_next=extra_next)
+def _scored(
+    spark: SparkSession, folder: str, extra_next: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    return L.scored_from_silver(_silver(spark, folder), extra_next=extra_next, keep=keep)
 
 
 def bronze_encounter_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,6 +384,16 @@ def orphan_labs(spark: SparkSession, folder: str) -> DataFrame:
     return LB.orphan_labs(_bronze_labs(spark, folder), _read(spark, folder, "encounters"))
 
 
+def lab_trend_per_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """First, last and extreme values of each test within each stay."""
+    return LB.lab_trend_per_stay(_bronze_labs(spark, folder))
+
+
+def readmission_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """30- and 90-day readmissions per attending provider of the earlier stay."""
+    return M.provider_readmissions(_scored(spark, folder, keep=("primary_provider",)))
+
+
 def lab_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of lab values per test."""
     return LB.lab_value_quantiles(_bronze_labs(spark, folder))

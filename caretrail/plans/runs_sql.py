@@ -766,3 +766,29 @@ SELECT row_number() OVER (ORDER BY patient_mrn, effective_date) AS history_key,
   lead(effective_date) OVER (PARTITION BY patient_mrn ORDER BY effective_date) AS end_date,
   lead(effective_date) OVER (PARTITION BY patient_mrn ORDER BY effective_date) IS NULL AS is_current
 FROM opened"""
+
+
+LAB_TREND_PER_STAY_SQL = f"""WITH {BRONZE_LABS_CTE},
+v AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY encounter_id, test_name
+      ORDER BY test_date IS NULL, test_date, received_at, lab_id) AS first_pos,
+    row_number() OVER (PARTITION BY encounter_id, test_name
+      ORDER BY test_date IS NULL DESC, test_date DESC, received_at DESC, lab_id DESC) AS last_pos
+  FROM bronze_labs WHERE encounter_id IS NOT NULL AND result_value IS NOT NULL
+)
+SELECT encounter_id, test_name, count(*) AS results,
+  max(result_value) FILTER (WHERE first_pos = 1) AS first_value,
+  max(result_value) FILTER (WHERE last_pos = 1) AS last_value,
+  min(result_value) AS min_value, max(result_value) AS max_value
+FROM v GROUP BY encounter_id, test_name"""
+
+READMISSION_BY_PROVIDER_SQL = f"""WITH {SCORED_CTE}
+SELECT s2.primary_provider, count(*) AS total_encounters,
+  count(DISTINCT sc.patient_mrn) AS unique_patients,
+  CAST(sum(readmitted_30d) AS BIGINT) AS readmissions_30d,
+  CAST(sum(readmitted_90d) AS BIGINT) AS readmissions_90d,
+  {pct('sum(readmitted_30d)', 'count(*)')} AS readmission_rate_30d,
+  {pct('sum(readmitted_90d)', 'count(*)')} AS readmission_rate_90d
+FROM scored sc JOIN silver s2 ON sc.encounter_id = s2.encounter_id
+GROUP BY s2.primary_provider"""

@@ -87,6 +87,8 @@ CASES = {
     "patient_lookup": (runs.patient_lookup, Q.PATIENT_LOOKUP_SQL),
     "split_unknown_patients": (runs.split_unknown_patients, Q.SPLIT_UNKNOWN_PATIENTS_SQL),
     "patient_history_multi": (runs.patient_history_multi, Q.PATIENT_HISTORY_MULTI_SQL),
+    "lab_trend_per_stay": (runs.lab_trend_per_stay, Q.LAB_TREND_PER_STAY_SQL),
+    "readmission_by_provider": (runs.readmission_by_provider, Q.READMISSION_BY_PROVIDER_SQL),
     "stream_encounter_messages": (
         runs.stream_encounter_messages,
         Q.STREAM_ENCOUNTER_MESSAGES_SQL,
