@@ -97,10 +97,14 @@ def quarantined_rows(tagged: DataFrame, run_ts: datetime) -> DataFrame:
 def silver_from_raw(
     raw_encounters: DataFrame, raw_labs: DataFrame | None, run_ts: datetime
 ) -> DataFrame:
-    """Clean stays straight from deliveries (bronze and silver in one plan)."""
-    bronze = bronze_encounters(raw_encounters, run_ts)
+    """Clean stays straight from deliveries (bronze and silver in one plan).
+
+    Clean stays always carry an id, so only the keyed part of bronze is
+    used; it is already one version per encounter and stays partitioned on
+    the id for the lab join."""
+    keyed, _ = bronze_encounter_parts(raw_encounters, run_ts)
     labs = bronze_labs(raw_labs, run_ts) if raw_labs is not None else None
-    return clean_stays(tagged_bronze(bronze), labs, run_ts)
+    return clean_stays(tagged_bronze(keyed, deduplicate=False), labs, run_ts)
 
 
 def scored_from_silver(

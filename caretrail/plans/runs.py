@@ -55,12 +55,9 @@ def _bronze_labs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    # Clean stays always carry an id, so only the keyed part of bronze is
-    # needed; it is already one latest version per encounter and stays
-    # partitioned on the id for the lab join.
-    keyed, _ = L.bronze_encounter_parts(_read(spark, folder, "encounters"), STANDARD_RUN_TS)
-    tagged = L.tagged_bronze(keyed, deduplicate=False)
-    return L.clean_stays(tagged, _bronze_labs(spark, folder), STANDARD_RUN_TS)
+    return L.silver_from_raw(
+        _read(spark, folder, "encounters"), _read(spark, folder, "labs"), STANDARD_RUN_TS
+    )
 
 
 def _scored(
