@@ -69,9 +69,15 @@ def risk_category(score: str = "base_risk_score") -> Column:
     )
 
 
-def readmitted_within(gap_days: str, horizon_days: int) -> Column:
-    """1 when the gap to the next admission is known and at most the horizon."""
-    return F.when(F.col(gap_days) <= horizon_days, 1).otherwise(0).cast("int")
+def readmitted_within(gap_days: str, horizon_days: int, min_gap_days: int | None = None) -> Column:
+    """1 when the gap to the next admission is known and at most the horizon
+    (and, when ``min_gap_days`` is given, at least that many days, so that
+    overlapping or back-to-back stays can be left out)."""
+    gap = F.col(gap_days)
+    cond = gap <= horizon_days
+    if min_gap_days is not None:
+        cond = cond & (gap >= min_gap_days)
+    return F.when(cond, 1).otherwise(0).cast("int")
 
 
 def completed_years(birth: str, on: str) -> Column:

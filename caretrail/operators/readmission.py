@@ -30,11 +30,14 @@ def score_stays(
     extra_next: tuple[str, ...] = (),
     num_ranges: int | None = None,
     keep: tuple[str, ...] = (),
+    min_gap_days: int | None = None,
 ) -> DataFrame:
     """Scored stays: next admission, gap in days (negative for overlaps),
     30- and 90-day readmission flags on the earlier stay, base risk score and
     risk category.  ``extra_next`` carries more columns of the next stay;
-    ``keep`` carries more columns of the stay itself (appended last)."""
+    ``keep`` carries more columns of the stay itself (appended last).
+    Overlapping stays count as readmissions unless ``min_gap_days`` sets a
+    smallest gap."""
     base = silver.select(
         "encounter_id",
         "patient_mrn",
@@ -52,8 +55,12 @@ def score_stays(
             "days_to_next_admission",
             F.datediff(F.col("next_admission_date"), F.col("discharge_date")),
         )
-        .withColumn("readmitted_30d", S.readmitted_within("days_to_next_admission", 30))
-        .withColumn("readmitted_90d", S.readmitted_within("days_to_next_admission", 90))
+        .withColumn(
+            "readmitted_30d", S.readmitted_within("days_to_next_admission", 30, min_gap_days)
+        )
+        .withColumn(
+            "readmitted_90d", S.readmitted_within("days_to_next_admission", 90, min_gap_days)
+        )
         .withColumn("base_risk_score", S.base_risk_score())
         .withColumn("risk_category", S.risk_category())
     )

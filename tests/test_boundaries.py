@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail.operators import history as H
 from caretrail.operators.bronze import upsert
+from caretrail.operators.readmission import score_stays
 from caretrail.plans import layers as L
 from caretrail import schemas
 from tests.builders import encounters, labs
@@ -182,3 +183,10 @@ def test_history_merge_same_day_replaces_instead_of_duplicating(spark):
         ("H1", date(2024, 1, 1), date(2024, 2, 1), False),
         ("H3", date(2024, 2, 1), None, True),
     ]
+
+
+def test_min_gap_leaves_out_overlapping_stays(spark):
+    silver, _ = _silver(spark)
+    scored = {r.encounter_id: r for r in score_stays(silver, min_gap_days=0).collect()}
+    assert (scored["E07"].readmitted_30d, scored["E07"].readmitted_90d) == (0, 0)  # gap -2
+    assert scored["E01"].readmitted_30d == 1  # gap 30
