@@ -151,3 +151,13 @@ def multi_attribute_history(
     return keyed.select(
         "history_key", "patient_mrn", *tracked, "effective_date", "end_date", "is_current"
     )
+
+
+def history_as_of(history: DataFrame, day: date) -> DataFrame:
+    """The version of each patient in force on ``day``: effective on or
+    before it and not yet ended (a point-in-time view of the history)."""
+    d = day_literal(day)
+    in_force = (F.col("effective_date") <= d) & (
+        F.col("end_date").isNull() | (F.col("end_date") > d)
+    )
+    return history.filter(in_force).select("patient_mrn", "hospital", "effective_date", "end_date")

@@ -356,6 +356,11 @@ def patient_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     return H.history_changes(stored, H.batch_for_day(silver, HISTORY_MERGE_DAY), HISTORY_MERGE_DAY)
 
 
+def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's hospital version in force on the merge day."""
+    return H.history_as_of(H.patient_history(_silver(spark, folder)), HISTORY_MERGE_DAY)
+
+
 def patient_history_multi(spark: SparkSession, folder: str) -> DataFrame:
     """History tracking hospital and provider, with a stable surrogate key."""
     return H.multi_attribute_history(_silver(spark, folder))

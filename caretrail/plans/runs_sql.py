@@ -792,3 +792,9 @@ SELECT s2.primary_provider, count(*) AS total_encounters,
   {pct('sum(readmitted_90d)', 'count(*)')} AS readmission_rate_90d
 FROM scored sc JOIN silver s2 ON sc.encounter_id = s2.encounter_id
 GROUP BY s2.primary_provider"""
+
+
+HISTORY_AS_OF_SQL = f"""WITH {SILVER_CTE}, {history_ctes()}
+SELECT patient_mrn, hospital, effective_date, end_date FROM history
+WHERE effective_date <= DATE '{HISTORY_MERGE_DAY}'
+  AND (end_date IS NULL OR end_date > DATE '{HISTORY_MERGE_DAY}')"""

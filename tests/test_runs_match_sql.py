@@ -89,6 +89,7 @@ CASES = {
     "patient_history_multi": (runs.patient_history_multi, Q.PATIENT_HISTORY_MULTI_SQL),
     "lab_trend_per_stay": (runs.lab_trend_per_stay, Q.LAB_TREND_PER_STAY_SQL),
     "readmission_by_provider": (runs.readmission_by_provider, Q.READMISSION_BY_PROVIDER_SQL),
+    "history_as_of": (runs.history_as_of, Q.HISTORY_AS_OF_SQL),
     "stream_encounter_messages": (
         runs.stream_encounter_messages,
         Q.STREAM_ENCOUNTER_MESSAGES_SQL,
