@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, ngram_join
+from . import decontaminate, language, lines, mixture, ngram_join, pseudonyms, quality, repeats, toxicity, urls
+
+# Host and path prefixes with their verdicts.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +38,63 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_repeated_lines(documents).select(
         "doc_id", "n_lines", F.col("n_lines_dropped").alias("n_dropped"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in a mix of the sources."""
+    return mixture.mix_sources(_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures and verdict of every document."""
+    return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with personal data replaced by pseudonyms.
+
+    The key comes from ``spark.caretrail.pseudonymKey``; set it to a secret.
+    """
+    key = spark.conf.get("spark.caretrail.pseudonymKey", "unset")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(documents, key)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for the url of every page."""
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES).drop("purity")
+
+
+def _hash_part(parts: int):
+    """Remainder of the CRC-32 of the document id, for fixed data splits."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_hash_part(5) != 0)
+    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", (_hash_part(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps when all repeated 400-byte strings go."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"), 400, keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    model = language.train(documents.where(_hash_part(4) != 2))
+    return language.identify(documents, model).select(
+        "doc_id", (_hash_part(4) == 2).alias("held_out"), "lang_pred", "score")

@@ -20,6 +20,11 @@ _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SPACES] = False
 
+# Letters and digits (all bytes above 127 count), the strict idea of a word.
+_IS_ALNUM = np.zeros(256, dtype=bool)
+for _first, _last in ("09", "az", "AZ", "\x80\xff"):
+    _IS_ALNUM[ord(_first) : ord(_last) + 1] = True
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -57,7 +62,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(
-    batch: pa.RecordBatch, column: str = "text", max_bytes: int = CHUNK_BYTES
+    batch: pa.RecordBatch, column: str = "text", max_bytes: int = CHUNK_BYTES, max_rows: int = 4096
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of rows of about ``max_bytes`` of text as (rows, bytes, offsets).
 
@@ -81,15 +86,20 @@ def text_chunks(
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + max_rows, n)
         lo, hi = offsets[first], offsets[last]
         yield slice(first, last), data[lo:hi], offsets[first : last + 1] - lo
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of each word; words never cross documents."""
-    inside = _IS_WORD[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, alphanumeric: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word; words never cross documents.
+
+    Words are runs without ASCII white space, or with ``alphanumeric`` runs of
+    letters and digits."""
+    inside = (_IS_ALNUM if alphanumeric else _IS_WORD)[data]
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     begins = inside.copy()
@@ -103,16 +113,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, lower: bool = True
-) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word and, per document, where its words begin.
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, given in order of their starts.
 
     With ``lower``, A-Z count as a-z.  Long documents are hashed in pieces
-    that end between words, so temporary arrays stay small.
+    that end between spans, so temporary arrays stay small.
     """
-    starts, ends = word_spans(data, offsets)
-    bounds = np.searchsorted(starts, offsets)
     values = _BYTE_VALUES_LOWER if lower else _BYTE_VALUES
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
@@ -125,7 +131,15 @@ def word_hashes(
         s, e = starts[first:last] - lo, ends[first:last] - lo
         out[first:last] = (total[e] - total[s]) * powers(_INVERSE, hi - lo + 1)[s]
         first = last
-    return mix(out), bounds
+    return mix(out)
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, alphanumeric: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word and, per document, where its words begin."""
+    starts, ends = word_spans(data, offsets, alphanumeric)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -169,6 +183,3 @@ def shingle_sets(
     ends = np.concatenate([[0], np.cumsum(valid)])
     return kept[valid], ends[bounds]
 
-
-def arrow_schema(*fields: tuple[str, pa.DataType]) -> pa.Schema:
-    return pa.schema(list(fields))
