@@ -52,7 +52,7 @@ class ItemIndex:
 
 
 def _bits(words: np.ndarray) -> np.ndarray:
-    return np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    return np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
 
 
 def _fingerprint(words: np.ndarray) -> int:
@@ -77,20 +77,23 @@ def _find(words: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> Iterator[t
     sizes = np.diff(bounds)
     for first in range(0, len(words), _PIECE):
         piece = words[first : first + _PIECE + longest - 1]
-        total = np.zeros((len(piece) + 1, 64), kind)
-        np.cumsum(_bits(piece), axis=0, dtype=kind, out=total[1:])
+        # Running counts per bit, several to a 64-bit number: differences of
+        # at most ``longest`` do not run into the neighbouring count.
+        packed = _bits(piece).astype(kind, copy=False).view(np.uint64)
+        total = np.zeros((len(piece) + 1, packed.shape[1]), np.uint64)
+        np.cumsum(packed, axis=0, out=total[1:])
         for length, (_, prints, table, _) in index.lengths.items():
             n = min(len(piece) - length + 1, _PIECE)
             if n <= 0:
                 continue
-            counts = total[length : length + n] - total[:n]
-            found = np.packbits(counts > length // 2, axis=1)
-            blocks = found.view(np.uint16)
+            counts = (total[length : length + n] - total[:n]).view(kind)
+            found = np.packbits((counts > length // 2).ravel())
+            blocks = found.view(np.uint16).reshape(-1, _BLOCKS)
             hit = table[0][blocks[:, 0]]
             for block in range(1, _BLOCKS):
                 hit |= table[block][blocks[:, block]]
             at = np.flatnonzero(hit)
-            apart = np.bitwise_count(found.view(np.uint64)[at] ^ prints)
+            apart = np.bitwise_count(found.view(np.uint64)[at, None] ^ prints)
             for k, item in zip(*np.nonzero(apart <= RADIUS)):
                 start = first + int(at[k])
                 doc = int(np.searchsorted(bounds, start, side="right")) - 1
