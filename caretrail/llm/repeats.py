@@ -22,10 +22,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .joins import small_side
 from .text import _BYTE_VALUES, mix, powers, text_chunks
 
 _ANCHOR_BYTES = 64
@@ -241,9 +242,15 @@ def repeated_spans(documents: DataFrame, length: int = 400, keep_first: bool = T
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    found = texts.mapInArrow(
-        _find_stretches(length), "anchor long, content long, doc_id long, start long, strings int").checkpoint()
     place = F.struct("doc_id", "start", "strings")
+    same_anchor = Window.partitionBy("anchor")
+    # Most anchors stand in one place only; nothing there can be repeated.
+    found = (
+        texts.mapInArrow(_find_stretches(length),
+                         "anchor long, content long, doc_id long, start long, strings int")
+        .select("*", F.min(place).over(same_anchor).alias("_min"), F.max(place).over(same_anchor).alias("_max"))
+        .where("_min <> _max").drop("_min", "_max").checkpoint()
+    )
     contents = found.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("copied"))
     copies = found.join(contents.where("copied"), ["anchor", "content"]).where(
@@ -258,13 +265,15 @@ def repeated_spans(documents: DataFrame, length: int = 400, keep_first: bool = T
             (F.col("first.start") + F.col("first.strings") + length - 1).alias("end"), "copied").alias("stretch"))
 
     def pieces(stretches: DataFrame) -> DataFrame:
-        wanted = stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("wanted"))
-        return texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        wanted = stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("wanted")).checkpoint()
+        size = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
+        return texts.join(small_side(wanted, size), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
             _cut, "anchor long, doc_id long, start long, copied boolean, piece binary")
 
     few = pieces(mixed.where(F.col("kinds") <= MAX_STRETCHES))
     spans = spans.union(
-        few.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+        few.repartition("anchor").dropDuplicates(["anchor", "doc_id", "start"])
+        .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(_in_suffix_order(length, keep_first), "doc_id long, start long, end long"))
     if not shared.where(F.col("kinds") > MAX_STRETCHES).isEmpty():
         strings = pieces(mixed.where(F.col("kinds") > MAX_STRETCHES)).mapInArrow(
@@ -307,7 +316,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     bytes that remain after ``repeated_spans`` go, which may cut characters,
     and how many bytes and runs of bytes went."""
     spans = repeated_spans(documents, length, keep_first).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+        F.collect_list(F.struct("start", "end")).alias("spans")).checkpoint()
+    size = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(small_side(spans, size), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
