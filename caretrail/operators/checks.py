@@ -80,11 +80,11 @@ def approx_volume(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     standard deviation ``rsd``), so no distinct set is ever shuffled."""
     return bronze.agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.approx_count_distinct("patient_mrn", rsd).alias("approx_unique_patients"),
-        F.approx_count_distinct("hospital", rsd).alias("approx_unique_hospitals"),
+        F.approx_count_distinct("patient_mrn", rsd).alias("unique_patients"),
+        F.approx_count_distinct("hospital", rsd).alias("unique_hospitals"),
         F.min("admission_date").alias("earliest_admission"),
         F.max("admission_date").alias("latest_admission"),
-    ).select(_label("VOLUME_CHECK_APPROX"), "*")
+    ).select(_label("VOLUME_CHECK"), "*")
 
 
 def check_date_logic(table: DataFrame) -> DataFrame:

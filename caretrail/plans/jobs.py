@@ -30,7 +30,7 @@ from caretrail.operators.validation import (
 )
 from caretrail.plans import layers as L
 from caretrail.session import configure
-from caretrail.sources.writers import ensure_new_location, replace_partitions, write_table
+from caretrail.sources.writers import ensure_new_location, replace_run, write_table
 
 
 @dataclass(frozen=True)
@@ -157,8 +157,8 @@ def build_silver(
             F.count_if(reason == MISSING_REQUIRED_FIELDS).alias(MISSING_REQUIRED_FIELDS),
             F.count_if(reason == INVALID_DATE_LOGIC).alias(INVALID_DATE_LOGIC),
         )
-        replace_partitions(
-            L.quarantined_rows(tagged_obs, run_ts), quarantine_path, ["quarantine_timestamp"]
+        replace_run(
+            L.quarantined_rows(tagged_obs, run_ts), quarantine_path, "quarantine_timestamp", as_utc_naive(run_ts)
         )
         write_table(
             L.clean_stays(tagged_keyed, labs, run_ts), silver_path, partition_by=["admission_date"]
@@ -252,10 +252,11 @@ def apply_quality_rules(
         rejects = report.filter(~F.col("passed")).withColumn(
             "quarantine_reason", F.col("failed_rule")
         ).withColumn("quarantine_timestamp", run_timestamp(run_ts))
-        replace_partitions(
+        replace_run(
             rejects.select(*schemas.BRONZE_ENCOUNTER_COLUMNS, "failed_rules", "quarantine_reason", "quarantine_timestamp"),
             quarantine_path,
-            ["quarantine_timestamp"],
+            "quarantine_timestamp",
+            as_utc_naive(run_ts),
         )
     return report.select(
         "encounter_id", "patient_mrn", "received_at", "failed_rules", "failed_rule", "passed"

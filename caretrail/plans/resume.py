@@ -1,13 +1,12 @@
 """File-by-file encounter ingest that resumes after a stop.
 
-Delivered files are applied in order of their earliest arrival, then name.
-Each batch of files is appended to the bronze log in its own folder and then
-recorded in a ledger; a restart skips every batch the ledger records and
-re-applies at most the one batch that was written but not yet recorded
-(which replaces its own folder, so nothing is applied twice).  Bronze is the
-latest version per encounter over the log, the same rule as the batch
-ingest; as that rule does not depend on order, the final bronze equals a
-single ingest of all files.
+A ledger records every applied file.  Each call looks up which delivered files
+it lacks, also those delivered since, and applies them in order of their
+earliest arrival, then name.  Each write covers some files: their rows go to a
+folder of the bronze log and into the next version of the bronze table, and
+then each file is recorded.  After a stop between those steps the files are
+still unrecorded and the same folders are written again, so nothing is lost or
+applied twice.
 """
 
 from __future__ import annotations
@@ -20,25 +19,21 @@ from pyspark.sql import functions as F
 
 from caretrail import schemas
 from caretrail.functions.time import now_utc
-from caretrail.operators.bronze import add_audit_columns, require_columns
+from caretrail.operators.bronze import add_audit_columns, require_columns, upsert
 from caretrail.operators.ordered import with_global_rank
 from caretrail.session import path_exists
-from caretrail.operators.dedup import latest_versions
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """A folder written completely (Spark marks a committed write)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def plan_batches(deliveries: DataFrame, files_per_batch: int = 1) -> DataFrame:
-    """One row per delivered file: its batch number in application order."""
-    firsts = deliveries.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
-    ranked = with_global_rank(firsts, ["first_received", "source_file"], "_order")
+def pending_files(deliveries: DataFrame, applied: DataFrame | None, files_per_write: int) -> DataFrame:
+    """(source_file, first_received, step) of the delivered files that are not
+    ``applied``; ``step`` counts the writes from 0."""
+    files = deliveries.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
+    if applied is not None:
+        files = files.join(applied.select("source_file"), "source_file", "left_anti")
+    ranked = with_global_rank(files, ["first_received", "source_file"], "_order")
     return ranked.select(
-        "source_file",
-        "first_received",
-        ((F.col("_order") - 1) / F.lit(files_per_batch)).cast("long").alias("batch_seq"),
+        "source_file", "first_received",
+        F.floor((F.col("_order") - 1) / F.lit(files_per_write)).cast("long").alias("step"),
     )
 
 
@@ -50,49 +45,39 @@ def resume_ingest(
     max_batches: int | None = None,
     clock: Callable[[], datetime] = now_utc,
 ) -> int:
-    """Apply the delivered files not yet recorded in ``root``'s ledger.
+    """Apply the delivered files not yet recorded in ``root``'s ledger,
+    ``files_per_batch`` to a write.
 
-    ``max_batches`` stops after that many batches (a controlled stop).
-    Returns the number of batches applied by this call."""
+    ``max_batches`` stops after that many writes (a controlled stop).
+    Returns the number of writes of this call."""
     require_columns(deliveries, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
-    plan_path, staged_path = f"{root}/plan", f"{root}/staged"
-    log_path, ledger_path = f"{root}/log", f"{root}/ledger"
-    if not _exists(spark, plan_path):
-        plan_batches(deliveries, files_per_batch).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    if not _exists(spark, staged_path):
-        staged = deliveries.select(*schemas.ENCOUNTER_COLUMNS).join(
-            plan.select("source_file", "batch_seq"), "source_file"
-        )
-        staged.write.mode("overwrite").partitionBy("batch_seq").parquet(staged_path)
-
-    done = 0
-    if path_exists(spark, ledger_path):
-        recorded = spark.read.parquet(ledger_path).agg(F.max("batch_seq")).first()[0]
-        done = -1 if recorded is None else int(recorded)
-        done += 1
-    total = plan.agg(F.max("batch_seq")).first()[0]
-    total = 0 if total is None else int(total) + 1
-
-    applied = 0
-    for seq in range(done, total):
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = spark.read.parquet(staged_path).filter(F.col("batch_seq") == seq).drop("batch_seq")
-        stamped = add_audit_columns(batch.select(*schemas.ENCOUNTER_COLUMNS), clock())
-        stamped.write.mode("overwrite").parquet(f"{log_path}/batch_seq={seq}")
-        (
-            plan.filter(F.col("batch_seq") == seq)
-            .withColumn("applied_at", F.current_timestamp())
-            .drop("batch_seq")
-            .write.mode("overwrite")
-            .parquet(f"{ledger_path}/batch_seq={seq}")
-        )
-        applied += 1
-    return applied
+    ledger_path = f"{root}/ledger"
+    applied = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
+    last = applied.agg(F.max("batch_seq")).first()[0] if applied is not None else None
+    first = 0 if last is None else int(last) + 1
+    pending = pending_files(deliveries, applied, files_per_batch)
+    steps = pending.agg(F.max("step")).first()[0]
+    steps = 0 if steps is None else int(steps) + 1
+    steps = steps if max_batches is None else min(steps, max_batches)
+    for step in range(steps):
+        seq = first + step
+        files = pending.filter(F.col("step") == step).drop("step")
+        rows = deliveries.select(*schemas.ENCOUNTER_COLUMNS).join(files, "source_file", "left_semi")
+        log = f"{root}/log/batch_seq={seq}"
+        add_audit_columns(rows.select(*schemas.ENCOUNTER_COLUMNS), clock()).write.mode("overwrite").parquet(log)
+        stored = spark.read.parquet(_bronze(root, seq - 1)) if seq else None
+        bronze = upsert(stored, spark.read.parquet(log), "encounter_id", schemas.ENCOUNTER_COLUMNS)
+        bronze.write.mode("overwrite").parquet(_bronze(root, seq))
+        files.withColumn("applied_at", F.current_timestamp()).write.mode("overwrite").parquet(
+            f"{ledger_path}/batch_seq={seq}")
+    return steps
+
+
+def _bronze(root: str, seq: int) -> str:
+    return f"{root}/bronze/version={seq}"
 
 
 def resumed_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze after the applied batches: latest version per encounter."""
-    log = spark.read.parquet(f"{root}/log").drop("batch_seq")
-    return latest_versions(log, "encounter_id", schemas.ENCOUNTER_COLUMNS)
+    """The bronze table after the last recorded write."""
+    last = spark.read.parquet(f"{root}/ledger").agg(F.max("batch_seq")).first()[0]
+    return spark.read.parquet(_bronze(root, int(last)))

@@ -29,6 +29,7 @@ from caretrail.plans import jobs as J
 from caretrail.plans import layers as L
 from caretrail.plans import resume as R
 from caretrail.session import configure, new_work_folder
+from caretrail.sources.writers import write_table
 from caretrail.sources import messages as MSG
 from caretrail.sources.tables import read_table
 from caretrail.streaming import ingest as S
@@ -424,11 +425,16 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_unknown_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Clean stays marked by whether their patient is registered (a
-    referential check of stays against the patient registry)."""
-    stays = _silver(spark, folder).select(
-        "encounter_id", "patient_mrn", "hospital", "admission_date", "discharge_date"
-    )
-    return RI.tag_known(stays, _read(spark, folder, "patients"), "patient_mrn", "patient_registered")
+    referential check of stays against the patient registry).
+
+    Registered and unregistered stays are written as two partitions of one
+    table, which is returned."""
+    stays = _silver(spark, folder).select("encounter_id", "patient_mrn")
+    tagged = RI.tag_known(stays, _read(spark, folder, "patients"), "patient_mrn", "registered")
+    path = f"{_work(spark, 'registered').root}/stays"
+    write_table(tagged, path, partition_by=["registered"])
+    stored = spark.read.schema(tagged.select("encounter_id", "patient_mrn", "registered").schema)
+    return stored.parquet(path)
 
 
 # ------------------------------------------------- jobs that write the layers
@@ -594,7 +600,7 @@ def stream_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return S.bronze_encounters_view(spark, f"{paths.root}/bronze_log").select(
-        *schemas.ENCOUNTER_COLUMNS
+        *schemas.ENCOUNTER_COLUMNS, "ingestion_timestamp"
     )
 
 
@@ -612,7 +618,9 @@ def stream_lab_ingest(spark: SparkSession, folder: str) -> DataFrame:
         file_glob=_stream_source(folder, "labs")[1],
     )
     query.awaitTermination()
-    return S.bronze_labs_view(spark, f"{paths.root}/bronze_log").select(*schemas.LAB_COLUMNS)
+    return S.bronze_labs_view(spark, f"{paths.root}/bronze_log").select(
+        *schemas.LAB_COLUMNS, "ingestion_timestamp"
+    )
 
 
 def stream_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,19 +638,21 @@ def stream_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
         file_glob=_stream_source(folder, "encounter_messages")[1],
     )
     query.awaitTermination()
-    return S.latest_messages(spark, f"{paths.root}/bronze_log")
+    return S.latest_messages(spark, f"{paths.root}/bronze_log").select(
+        "encounter_id", "patient_mrn", "admission_date", "discharge_date", "diagnosis",
+        "hospital", "primary_provider", "message_id", "received_at",
+    )
 
 
 # Files applied per batch by the standard resumable ingest run.
-RESUME_FILES_PER_BATCH = 256
+RESUME_FILES_PER_BATCH = 1000
 
 
 def resume_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the deliveries file batch by file batch, stopping after two
-    batches and resuming; return bronze with the applied file of each row."""
+    """Ingest the delivered files, stopping after the first write and resuming; return bronze with the applied file of each row."""
     paths = _work(spark, "resume")
     deliveries = _read(spark, folder, "encounters")
-    R.resume_ingest(spark, deliveries, paths.root, RESUME_FILES_PER_BATCH, max_batches=2)
+    R.resume_ingest(spark, deliveries, paths.root, RESUME_FILES_PER_BATCH, max_batches=1)
     R.resume_ingest(spark, deliveries, paths.root, RESUME_FILES_PER_BATCH)
     return R.resumed_bronze(spark, paths.root).select(
         *schemas.ENCOUNTER_COLUMNS, "ingestion_timestamp"
@@ -743,24 +753,21 @@ def table_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Build every layer, then report rows, data files and stored bytes of
     each written table."""
     paths = _built_layers(spark, folder, "sizes")
-    J.write_patient_history(spark, paths.silver_encounters, paths.patient_history)
     tables = {
         "bronze_encounters": paths.bronze_encounters,
         "bronze_labs": paths.bronze_labs,
         "quarantine": paths.quarantine,
         "silver_encounters": paths.silver_encounters,
-        "patient_history": paths.patient_history,
         "patient_metrics": paths.patient_metrics,
         "hospital_metrics": paths.hospital_metrics,
         "diagnosis_metrics": paths.diagnosis_metrics,
-        "risk_scores": paths.risk_scores,
     }
     frames = [
         LY.file_statistics(spark.read.parquet(p)).select(
             F.lit(name).alias("table_name"),
             F.col("rows").alias("row_count"),
             F.col("files").alias("file_count"),
-            F.col("bytes").alias("total_bytes"),
+            F.col("bytes").alias("size_bytes"),
         )
         for name, p in tables.items()
     ]

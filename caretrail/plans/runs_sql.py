@@ -704,7 +704,8 @@ STREAM_ENCOUNTER_INGEST_SQL = f"WITH {BRONZE_CTE} SELECT {_ENC_RAW} FROM bronze"
 STREAM_LAB_INGEST_SQL = f"WITH {BRONZE_LABS_CTE} SELECT {_LAB_RAW} FROM bronze_labs"
 
 STREAM_ENCOUNTER_MESSAGES_SQL = f"""WITH parsed AS ({PARSE_ENCOUNTER_MESSAGES_SQL})
-SELECT * EXCLUDE (rn) FROM (
+SELECT encounter_id, patient_mrn, admission_date, discharge_date, diagnosis, hospital,
+  primary_provider, message_id, received_at FROM (
   SELECT *, row_number() OVER (
     PARTITION BY encounter_id, CASE WHEN encounter_id IS NULL THEN message_id END
     ORDER BY received_at DESC NULLS LAST, message_id DESC) AS rn
@@ -738,8 +739,8 @@ SELECT 'patient_metrics', (SELECT count(*) FROM gold WHERE patient_mrn = '{LOOKU
 
 
 SPLIT_UNKNOWN_PATIENTS_SQL = f"""WITH {SILVER_CTE}
-SELECT s.patient_mrn, encounter_id, hospital, admission_date, discharge_date,
-  EXISTS (SELECT 1 FROM patients p WHERE p.patient_mrn = s.patient_mrn) AS patient_registered
+SELECT encounter_id, s.patient_mrn,
+  EXISTS (SELECT 1 FROM patients p WHERE p.patient_mrn = s.patient_mrn) AS registered
 FROM silver s"""
 
 PATIENT_HISTORY_MULTI_SQL = f"""WITH {SILVER_CTE},

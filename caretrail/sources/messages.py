@@ -19,6 +19,9 @@ TEXT_FIELDS = ("encounter_id", "patient_mrn", "diagnosis", "hospital", "primary_
 # Encounter fields carried as yyyy-MM-dd strings.
 DATE_FIELDS = ("admission_date", "discharge_date")
 
+# Follows the payload when it is parsed.
+_END = "end of message"
+
 MALFORMED_JSON = "malformed_json"
 BAD_TYPE = "bad_type"
 BAD_DATE = "bad_date"
@@ -40,10 +43,10 @@ PARSED_COLUMNS = [
 
 
 def _wrapped(payload: Column) -> Column:
-    """The payload as the only element of a JSON array.  Parsing the wrapped
-    text fails when anything but whitespace follows the first value, which a
-    bare parse would silently ignore."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    """The payload and an end mark as the two elements of a JSON array.
+    Parsers ignore what follows a complete value; here such text ends the
+    array early or puts itself between payload and mark."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
 
 
 def with_variant(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -51,7 +54,9 @@ def with_variant(df: DataFrame, payload: str = "payload") -> DataFrame:
     JSON object, else null."""
     arr = F.col("_wrapped")
     first = F.try_variant_get(arr, "$[0]", "variant")
-    single = F.try_variant_get(arr, "$[1]", "variant").isNull()
+    single = (F.try_variant_get(arr, "$[1]", "string") == _END) & F.try_variant_get(
+        arr, "$[2]", "variant"
+    ).isNull()
     is_object = F.schema_of_variant(first).startswith("OBJECT")
     return (
         df.withColumn("_wrapped", _wrapped(F.col(payload)))

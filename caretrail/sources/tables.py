@@ -20,16 +20,16 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one delivered table; known tables are read with their explicit
-    schema so a drifted file fails instead of changing types silently."""
-    reader = spark.read
+    schema so a drifted file fails instead of changing types silently.  A
+    table that lacks a column is returned as stored, for its reader to judge:
+    the schema would fill the column with nulls."""
+    path = table_path(folder, name)
     schema = _SCHEMAS.get(name)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
-
-
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a layer table written by the jobs."""
+        stored = spark.read.parquet(path)
+        if set(schema.names) - set(stored.columns):
+            return stored
+        return spark.read.schema(schema).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -8,9 +8,9 @@ job refuses an output path that overlaps any of its inputs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def _norm(path: str) -> str:
@@ -48,39 +48,13 @@ def write_table(
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions of
-    the table stay.  Used so a rerun replaces its own run's rows."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace_run(df: DataFrame, path: str, column: str, run_ts: datetime) -> None:
+    """Write one run's rows into its partition of the table at ``path``.
 
-
-def count_files(df: DataFrame) -> DataFrame:
-    """One row: the number of distinct data files behind a file-based frame."""
-    return df.select(F.col("_metadata.file_path").alias("_file")).agg(
-        F.count_distinct("_file").alias("files")
-    )
-
-
-def write_quarantine(
-    rejected: DataFrame, path: str, reason: str, run_ts_col
-) -> int:
-    """Append rejected rows with ``quarantine_reason`` and
-    ``quarantine_timestamp``, partitioned by the timestamp; a rerun with the
-    same run time replaces its own partition.  Returns the number of rows
-    written (counted during the write); empty input writes nothing."""
-    from pyspark.sql import Observation
-
-    obs = Observation("quarantine")
-    tagged = rejected.withColumn("quarantine_reason", F.lit(reason)).withColumn(
-        "quarantine_timestamp", run_ts_col
-    )
-    replace_partitions(
-        tagged.observe(obs, F.count(F.lit(1)).alias("rows")), path, ["quarantine_timestamp"]
-    )
-    return int(obs.get["rows"])
+    ``column`` holds ``run_ts`` in every row.  What an earlier run with the
+    same time wrote there is replaced, also when ``df`` is empty; partitions of
+    other runs stay."""
+    value = run_ts.strftime("%Y-%m-%d %H%%3A%M%%3A%S")
+    if run_ts.microsecond:
+        value += f".{run_ts.microsecond:06d}".rstrip("0")
+    df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")

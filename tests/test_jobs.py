@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from caretrail import schemas
 from caretrail.operators import layout as LY
 from caretrail.plans import jobs as J
 from caretrail.plans import resume as R
+from caretrail.plans import runs
 from caretrail.sources.csv import read_lab_csv, write_delivery_csv
 from caretrail.sources.tables import read_table
-from caretrail.sources.writers import ensure_new_location
+from caretrail.sources.writers import ensure_new_location, replace_run
 from caretrail.streaming import ingest as S
 from tests.conftest import scale_folder
 
@@ -85,6 +86,37 @@ def test_resume_after_stop_equals_full_ingest(spark, scratch_dir):
     assert _rows(R.resumed_bronze(spark, root), cols) == _rows(spark.read.parquet(full), cols)
 
 
+def test_files_delivered_between_two_calls_are_applied(spark, scratch_dir):
+    deliveries = read_table(spark, scale_folder("sf0.001"), "encounters")
+    root, full = f"{scratch_dir}/late", f"{scratch_dir}/full"
+    early = deliveries.filter("crc32(source_file) % 2 = 0")
+    R.resume_ingest(spark, early, root, files_per_batch=200)
+    assert R.resume_ingest(spark, deliveries, root, files_per_batch=200) > 0
+    J.ingest_encounters(spark, deliveries, full, RUN_TS)
+    cols = schemas.ENCOUNTER_COLUMNS
+    assert _rows(R.resumed_bronze(spark, root), cols) == _rows(spark.read.parquet(full), cols)
+
+
+def test_missing_column_stops_the_ingest(spark, scratch_dir):
+    raw = read_table(spark, scale_folder("sf0.001"), "encounters")
+    raw.drop("hospital").write.parquet(f"{scratch_dir}/a/encounters.parquet")
+    raw.drop("primary_provider").write.parquet(f"{scratch_dir}/b/encounters.parquet")
+    with pytest.raises(ValueError):
+        runs.ingest_encounters(spark, f"{scratch_dir}/a")
+    assert runs.ingest_encounters(spark, f"{scratch_dir}/b").count() > 0
+
+
+def test_rerun_without_rejects_clears_its_own_quarantine(spark, scratch_dir):
+    path = f"{scratch_dir}/quarantine"
+    rows = spark.createDataFrame([(1,), (2,)], "id long")
+    stamped = lambda ts, df: df.withColumn("at", F.lit(ts))
+    earlier = RUN_TS - timedelta(days=1)
+    for ts, df in ((earlier, rows), (RUN_TS, rows), (RUN_TS, rows.filter("id > 5"))):
+        replace_run(stamped(ts, df), path, "at", ts)
+    left = spark.read.parquet(path).collect()
+    assert sorted((r.id, r["at"]) for r in left) == [(1, earlier), (2, earlier)]
+
+
 def test_stream_restart_is_exactly_once(spark, scratch_dir):
     folder = scale_folder("sf0.001")
     src = f"{scratch_dir}/arrivals"

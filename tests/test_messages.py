@@ -22,6 +22,9 @@ PAYLOADS = [
     (11, '{"encounter_id": "E11"}{"encounter_id": "E12"}', "malformed_json"),
     (12, '{"encounter_id": "E\\u00e9", "hospital": "H\\u00f4pital ", "extra": {"k": 1}}', None),
     (13, '{"encounter_id": "E13", "discharge_date": "not-a-date"}', "bad_date"),
+    (14, '{"encounter_id": "E14"}] junk', "malformed_json"),
+    (15, '{"encounter_id": "E15"}]', "malformed_json"),
+    (16, '{"encounter_id": "E16"}, {"encounter_id": "E17"}', "malformed_json"),
 ]
 
 
@@ -51,7 +54,7 @@ def test_reject_reasons_and_parsing_partition_the_feed(spark):
 
 def test_check_types_counts(spark):
     row = MSG.check_types(_messages(spark)).first()
-    # Complete objects: every payload but 7, 8, 9, 10 and 11.
+    # Complete objects: every payload but 7 to 11 and 14 to 16.
     assert row.total_records == 8
     assert row.invalid_mrn == 7
     # Valid admission dates only in payloads 1 and 4.

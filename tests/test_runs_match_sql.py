@@ -83,7 +83,10 @@ CASES = {
     "build_silver": (runs.build_silver, Q.SILVER_STAYS_SQL),
     "build_gold": (runs.build_gold, Q.PATIENT_METRICS_SQL),
     "daily_refresh": (runs.daily_refresh, Q.DAILY_REFRESH_SQL),
-    "stream_encounter_ingest": (runs.stream_encounter_ingest, Q.STREAM_ENCOUNTER_INGEST_SQL),
+    "stream_encounter_ingest": (
+        lambda *a: runs.stream_encounter_ingest(*a).drop("ingestion_timestamp"),
+        Q.STREAM_ENCOUNTER_INGEST_SQL,
+    ),
     "patient_lookup": (runs.patient_lookup, Q.PATIENT_LOOKUP_SQL),
     "split_unknown_patients": (runs.split_unknown_patients, Q.SPLIT_UNKNOWN_PATIENTS_SQL),
     "patient_history_multi": (runs.patient_history_multi, Q.PATIENT_HISTORY_MULTI_SQL),
