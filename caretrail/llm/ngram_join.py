@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .components import connected_components
+from .joins import small_side
 from .text import mix, shingle_sets, text_chunks
 
 # Shingles (bytes of bit sketches) in one block of a cluster comparison.
@@ -92,7 +93,8 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _fingerprints(n_words: int):
-    """Rows (doc_id, n_shingles, two 64-bit sums that identify the set)."""
+    """Rows (doc_id, n_shingles, two 64-bit sums that identify the set, bit
+    sketch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +106,13 @@ def _fingerprints(n_words: int):
                     total = np.zeros(len(values) + 1, np.uint64)
                     np.cumsum(mix(values + np.uint64(seed)), out=total[1:])
                     sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
+                sketches = [
+                    bit_sketch(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[rows], np.diff(bounds).astype(np.int64), *sums)],
-                    names=["doc_id", "n_shingles", "set_a", "set_b"],
+                    [*(pa.array(x) for x in (ids[rows], np.diff(bounds).astype(np.int64), *sums)),
+                     pa.array(sketches, pa.binary())],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
                 )
 
     return run
@@ -129,34 +135,23 @@ def _sketch_keys(n_words: int, percent: int):
 
 
 def bit_sketch(values: np.ndarray) -> bytes:
-    """One parity bit per hash position, about eight positions per shingle;
+    """One parity bit per hash position, two to four positions per shingle;
     the length is a power of two so that sketches can be folded together."""
-    bits = max(64, 1 << int(8 * len(values) - 1).bit_length())
+    bits = max(64, 1 << (2 * len(values)).bit_length())
     flips = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
 def _sets(n_words: int):
-    """Rows (doc_id, shingles, sketch)."""
+    """Rows (doc_id, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = _ids(batch)
             for rows, data, offsets in text_chunks(batch):
                 values, bounds = shingle_sets(data, offsets, n_words)
-                sketches = [
-                    bit_sketch(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[rows]),
-                        pa.ListArray.from_arrays(
-                            pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64))
-                        ),
-                        pa.array(sketches, pa.binary()),
-                    ],
-                    names=["doc_id", "shingles", "sketch"],
-                )
+                shingles = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), shingles], names=["doc_id", "shingles"])
 
     return run
 
@@ -214,18 +209,39 @@ def _close_pairs(percent: int):
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with both sets attached and ``linked`` decided."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"), "sketch")
+def _may_link(percent: int):
+    """Rows (a, b, size_a, size_b, sketch_a, sketch_b) -> whether the sketches
+    allow a link, with what later comparisons need of ``b``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            unshared = []
+            for one, other in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist()):
+                length = min(len(one), len(other))
+                apart = (_fold(one, length) ^ _fold(other, length)).view(np.uint64)
+                unshared.append(int(np.bitwise_count(apart).sum()))
+            possible = (100 + percent) * np.array(unshared, np.int64) <= (100 - percent) * sizes
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), batch.column(3), batch.column(5), pa.array(possible)],
+                names=["a", "b", "size_b", "sketch", "possible"])
+
+    return run
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The stored ``pairs`` (a, b) whose shingle sets are similar enough."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
+    sets = (
+        texts.join(small_side(wanted), "doc_id", "left_semi")
+        .mapInArrow(_sets(n_words), "doc_id long, shingles array<long>")
+        .dropDuplicates(["doc_id"]).checkpoint()
+    )
+    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return (
-        pairs.join(right, "b")
-        .join(left, "a")
-        .select("a", "b", F.size("set_b").alias("size_b"), "sketch",
-                (100 * shared >= percent * union).alias("linked"))
-    )
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        100 * shared >= percent * union).select("a", "b").checkpoint()
 
 
 def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
@@ -244,8 +260,8 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
     ensure_checkpoint_dir(spark)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     described = (
-        texts.mapInArrow(_fingerprints(n_words), "doc_id long, n_shingles long, set_a long, set_b long")
-        .groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("n_shingles", "set_a", "set_b")))
+        texts.mapInArrow(_fingerprints(n_words), "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
+        .dropDuplicates(["doc_id"])
         .checkpoint()
     )
     # Equal sets need no comparison: the smallest id stands for all of them.
@@ -266,18 +282,22 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
                 F.coalesce("first_doc_id", "doc_id").alias("b"))
         .where("a <> b").distinct().checkpoint()
     )
-    wanted = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
-    sets = (
-        texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(_sets(n_words), "doc_id long, shingles array<long>, sketch binary").checkpoint()
+    side = lambda c: described.select(
+        F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    compared = (
+        stars.join(side("a"), "a").join(side("b"), "b")
+        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+        .mapInArrow(_may_link(percent), "a long, b long, size_b long, sketch binary, possible boolean").checkpoint()
     )
-    compared = _similar(stars, sets, percent).checkpoint()
-    links = compared.where("linked").select("a", "b")
-    rest = _pairs_among_members(compared, percent)
-    more = _similar(rest, sets, percent).where("linked").select("a", "b")
+    links = _linked(compared.where("possible").select("a", "b"), texts, n_words, percent)
+    compared = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumn(
+        "linked", F.coalesce("linked", F.lit(False)))
+    more = _linked(_pairs_among_members(compared, percent).checkpoint(), texts, n_words, percent)
     groups = connected_components(
         links.union(more).union(copies.select("first_id", "doc_id"))
     )
+    described = described.select("doc_id", "n_shingles")
     return described.join(groups, described["doc_id"] == groups["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
