@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -18,12 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = (
-        links.where("a <> b")
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        .distinct()
-        .checkpoint()
-    )
+    # Many links may say the same; the first step leaves about one per id.
+    edges = _small_star(
+        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    ).checkpoint()
     before = None
     while True:
         now = edges.agg(
@@ -51,9 +49,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = F.min("v").over(Window.partitionBy("u"))
     return (
-        edges.join(smallest, "u")
+        edges.select("u", "v", smallest.alias("m"))
         .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
                 F.col("m").alias("v"))
         .where("u <> v")
