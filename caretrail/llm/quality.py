@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 _WINDOW = 8
@@ -117,7 +119,10 @@ def quality_report(
     hold at most ``max_removed_percent`` of its words.  Null texts count as
     empty and fail; other columns are ignored.
     """
-    measures = text_measures(documents).withColumn(
+    ensure_checkpoint_dir(documents.sparkSession)
+    # Stored: a filter on the verdict would otherwise be pushed into the
+    # measures and repeat them for every word.
+    measures = text_measures(documents).checkpoint().withColumn(
         "base_failed",
         (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
@@ -138,9 +143,9 @@ def clean_documents(documents: DataFrame, **limits: int) -> DataFrame:
     lines = boilerplate_lines(documents, limits.get("max_documents", 20)).select(
         F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     marked = kept.join(lines, "_id", "left")
-    split = F.split("text", "\n", -1)
-    rest = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_lines")))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(
-        F.concat_ws("\n", F.transform(rest, lambda i: F.get(split, i))))
-    return documents.join(marked, F.col("doc_id") == F.col("_id")).select(
-        *(text.alias(c) if c == "text" else documents[c] for c in documents.columns))
+    split = F.when(F.col("_lines").isNotNull(), F.split("text", "\n", -1))
+    rest = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("_lines")))
+    text = F.when(F.col("_split").isNull(), F.col("text")).otherwise(
+        F.concat_ws("\n", F.transform(rest, lambda i: F.get("_split", i))))
+    return documents.join(marked, F.col("doc_id") == F.col("_id")).withColumn("_split", split).select(
+        *(text.alias(c) if c == "text" else F.col(c) for c in documents.columns))
