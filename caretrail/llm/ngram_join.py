@@ -28,7 +28,7 @@ from .components import connected_components
 from .joins import small_side
 from .text import mix, shingle_sets, text_chunks
 
-# Shingles (bytes of bit sketches) in one block of a cluster comparison.
+# Shingles on each side of one block of a cluster comparison.
 BLOCK_SHINGLES = 1 << 21
 
 
@@ -161,50 +161,95 @@ def _fold(sketch: bytes, length: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, length), axis=0)
 
 
-def _close_pairs(percent: int):
-    """Within each block (rows in order of their block), pairs of an outlier
-    and a member whose bit sketches allow a link."""
-
-    def compare(ids, sizes, outlier, sketches):
-        ids, sizes, outlier = np.array(ids), np.array(sizes), np.array(outlier)
-        if not outlier.any() or outlier.all():
-            return
-        length = min(map(len, sketches))
-        folded = np.stack([_fold(s, length) for s in sketches]).view(np.uint64)
-        members, sizes_m, ids_m = folded[~outlier], sizes[~outlier], ids[~outlier]
-        for row, size, doc in zip(folded[outlier], sizes[outlier], ids[outlier]):
-            near = np.flatnonzero(
-                (ids_m != doc) & (100 * np.minimum(size, sizes_m) >= percent * np.maximum(size, sizes_m))
-            )
-            unshared = np.bitwise_count(members[near] ^ row).sum(axis=1, dtype=np.int64)
-            near = near[(100 + percent) * unshared <= (100 - percent) * (size + sizes_m[near])]
-            if len(near):
-                yield np.full(len(near), doc), ids_m[near]
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, which follow one another with equal first three
+    columns."""
+    held, parts = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(k).to_numpy() for k in range(3)])
+        change = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        cuts = [0, *change.tolist(), batch.num_rows]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            if lo == hi:
+                continue
+            block = tuple(keys[:, lo].tolist())
+            if block != held and parts:
+                yield pa.Table.from_batches(parts)
+                parts = []
+            held = block
+            parts.append(batch.slice(lo, hi - lo))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _possible_partners(ids, sizes, outlier, sketches, percent: int):
+    """Each outlier's row and the rows of members that its bit sketch allows to
+    link with it, closest first."""
+    if not outlier.any() or outlier.all():
+        return
+    length = min(map(len, sketches))
+    folded = np.stack([_fold(s, length) for s in sketches]).view(np.uint64)
+    members = np.flatnonzero(~outlier)
+    for row in np.flatnonzero(outlier).tolist():
+        size, other = sizes[row], sizes[members]
+        near = members[
+            (ids[members] != ids[row]) & (100 * np.minimum(size, other) >= percent * np.maximum(size, other))
+        ]
+        unshared = np.bitwise_count(folded[near] ^ folded[row]).sum(axis=1, dtype=np.int64)
+        possible = (100 + percent) * unshared <= (100 - percent) * (size + sizes[near])
+        if possible.any():
+            yield row, near[possible][np.argsort(unshared[possible], kind="stable")]
+
+
+def _with_partners(percent: int):
+    """The rows (a, i, j, b, outlier, linked) of each block that have a possible
+    partner in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = None, ([], [], [], [])
+        for block in _blocks(batches):
+            ids, sizes, outlier = (block[c].to_numpy() for c in ("b", "size_b", "outlier"))
+            wanted = np.zeros(len(ids), dtype=bool)
+            for row, near in _possible_partners(ids, sizes, outlier, block["sketch"].to_pylist(), percent):
+                wanted[row] = wanted[near] = True
+            if wanted.any():
+                yield from block.select(["a", "i", "j", "b", "outlier", "linked"]).filter(
+                    pa.array(wanted)).to_batches()
 
-        def finish():
-            for a, b in compare(*rows):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"]
-                )
+    return run
 
-        for batch in batches:
-            leader, i, j = (batch.column(k).to_numpy() for k in range(3))
-            change = (leader[1:] != leader[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
-            cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(leader)]
-            values = [batch.column(k).to_pylist() for k in range(3, 7)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if lo == hi:
-                    continue
-                block = (leader[lo], i[lo], j[lo])
-                if block != held:
-                    yield from finish()
-                    held, rows = block, ([], [], [], [])
-                for have, new in zip(rows, values):
-                    have.extend(new[lo:hi])
-        yield from finish()
+
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets link."""
+    at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    shared = int((other[at] == one).sum())
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def _joining_links(percent: int):
+    """Links (a, b) that join all documents of a block which links connect.
+    Documents already connected are not compared again, so a block gives fewer
+    links than it has rows, however many of its documents are alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            ids, outlier, linked = (block[c].to_numpy() for c in ("b", "outlier", "linked"))
+            sets = [np.asarray(s.values).view(np.uint64) for s in block["shingles"]]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            group = np.unique(ids, return_inverse=True)[1]
+            group[linked] = -1
+            pairs = []
+            for row, near in _possible_partners(ids, sizes, outlier, [bit_sketch(s) for s in sets], percent):
+                near = near[group[near] != group[row]]
+                while len(near):
+                    if _similar(sets[row], sets[near[0]], percent):
+                        pairs.append(sorted((int(ids[row]), int(ids[near[0]]))))
+                        group[group == group[row]] = group[near[0]]
+                        near = near[group[near] != group[row]]
+                    else:
+                        near = near[1:]
+            if pairs:
+                a, b = zip(*pairs)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
 
@@ -229,14 +274,19 @@ def _may_link(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The stored ``pairs`` (a, b) whose shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
-    sets = (
+def _stored_sets(ids: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``."""
+    wanted = ids.distinct().checkpoint()
+    return (
         texts.join(small_side(wanted), "doc_id", "left_semi")
         .mapInArrow(_sets(n_words), "doc_id long, shingles array<long>")
         .dropDuplicates(["doc_id"]).checkpoint()
     )
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The stored ``pairs`` (a, b) whose shingle sets are similar enough."""
+    sets = _stored_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), texts, n_words)
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
@@ -293,7 +343,7 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
     links = _linked(compared.where("possible").select("a", "b"), texts, n_words, percent)
     compared = compared.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").withColumn(
         "linked", F.coalesce("linked", F.lit(False)))
-    more = _linked(_pairs_among_members(compared, percent).checkpoint(), texts, n_words, percent)
+    more = _links_among_members(compared, texts, n_words, percent)
     groups = connected_components(
         links.union(more).union(copies.select("first_id", "doc_id"))
     )
@@ -302,9 +352,11 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _pairs_among_members(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of one cluster, at least one not linked to the leader,
-    that may link.  Large clusters are compared block by block."""
+def _links_among_members(compared: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links that connect the members of a cluster which are not linked to its
+    leader, to each other and to the rest.  Large clusters are compared block
+    by block: first the bit sketches, then the shingle sets of those documents
+    that have a possible partner."""
     sizes = (
         compared.groupBy("a")
         .agg(F.sum(F.when(~F.col("linked"), F.col("size_b"))).alias("outside"),
@@ -316,12 +368,15 @@ def _pairs_among_members(compared: DataFrame, percent: int) -> DataFrame:
     rows = compared.join(sizes, "a")
     part = lambda n: F.pmod(F.xxhash64("b"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ("b", "size_b", "outlier", "sketch")
+    columns = ("b", "size_b", "outlier", "linked", "sketch")
     outliers = rows.where("not linked").withColumn("i", part("n_i")).withColumn("j", every("n_j"))
     members = rows.withColumn("j", part("n_j")).withColumn("i", every("n_i"))
     blocks = outliers.withColumn("outlier", F.lit(True)).select("a", "i", "j", *columns).union(
         members.withColumn("outlier", F.lit(False)).select("a", "i", "j", *columns))
-    return (
-        blocks.repartition("a", "i", "j").sortWithinPartitions("a", "i", "j")
-        .mapInArrow(_close_pairs(percent), "a long, b long").distinct()
-    )
+    by_block = lambda df: df.repartition("a", "i", "j").sortWithinPartitions("a", "i", "j")
+    close = by_block(blocks).mapInArrow(
+        _with_partners(percent), "a long, i int, j int, b long, outlier boolean, linked boolean").checkpoint()
+    sets = _stored_sets(close.select(F.col("b").alias("doc_id")), texts, n_words)
+    with_sets = close.join(sets.withColumnRenamed("doc_id", "b"), "b").select(
+        "a", "i", "j", "b", "outlier", "linked", "shingles")
+    return by_block(with_sets).mapInArrow(_joining_links(percent), "a long, b long").distinct().checkpoint()

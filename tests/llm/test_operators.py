@@ -91,6 +91,29 @@ def test_links_between_members_that_do_not_link_to_the_first(spark):
     assert {r.component_id for r in got.values()} == {0}
 
 
+def test_large_cluster_is_joined_across_blocks(spark, monkeypatch):
+    """Copies with their own changes: some pairs link and others do not."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 700)
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = {}
+    for doc in range(1, 61):
+        words = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4])):
+            words[at] = f"own{doc}x{at}"
+        texts[doc] = " ".join(words)
+    sets = {d: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for d, w in ((d, t.split()) for d, t in texts.items())}
+    group = {d: d for d in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {d: low if g == high else g for d, g in group.items()}
+    got = by_id(ngram_join.near_duplicates(frame(spark, texts)))
+    assert {d: r.component_id for d, r in got.items()} == group
+    assert 1 < len(set(group.values())) < 60
+
+
 def test_repeated_lines_stay_in_the_first_document(spark, texts):
     got = by_id(lines.drop_repeated_lines(frame(spark, texts)))
     key = lambda line: lowered(line.strip(BLANKS))
