@@ -2,10 +2,8 @@
 
 A window partitioned by a group key sends each group to one task; a single
 patient holding a large share of all stays would then be sorted and scanned
-by one core.  These operators range-partition on the group key *and* its
-ordering columns instead, so a large group is spread over several ranges.
-Work at the range boundaries is settled through a table with one row per
-range, whose size is bounded by the number of ranges, never by the data.
+by one core.  These operators split a group by its ordering columns as well
+and settle the edges of the parts through a much smaller set of rows.
 """
 
 from __future__ import annotations
@@ -59,42 +57,34 @@ def with_following(
     order_cols: Sequence[str],
     carry_cols: Sequence[str],
     prefix: str = "next_",
-    num_ranges: int | None = None,
 ) -> DataFrame:
     """For each row, the ``carry_cols`` of the following row of the same
     ``group_col`` value in ``order_cols`` order, as ``prefix + name``; null on
-    a group's last row.  ``order_cols`` must order rows within a group totally.
-
-    Plan: one range shuffle on (group, order), a within-range ``lead``, and a
-    broadcast hand-off table with one row per range that links the last row
-    of a range to the first row of the next non-empty range.
+    a group's last row and where the group is null.  ``order_cols`` must order
+    rows within a group totally.
+
+    A group is split by its first order column, a date for instance.  One
+    window finds the following row with the same date; a second one links the
+    last row of each date to the first row of the next.  Only those edge rows
+    of a group meet in one task, two per date at most, however large the group
+    is.  The result is lazy, so unused columns are never read.
     """
-    sort_cols = [group_col, *order_cols]
-    ranged = _ranged(df, sort_cols, num_ranges)
-
-    follow = F.struct(
-        F.col(group_col).alias("_group"), *[F.col(c).alias(c) for c in carry_cols]
+    first, order = F.col(order_cols[0]), [F.col(c).asc_nulls_first() for c in order_cols]
+    row = F.struct(*[F.col(c).alias(c) for c in carry_cols])
+    same_date = Window.partitionBy(group_col, order_cols[0]).orderBy(*order)
+    edges = Window.partitionBy(group_col, "_inner").orderBy(*order)
+    is_edge = (F.col("_place") == 1) | F.col("_follow").isNull()
+    linked = (
+        df.withColumn("_follow", F.lead(row).over(same_date))
+        .withColumn("_place", F.row_number().over(same_date))
+        .withColumn("_inner", F.when(~is_edge, first))
+        .withColumn("_follow", F.coalesce("_follow", F.lead(row).over(edges)))
     )
-    within = Window.partitionBy(_RANGE).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
-    local = _materialize(
-        ranged.withColumn("_follow", F.lead(follow).over(within))
-        .withColumn("_pos", F.row_number().over(within))
+    known = F.col(group_col).isNotNull()
+    return linked.select(
+        *df.columns, *[F.when(known, F.col("_follow")[c]).alias(prefix + c) for c in carry_cols]
     )
 
-    # The first row of every range, linked to the previous non-empty range.
-    firsts = local.filter(F.col("_pos") == 1).select(_RANGE, follow.alias("_row"))
-    handoff = firsts.select(
-        _RANGE, F.lead("_row").over(Window.orderBy(_RANGE)).alias("_handoff")
-    )
-
-    joined = local.join(F.broadcast(handoff), _RANGE, "left")
-    candidate = F.coalesce(F.col("_follow"), F.col("_handoff"))
-    same_group = candidate.getField("_group") == F.col(group_col)
-    out = joined
-    for c in carry_cols:
-        out = out.withColumn(prefix + c, F.when(same_group, candidate.getField(c)))
-    return out.drop("_follow", "_handoff", "_pos", _RANGE)
-
 
 def with_global_rank(
     df: DataFrame,

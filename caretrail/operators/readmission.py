@@ -16,19 +16,15 @@ STAY_ORDER = ("admission_date", "discharge_date", "encounter_id")
 def with_next_stay(
     stays: DataFrame,
     carry: tuple[str, ...] = ("admission_date",),
-    num_ranges: int | None = None,
 ) -> DataFrame:
     """Adds ``next_<col>`` for each carried column of the patient's following
     stay (across hospitals), null on the patient's last stay."""
-    return with_following(
-        stays, "patient_mrn", list(STAY_ORDER), list(carry), prefix="next_", num_ranges=num_ranges
-    )
+    return with_following(stays, "patient_mrn", STAY_ORDER, carry)
 
 
 def score_stays(
     silver: DataFrame,
     extra_next: tuple[str, ...] = (),
-    num_ranges: int | None = None,
     keep: tuple[str, ...] = (),
     min_gap_days: int | None = None,
 ) -> DataFrame:
@@ -49,7 +45,7 @@ def score_stays(
         *keep,
     )
     carry = ("admission_date",) + tuple(c for c in extra_next if c != "admission_date")
-    seq = with_next_stay(base, carry=carry, num_ranges=num_ranges)
+    seq = with_next_stay(base, carry=carry)
     scored = (
         seq.withColumn(
             "days_to_next_admission",

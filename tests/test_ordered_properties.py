@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from caretrail.operators.ordered import with_following, with_global_rank
 
-# Few patients, so groups are large and cross range boundaries; one patient
+# Few patients, so groups are large and dates repeat; one patient
 # takes most rows, like a placeholder identifier would.
 ROWS = st.lists(
     st.tuples(
@@ -53,12 +53,11 @@ def _brute_next(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, ranges=st.integers(min_value=1, max_value=7))
-def test_following_matches_brute_force(spark, rows, ranges):
+@given(rows=ROWS)
+def test_following_matches_brute_force(spark, rows):
     df = _frame(spark, rows)
     out = with_following(
         df, "patient_mrn", ["admission_date", "discharge_date", "encounter_id"], ["encounter_id"],
-        num_ranges=ranges,
     )
     got = {r.encounter_id: r.next_encounter_id for r in out.collect()}
     assert got == _brute_next(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from caretrail.operators.layout import point_lookup_count
@@ -39,8 +41,11 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<encounter_id:string>" in plan
 
 
-def test_next_stay_has_no_per_patient_exchange(spark):
-    """The per-patient order is range partitioned on patient and stay order,
-    never hash partitioned on the patient alone."""
+def test_next_stay_is_lazy_and_never_gathers_a_patient(spark):
+    """Stays are dealt by patient and date from the table scans on; a patient
+    with very many stays never fills one task."""
     plan = _plan(runs.scored_stays(spark, scale_folder("sf0.001")))
-    assert "hashpartitioning(patient_mrn" not in plan
+    assert "Scan ExistingRDD" not in plan and "rangepartitioning" not in plan
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    by_patient = [k for k in keys if "patient_mrn" in k]
+    assert by_patient and all("," in k for k in by_patient), keys
