@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import shingle_hashes, text_chunks, word_hashes
+from .text import prepare_session, shingle_hashes, text_chunks, word_hashes
 
 # Four blocks of 16 bits; with one bit of tolerance each they cover all
 # fingerprints up to 7 bits apart.
@@ -138,6 +138,7 @@ def benchmark_passages(
     nothing; items shorter than ``n_words`` are one shingle.  Documents with
     null ids are ignored; repeated rows count once.
     """
+    prepare_session(documents.sparkSession)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text").distinct()

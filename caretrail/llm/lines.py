@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..session import ensure_checkpoint_dir
-from .text import text_chunks
+from .text import prepare_session, text_chunks
 
 _BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -115,7 +114,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     texts and null ids take no part; repeated rows lose the same lines.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     keys = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), "text"
     ).mapInArrow(_line_keys(min_chars), "high long, low long, doc_id long, line int")

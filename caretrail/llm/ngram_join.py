@@ -23,10 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from .components import connected_components
 from .joins import small_side
-from .text import mix, shingle_sets, text_chunks
+from .text import mix, prepare_session, shingle_sets, text_chunks
 
 # Shingles on each side of one block of a cluster comparison.
 BLOCK_SHINGLES = 1 << 21
@@ -307,7 +306,7 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
     are ignored, repeated rows count once.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    prepare_session(spark)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     described = (
         texts.mapInArrow(_fingerprints(n_words), "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")

@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from .joins import small_side
-from .text import _BYTE_VALUES, mix, powers, text_chunks
+from .text import _BYTE_VALUES, mix, powers, prepare_session, text_chunks
 
 _ANCHOR_BYTES = 64
 _BASES = (0x9E3779B97F4A7C15 | 5, 0xC2B2AE3D27D4EB4F & ~7 | 3)
@@ -240,7 +239,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, keep_first: bool = T
     documents and are judged on the input.  Null texts count as empty, null
     ids are ignored and repeated rows are one document.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     place = F.struct("doc_id", "start", "strings")
     same_anchor = Window.partitionBy("anchor")

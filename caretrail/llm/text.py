@@ -11,9 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from ..session import ensure_checkpoint_dir
 
 # Bytes of text handled at once; a longer document is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+# Bytes in one Arrow batch; a longer document is a batch of its own.
+BATCH_BYTES = 4 << 20
 
 # Word separators: space, tab, line feed, vertical tab, form feed, return.
 _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
@@ -39,6 +44,13 @@ _BYTE_VALUES_LOWER = _BYTE_VALUES[_LOWER]
 _powers: dict[int, np.ndarray] = {}
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give checkpoints a shared folder and limit Arrow batches by size: the
+    usual limit counts rows only, and texts can be long."""
+    ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64 (kept between calls)."""
     table = _powers.get(base)
@@ -123,7 +135,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
-        last = int(np.searchsorted(ends, starts[first] + 4 * CHUNK_BYTES, side="right"))
+        last = int(np.searchsorted(ends, starts[first] + CHUNK_BYTES, side="right"))
         last = max(last, first + 1)
         lo, hi = starts[first], ends[last - 1]
         total = np.zeros(hi - lo + 1, dtype=np.uint64)
