@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.time import run_timestamp
-from caretrail.operators.dedup import distinct_unkeyed_rows, latest_keyed_versions
+from caretrail.operators.dedup import distinct_unkeyed_rows, latest_keyed_versions, latest_versions
 
 
 class MissingColumnsError(ValueError):
@@ -38,6 +38,13 @@ def add_audit_columns(df: DataFrame, run_ts: datetime, flag: str = "raw") -> Dat
     )
 
 
+def _stored_and_incoming(target: DataFrame | None, source: DataFrame) -> DataFrame:
+    incoming = source.withColumn("_incoming", F.lit(1))
+    if target is None:
+        return incoming
+    return target.select(*source.columns).withColumn("_incoming", F.lit(0)).unionByName(incoming)
+
+
 def upsert_parts(
     target: DataFrame | None,
     source: DataFrame,
@@ -47,11 +54,7 @@ def upsert_parts(
 ) -> tuple[DataFrame, DataFrame]:
     """The upsert result as (rows with a key, rows without one); the first
     part stays hash partitioned on the key."""
-    incoming = source.withColumn("_incoming", F.lit(1))
-    if target is None:
-        both = incoming
-    else:
-        both = target.select(*source.columns).withColumn("_incoming", F.lit(0)).unionByName(incoming)
+    both = _stored_and_incoming(target, source)
     stored_first = [F.col("_incoming").asc()]
     keyed = latest_keyed_versions(both, key, raw_columns, time_col, stored_first)
     unkeyed = distinct_unkeyed_rows(both, key, raw_columns, stored_first)
@@ -74,5 +77,5 @@ def upsert(
     are kept once per distinct raw row, the stored copy winning.
     """
     # Stored rows win exact ties so their audit columns survive a rerun.
-    keyed, unkeyed = upsert_parts(target, source, key, raw_columns, time_col)
-    return keyed.unionByName(unkeyed)
+    both = _stored_and_incoming(target, source)
+    return latest_versions(both, key, raw_columns, time_col, [F.col("_incoming").asc()]).drop("_incoming")

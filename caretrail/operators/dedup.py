@@ -76,10 +76,20 @@ def latest_versions(
     tie_breakers: Sequence[Column] = (),
 ) -> DataFrame:
     """The latest version of every non-null key plus each distinct null-key
-    raw row once (see :func:`latest_keyed_versions` and
-    :func:`distinct_unkeyed_rows`)."""
-    keyed = latest_keyed_versions(df, key, raw_columns, time_col, tie_breakers)
-    return keyed.unionByName(distinct_unkeyed_rows(df, key, raw_columns, tie_breakers))
+    raw row once, in one pass over ``df``.
+
+    Same rows as :func:`latest_keyed_versions` and
+    :func:`distinct_unkeyed_rows` together.  A row without a key is dealt by
+    its whole content, so null keys spread over all tasks."""
+    k = F.col(key)
+    order = [F.col(c).desc_nulls_last() for c in version_order(raw_columns, key, time_col)]
+    whole_row = F.when(k.isNull(), F.struct(*raw_columns))
+    versions = Window.partitionBy(k, whole_row).orderBy(*order, *tie_breakers)
+    return (
+        df.withColumn("_version_rank", F.row_number().over(versions))
+        .filter(F.col("_version_rank") == 1)
+        .drop("_version_rank")
+    )
 
 
 def earliest_versions(

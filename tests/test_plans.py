@@ -49,3 +49,8 @@ def test_next_stay_is_lazy_and_never_gathers_a_patient(spark):
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     by_patient = [k for k in keys if "patient_mrn" in k]
     assert by_patient and all("," in k for k in by_patient), keys
+
+
+def test_bronze_scans_the_delivery_once(spark):
+    plan = _plan(runs.check_volume(spark, scale_folder("sf0.001")))
+    assert plan.count("FileScan parquet") == 1, plan
