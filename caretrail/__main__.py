@@ -1,6 +1,7 @@
 """Command line: run the pipeline, a layout rewrite or a report.
 
     python -m caretrail refresh --encounters P --labs P --root OUT --run-date 2024-06-30
+    python -m caretrail merge-history --history P --silver P --target OUT --day 2024-07-01
     python -m caretrail compact --source P --target OUT
     python -m caretrail cluster --source P --target OUT --columns patient_mrn,admission_date
     python -m caretrail report hospital_metrics --tables FOLDER [--show 20]
@@ -17,9 +18,12 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from caretrail import schemas
 from caretrail.operators import layout as LY
 from caretrail.plans import jobs as J
 from caretrail.plans import runs
+from caretrail.session import configure
+from caretrail.sources.tables import DELIVERY_FORMATS, read_delivery
 
 
 def _session() -> SparkSession:
@@ -31,12 +35,19 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     refresh = sub.add_parser("refresh", help="ingest, silver and gold for one day")
-    refresh.add_argument("--encounters", required=True, help="Parquet encounters deliveries")
-    refresh.add_argument("--labs", required=True, help="Parquet lab deliveries")
+    refresh.add_argument("--encounters", required=True, help="delivered encounter files")
+    refresh.add_argument("--labs", required=True, help="delivered lab files")
+    refresh.add_argument("--format", choices=DELIVERY_FORMATS, default="parquet", help="format of the deliveries")
     refresh.add_argument("--root", required=True, help="folder for the layer tables")
     refresh.add_argument("--run-date", required=True, help="last arrival day, yyyy-mm-dd (UTC)")
     refresh.add_argument("--run-ts", help="run time, ISO format (default: end of run date)")
 
+    merge = sub.add_parser("merge-history", help="merge one day's stays into the stored patient history")
+    merge.add_argument("--history", required=True, help="stored history")
+    merge.add_argument("--silver", required=True, help="silver encounters")
+    merge.add_argument("--target", required=True, help="new location of the merged history")
+    merge.add_argument("--day", required=True, help="arrival day, yyyy-mm-dd (UTC)")
+
     compact = sub.add_parser("compact", help="rewrite a table into ~128 MB files")
     compact.add_argument("--source", required=True)
     compact.add_argument("--target", required=True)
@@ -53,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--show", type=int, default=20)
 
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = configure(_session())
     if args.command == "refresh":
         run_date = date.fromisoformat(args.run_date)
         run_ts = (
@@ -63,13 +74,16 @@ def main(argv: list[str] | None = None) -> None:
         )
         result = J.daily_refresh(
             spark,
-            spark.read.parquet(args.encounters),
-            spark.read.parquet(args.labs),
+            read_delivery(spark, args.encounters, schemas.ENCOUNTER_RAW, args.format),
+            read_delivery(spark, args.labs, schemas.LAB_RAW, args.format),
             args.root,
             run_date,
             run_ts,
         )
         print(json.dumps(result, default=str, indent=2))
+    elif args.command == "merge-history":
+        J.merge_patient_history(
+            spark, args.history, spark.read.parquet(args.silver), args.target, date.fromisoformat(args.day))
     elif args.command == "compact":
         print(json.dumps(LY.compact_table(spark, args.source, args.target)))
     elif args.command == "cluster":

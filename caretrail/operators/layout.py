@@ -156,12 +156,12 @@ def cluster_table(
     }
 
 
-def write_clustered(df: DataFrame, target: str, cols: Sequence[str], files: int) -> None:
-    """Write a frame as ``files`` files range partitioned and sorted on
-    ``cols``, so each file and row group covers a narrow slice of values."""
-    df.repartitionByRange(files, *cols).sortWithinPartitions(*cols).write.mode(
-        "errorifexists"
-    ).parquet(target)
+def write_clustered(df: DataFrame, target: str, cols: Sequence[str], files: int | None = None) -> None:
+    """Write a frame range partitioned and sorted on ``cols``, so each file and
+    row group covers a narrow slice of values.  Without ``files``, adaptive
+    execution joins neighbouring ranges into files of its advisory size."""
+    ranges = df.repartitionByRange(files, *cols) if files else df.repartitionByRange(*cols)
+    ranges.sortWithinPartitions(*cols).write.mode("errorifexists").parquet(target)
 
 
 def layout_report(name: str, result: dict) -> dict:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caretrail import schemas
 from caretrail.functions.time import as_utc_naive, day_literal
 from caretrail.operators import metrics as M
-from caretrail.operators.history import patient_history
+from caretrail.operators.history import batch_for_day, merge_history, patient_history
 from caretrail.operators.readmission import score_stays
 from caretrail.operators.dedup import latest_keyed_versions
 from caretrail.operators.validation import (
@@ -30,6 +30,7 @@ from caretrail.operators.validation import (
 )
 from caretrail.plans import layers as L
 from caretrail.session import configure
+from caretrail.sources.messages import rejected_messages
 from caretrail.sources.writers import ensure_new_location, replace_run, write_table
 
 
@@ -194,6 +195,26 @@ def write_patient_history(spark: SparkSession, silver_path: str, target: str) ->
     write_table(patient_history(spark.read.parquet(silver_path)), target)
 
 
+def merge_patient_history(
+    spark: SparkSession, history_path: str, silver: DataFrame, target: str, day: date
+) -> None:
+    """Merge what arrived on ``day`` into the stored patient history.
+
+    The merged history goes to the new location ``target``; the stored one is
+    only read, so it stays whole when the job fails."""
+    configure(spark)
+    ensure_new_location(target, [history_path])
+    merged = merge_history(spark.read.parquet(history_path), batch_for_day(silver, day), day)
+    write_table(merged, target, mode="errorifexists")
+
+
+def quarantine_messages(spark: SparkSession, messages: DataFrame, path: str, run_ts: datetime) -> None:
+    """Write the messages that cannot be parsed or typed to the run's
+    partition of the message quarantine at ``path``."""
+    configure(spark)
+    replace_run(rejected_messages(messages, run_ts), path, "quarantine_timestamp", as_utc_naive(run_ts))
+
+
 def arrived_by(df: DataFrame, run_date: date) -> DataFrame:
     """Rows received before the end of ``run_date`` (UTC)."""
     cutoff = day_literal(run_date + timedelta(days=1)).cast("timestamp")

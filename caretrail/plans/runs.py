@@ -344,10 +344,13 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """History before the merge day, merged with that day's observations."""
+    """Store the history before the merge day, merge that day's observations
+    into it and return the merged table."""
+    root = new_work_folder(spark, "history-merge")
     silver = _silver(spark, folder)
-    stored = H.patient_history(silver, before=HISTORY_MERGE_DAY)
-    return H.merge_history(stored, H.batch_for_day(silver, HISTORY_MERGE_DAY), HISTORY_MERGE_DAY)
+    write_table(H.patient_history(silver, before=HISTORY_MERGE_DAY), f"{root}/stored")
+    J.merge_patient_history(spark, f"{root}/stored", silver, f"{root}/merged", HISTORY_MERGE_DAY)
+    return spark.read.parquet(f"{root}/merged")
 
 
 def patient_history_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,8 +414,12 @@ def parse_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON encounter messages that cannot be parsed or typed, with reason."""
-    return MSG.rejected_messages(_read(spark, folder, "encounter_messages"), STANDARD_RUN_TS)
+    """Write the JSON encounter messages that cannot be parsed or typed to a
+    quarantine table; return it."""
+    path = f"{new_work_folder(spark, 'message-quarantine')}/messages"
+    J.quarantine_messages(spark, _read(spark, folder, "encounter_messages"), path, STANDARD_RUN_TS)
+    return _read_back(spark, path, [
+        "message_id", "received_at", "source_system", "payload", "reject_reason", "quarantine_timestamp"])
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,16 +501,11 @@ def ingest_labs(spark: SparkSession, folder: str) -> DataFrame:
     return _read_back(spark, paths.bronze_labs, schemas.BRONZE_LAB_COLUMNS)
 
 
-def _ingested(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
+def _silver_layers(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
+    """Ingest and silver build, written into a fresh folder."""
     paths = _work(spark, label)
     J.ingest_encounters(spark, _read(spark, folder, "encounters"), paths.bronze_encounters, STANDARD_RUN_TS)
     J.ingest_labs(spark, _read(spark, folder, "labs"), paths.bronze_labs, STANDARD_RUN_TS)
-    return paths
-
-
-def build_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Run ingest and the silver build; return the written clean stays."""
-    paths = _ingested(spark, folder, "build-silver")
     J.build_silver(
         spark,
         paths.bronze_encounters,
@@ -512,34 +514,24 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
         paths.quarantine,
         STANDARD_RUN_TS,
     )
+    return paths
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ingest and the silver build; return the written clean stays."""
+    paths = _silver_layers(spark, folder, "build-silver")
     return _read_back(spark, paths.silver_encounters, schemas.SILVER_ENCOUNTER_COLUMNS)
 
 
 def quarantined_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run ingest and the silver build; return the written quarantine rows."""
-    paths = _ingested(spark, folder, "quarantine")
-    J.build_silver(
-        spark,
-        paths.bronze_encounters,
-        paths.bronze_labs,
-        paths.silver_encounters,
-        paths.quarantine,
-        STANDARD_RUN_TS,
-    )
+    paths = _silver_layers(spark, folder, "quarantine")
     return _read_back(spark, paths.quarantine, schemas.QUARANTINE_COLUMNS)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run ingest, silver and gold; return the written patient metrics."""
-    paths = _ingested(spark, folder, "build-gold")
-    J.build_silver(
-        spark,
-        paths.bronze_encounters,
-        paths.bronze_labs,
-        paths.silver_encounters,
-        paths.quarantine,
-        STANDARD_RUN_TS,
-    )
+    paths = _silver_layers(spark, folder, "build-gold")
     J.build_gold(spark, paths.silver_encounters, paths, STANDARD_RUN_TS)
     return _read_back(spark, paths.patient_metrics, schemas.PATIENT_METRIC_COLUMNS)
 
@@ -667,15 +659,7 @@ LOOKUP_PATIENT = "MRN0000000000"
 
 
 def _built_layers(spark: SparkSession, folder: str, label: str) -> J.LayerPaths:
-    paths = _ingested(spark, folder, label)
-    J.build_silver(
-        spark,
-        paths.bronze_encounters,
-        paths.bronze_labs,
-        paths.silver_encounters,
-        paths.quarantine,
-        STANDARD_RUN_TS,
-    )
+    paths = _silver_layers(spark, folder, label)
     J.build_gold(spark, paths.silver_encounters, paths, STANDARD_RUN_TS)
     return paths
 
@@ -716,12 +700,11 @@ def compact_labs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cluster_by_patient(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster silver stays on patient and admission date; report rows and
-    files, and how many files hold the looked-up patient before and after."""
-    paths = _built_layers(spark, folder, "cluster")
-    target = f"{paths.root}/clustered/silver_encounters"
-    result = LY.cluster_table(spark, paths.silver_encounters, target, ["patient_mrn", "admission_date"])
+def _rearranged_stays(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    paths = _silver_layers(spark, folder, method)
+    target = f"{paths.root}/{method}/silver_encounters"
+    result = LY.cluster_table(
+        spark, paths.silver_encounters, target, ["patient_mrn", "admission_date"], method=method)
     before = LY.files_holding(spark.read.parquet(paths.silver_encounters), "patient_mrn", LOOKUP_PATIENT)
     after = LY.files_holding(spark.read.parquet(target), "patient_mrn", LOOKUP_PATIENT)
     row = {**LY.layout_report("silver_encounters", result), "lookup_files_before": before, "lookup_files_after": after}
@@ -733,15 +716,26 @@ def cluster_by_patient(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cluster_by_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster silver stays on patient and admission date; report rows and
+    files, and how many files hold the looked-up patient before and after."""
+    return _rearranged_stays(spark, folder, "range")
+
+
+def zorder_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite silver stays in z-order of patient and admission date, so that
+    filters on either skip files; the report of ``cluster_by_patient``."""
+    return _rearranged_stays(spark, folder, "zorder")
+
+
 def patient_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver stays and patient metrics clustered on the patient, then
     count the stored rows of one patient in each (the lookup the clustering
     serves: Parquet statistics let the scan skip other files)."""
     root = new_work_folder(spark, "lookup")
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     silver_path, gold_path = f"{root}/silver_encounters", f"{root}/patient_metrics"
-    LY.write_clustered(_silver(spark, folder), silver_path, ["patient_mrn", "admission_date"], files)
-    LY.write_clustered(patient_metrics(spark, folder), gold_path, ["patient_mrn"], files)
+    LY.write_clustered(_silver(spark, folder), silver_path, ["patient_mrn", "admission_date"])
+    LY.write_clustered(patient_metrics(spark, folder), gold_path, ["patient_mrn"])
     silver = LY.point_lookup_count(spark.read.parquet(silver_path), "patient_mrn", LOOKUP_PATIENT)
     gold = LY.point_lookup_count(spark.read.parquet(gold_path), "patient_mrn", LOOKUP_PATIENT)
     return silver.select(F.lit("silver_encounters").alias("table_name"), "row_count").unionByName(

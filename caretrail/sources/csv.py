@@ -19,6 +19,7 @@ def read_delivery_csv(
     path: str,
     schema: StructType,
     timestamp_format: str = TIMESTAMP_FORMAT,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header line using ``schema``.
 
@@ -26,6 +27,10 @@ def read_delivery_csv(
     (``enforceSchema`` off), so a file with other columns is refused instead
     of being read by position.  An unquoted empty field is null; a quoted
     empty field ("") is the empty string.  Malformed rows fail the read.
+
+    With ``multi_line`` fields may hold line breaks, and each file is read by
+    one task; turn it off for very large files without such fields, which
+    are then split.
     """
     # The CSV parser turns an unquoted empty field into ``nullValue`` and a
     # quoted one into ``emptyValue``; Spark then maps ``nullValue`` to null.
@@ -39,7 +44,7 @@ def read_delivery_csv(
         .option("emptyValue", "")
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", timestamp_format)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -47,12 +52,12 @@ def read_delivery_csv(
     )
 
 
-def write_delivery_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write rows as delivered CSV: header line, nulls as unquoted empty
-    fields, empty strings as "", text untrimmed, timestamps with microseconds."""
-    out = df.repartition(files) if files else df
+def write_delivery_csv(df: DataFrame, path: str) -> None:
+    """Write rows as delivered CSV, one file per partition: header line, nulls
+    as unquoted empty fields, empty strings as "", text untrimmed, timestamps
+    with microseconds."""
     (
-        out.write.option("header", True)
+        df.write.option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("dateFormat", DATE_FORMAT)
@@ -69,8 +74,3 @@ def write_delivery_csv(df: DataFrame, path: str, files: int | None = None) -> No
 def read_lab_csv(spark: SparkSession, path: str) -> DataFrame:
     """Lab deliveries as CSV with the raw lab schema."""
     return read_delivery_csv(spark, path, schemas.LAB_RAW)
-
-
-def read_encounter_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Encounter deliveries as CSV with the raw encounter schema."""
-    return read_delivery_csv(spark, path, schemas.ENCOUNTER_RAW)

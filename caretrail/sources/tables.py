@@ -1,10 +1,15 @@
-"""Delivered tables stored as Parquet, one ``<name>.parquet`` per table in a folder."""
+"""Delivered tables: Parquet tables in a folder, and files in other formats."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caretrail import schemas
+from caretrail.sources.csv import read_delivery_csv
+from caretrail.sources.typing import read_delivery_json
+
+DELIVERY_FORMATS = ("parquet", "csv", "json")
 
 _SCHEMAS = {
     "encounters": schemas.ENCOUNTER_RAW,
@@ -33,6 +38,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_delivery(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
+    """Delivered files of one table.  CSV files and JSON lines are read with
+    ``schema``, and a line that does not fit it stops the read."""
+    if file_format == "csv":
+        return read_delivery_csv(spark, path, schema)
+    if file_format == "json":
+        return read_delivery_json(spark, path, schema, keep_malformed=False)
+    return spark.read.parquet(path)
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose frames to SQL text as temporary views, e.g. layer tables under
     names such as ``silver_encounters``."""

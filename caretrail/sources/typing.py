@@ -40,13 +40,16 @@ def enforce_schema(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*typed, errors.alias("type_errors"))
 
 
-def read_delivery_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_delivery_json(
+    spark: SparkSession, path: str, schema: T.StructType, keep_malformed: bool = True
+) -> DataFrame:
     """Read JSON-lines deliveries with an explicit schema.  Malformed lines
-    are kept with null fields and their text in ``_corrupt_record``."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    are kept with null fields and their text in ``_corrupt_record``, or fail
+    the read when ``keep_malformed`` is off."""
+    corrupt = [T.StructField("_corrupt_record", T.StringType())] if keep_malformed else []
     return (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
+        spark.read.schema(T.StructType(schema.fields + corrupt))
+        .option("mode", "PERMISSIVE" if keep_malformed else "FAILFAST")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)

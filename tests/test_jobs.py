@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schemas
 from caretrail.operators import layout as LY
+from caretrail.operators.history import patient_history
 from caretrail.plans import jobs as J
 from caretrail.plans import resume as R
 from caretrail.plans import runs
@@ -169,12 +170,43 @@ def test_clustering_narrows_the_files_a_lookup_touches(spark, scratch_dir):
     assert after <= 2
 
 
+def test_zorder_lets_a_filter_on_the_second_column_skip_files(spark, scratch_dir):
+    src, out = f"{scratch_dir}/stays", f"{scratch_dir}/zorder"
+    read_table(spark, scale_folder("sf0.01"), "encounters").repartition(16).write.parquet(src)
+    size = LY.file_statistics(spark.read.parquet(src)).first()["bytes"] // 16
+    LY.cluster_table(spark, src, out, ["patient_mrn", "admission_date"], size, method="zorder")
+    before, after = spark.read.parquet(src), spark.read.parquet(out)
+    assert _rows(before) == _rows(after)
+    day = before.filter("admission_date is not null").groupBy("admission_date").count().orderBy(
+        F.desc("count"), "admission_date").first()["admission_date"].isoformat()
+    assert LY.files_holding(after, "admission_date", day) < LY.files_holding(before, "admission_date", day)
+
+
+def test_stored_history_merge(spark, scratch_dir):
+    """The merge equals a history built at once, and a refused or failed one
+    leaves the stored table as it was."""
+    folder, day = scale_folder("sf0.001"), runs.HISTORY_MERGE_DAY
+    silver = runs.silver_stays(spark, folder).persist()
+    stored, merged = f"{scratch_dir}/stored", f"{scratch_dir}/merged"
+    patient_history(silver, before=day).write.parquet(stored)
+    rows = _rows(spark.read.parquet(stored))
+    J.merge_patient_history(spark, stored, silver, merged, day)
+    whole = patient_history(silver, before=day + timedelta(days=1))
+    assert _rows(spark.read.parquet(merged), whole.columns) == _rows(whole)
+    J.merge_patient_history(spark, merged, silver, f"{scratch_dir}/again", day)
+    assert _rows(spark.read.parquet(f"{scratch_dir}/again")) == _rows(spark.read.parquet(merged))
+    for target in (stored, merged):
+        with pytest.raises(Exception):
+            J.merge_patient_history(spark, stored, silver, target, day)
+    assert _rows(spark.read.parquet(stored)) == rows
+
+
 def test_csv_round_trip_and_header_check(spark, scratch_dir):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     folder = odd if os.path.isdir(odd) else scale_folder("sf0.001")
     labs = read_table(spark, folder, "labs")
     out = f"{scratch_dir}/csv"
-    write_delivery_csv(labs, out, files=3)
+    write_delivery_csv(labs.repartition(3), out)
     back = read_lab_csv(spark, out)
     assert _rows(back) == _rows(labs)
     bad = f"{scratch_dir}/bad.csv"
