@@ -22,7 +22,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .joins import small_side
@@ -242,14 +242,14 @@ def repeated_spans(documents: DataFrame, length: int = 400, keep_first: bool = T
     prepare_session(documents.sparkSession)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     place = F.struct("doc_id", "start", "strings")
-    same_anchor = Window.partitionBy("anchor")
+    found = texts.mapInArrow(
+        _find_stretches(length), "anchor long, content long, doc_id long, start long, strings int").checkpoint()
     # Most anchors stand in one place only; nothing there can be repeated.
-    found = (
-        texts.mapInArrow(_find_stretches(length),
-                         "anchor long, content long, doc_id long, start long, strings int")
-        .select("*", F.min(place).over(same_anchor).alias("_min"), F.max(place).over(same_anchor).alias("_max"))
-        .where("_min <> _max").drop("_min", "_max").checkpoint()
-    )
+    # Counting before joining keeps an anchor of very many texts out of one task.
+    place_hash = F.xxhash64("doc_id", "start", "strings")
+    repeated = found.groupBy("anchor").agg(F.min(place_hash).alias("low"), F.max(place_hash).alias("high")).where(
+        "low <> high").select("anchor").checkpoint()
+    found = found.join(small_side(repeated), "anchor", "left_semi").checkpoint()
     contents = found.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("copied"))
     copies = found.join(contents.where("copied"), ["anchor", "content"]).where(
