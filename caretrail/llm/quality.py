@@ -79,11 +79,11 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
     positions of a document's boilerplate lines and how many words they hold.
 
     A line is boilerplate when more than ``max_documents`` documents of its
-    source hold it.  Documents in which it stands between the same two lines
-    are copies of one another and count once, so copied documents are left to
-    duplicate removal.  Lines are compared without surrounding white space and
-    in lower case; lines without a word never count.  A null source is one
-    source of its own.
+    source hold it, however often each does.  Documents with the same lines
+    throughout are copies of one another and count once, so copied documents
+    are left to duplicate removal.  Lines are compared without surrounding
+    white space and in lower case; lines without a word never count.  A null
+    source is one source of its own.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = documents.where("doc_id is not null").select(
@@ -92,14 +92,11 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
             F.xxhash64(F.lower(_trimmed(x))).alias("hash"),
             F.size(_words(x)).alias("n_words"))).alias("lines"),
     )
-    near = lambda k: F.coalesce(F.get("lines", k)["hash"], F.lit(0))
-    lines = hashed.select("doc_id", "host", F.explode(F.transform(
-        "lines", lambda x, i: F.struct(
-            i.alias("position"), x["hash"].alias("hash"), x["n_words"].alias("n_words"),
-            F.xxhash64(F.when(i > 0, near(i - 1)), near(i + 1)).alias("around")))).alias("line")
-    ).select("doc_id", "host", "line.*").where("n_words > 0")
+    whole = F.xxhash64(F.transform(F.filter("lines", lambda x: x["n_words"] > 0), lambda x: x["hash"]))
+    lines = hashed.select("doc_id", "host", whole.alias("content"), F.posexplode("lines").alias("position", "line")).select(
+        "doc_id", "host", "content", "position", "line.*").where("n_words > 0")
     frequent = (
-        lines.groupBy("host", "hash", "around").agg(F.min("doc_id"))
+        lines.select("host", "hash", "content").distinct()
         .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n_documents"))
         .where(F.col("n_documents") > max_documents).select("host", "hash")
     )

@@ -182,6 +182,15 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert kept[60].text == copied
 
 
+def test_boilerplate_of_several_lines_goes_as_a_whole(spark):
+    rng = random.Random(6)
+    footer = "\n".join(prose(rng, 6) for _ in range(4))
+    texts = {i: prose(rng, 60) + "\n" + footer for i in range(25)} | {30: prose(rng, 8) + "\n" + footer}
+    docs = frame(spark, texts).withColumn("source", F.lit("one"))
+    got = by_id(quality.clean_documents(docs, max_documents=20))
+    assert {i: r.text for i, r in got.items()} == {i: texts[i].split("\n")[0] for i in range(25)}
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     rng = random.Random(9)
     items = {1: prose(rng, 40), 2: prose(rng, 55), 3: "only four words here", 4: None, 5: ""}
