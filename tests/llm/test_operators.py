@@ -191,6 +191,14 @@ def test_boilerplate_of_several_lines_goes_as_a_whole(spark):
     assert {i: r.text for i, r in got.items()} == {i: texts[i].split("\n")[0] for i in range(25)}
 
 
+def test_a_line_repeated_in_one_document_is_no_boilerplate(spark):
+    rng = random.Random(8)
+    refrain = "the same refrain again and again"
+    texts = {1: "\n".join(prose(rng, 9) + "\n" + refrain for _ in range(30)), 2: prose(rng, 30) + "\n" + refrain}
+    docs = frame(spark, texts).withColumn("source", F.lit("one"))
+    assert quality.boilerplate_lines(docs, max_documents=20).count() == 0
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     rng = random.Random(9)
     items = {1: prose(rng, 40), 2: prose(rng, 55), 3: "only four words here", 4: None, 5: ""}
