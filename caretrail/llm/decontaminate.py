@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents.
 
-Every document is read through windows as long as the items.  A window and an
-item are compared by 64-bit SimHash fingerprints of their words.  A fingerprint
-within the radius of an item's agrees with it in one of four blocks up to one
-bit, so a table of block values finds all of them without comparing each window
-with each item.  What is found is then verified by the weighted Jaccard
-similarity of word shingles, each shingle weighing as often as it occurs.
+Every document is read through windows as long as the items; a window holds an
+item when the weighted Jaccard similarity of their word shingles is high
+enough, each shingle weighing as often as it occurs.  A similar window shares
+most of the item's shingles, so it holds at least one of any few of them that
+together outweigh what it may lack.  Only windows around these anchors, the
+item's shingles that are rarest among the items, are compared: no similar
+window is missed.
 """
 
 from __future__ import annotations
@@ -19,49 +20,49 @@ from pyspark.sql import functions as F
 
 from .text import prepare_session, shingle_hashes, text_chunks, word_hashes
 
-# Four blocks of 16 bits; with one bit of tolerance each they cover all
-# fingerprints up to 7 bits apart.
-RADIUS = 7
-_BLOCKS = 4
 # Items held by each task at once; larger benchmarks take several passes.
 ITEMS_PER_PASS = 50_000
-# Words of text whose running bit counts are held at once.
-_PIECE = 1 << 14
+# Bits of a shingle hash that tell most other shingles from anchors.
+_FILTER_BITS = 20
 
 
 class ItemIndex:
-    """Items by word count, with the block table of each count."""
+    """Items with their shingles, and the anchors of all items by shingle
+    length: items shorter than ``n_words`` are one shingle."""
 
-    def __init__(self, items: list[tuple[int, str]], n_words: int):
-        by_length: dict[int, list] = {}
+    def __init__(self, items: list[tuple[int, str]], n_words: int, min_similarity: float):
+        self.ids, self.lengths, self.weights = [], [], []
+        by_width: dict[int, list[int]] = {}
         for item_id, text in items:
             raw = np.frombuffer((text or "").encode(), np.uint8)
             words, _ = word_hashes(raw, np.array([0, len(raw)]), alphanumeric=True)
             if len(words):
-                by_length.setdefault(len(words), []).append((item_id, words))
-        self.n_words = n_words
-        self.lengths = {}
-        for length, group in sorted(by_length.items()):
-            prints = np.array([_fingerprint(words) for _, words in group], np.uint64)
-            table = np.zeros((_BLOCKS, 1 << 16), bool)
-            flips = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
-            for block, values in enumerate(prints.view(np.uint16).reshape(-1, _BLOCKS).T):
-                table[block, (values[:, None] ^ flips).ravel()] = True
-            self.lengths[length] = ([i for i, _ in group], prints, table,
-                                    [_weights(words, n_words) for _, words in group])
-
-
-def _bits(words: np.ndarray) -> np.ndarray:
-    return np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-
-
-def _fingerprint(words: np.ndarray) -> int:
-    counts = _bits(words).sum(axis=0, dtype=np.int64)
-    return np.packbits(counts > len(words) // 2).view(np.uint64)[0]
-
-
-def _weights(words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(shingle_hashes(words, min(n_words, len(words))), return_counts=True)
+                width = min(n_words, len(words))
+                by_width.setdefault(width, []).append(len(self.ids))
+                self.ids.append(item_id)
+                self.lengths.append(len(words))
+                self.weights.append(_weights(shingle_hashes(words, width)))
+        self.anchors = {}
+        for width, members in by_width.items():
+            known, holders = np.unique(np.concatenate([self.weights[k][0] for k in members]), return_counts=True)
+            values, owners = [], []
+            for k in members:
+                shingles, counts = self.weights[k]
+                order = np.argsort(holders[np.searchsorted(known, shingles)], kind="stable")
+                # A window may lack this much of the item and still be similar.
+                spare = (1 - min_similarity) * counts.sum() + 1e-6
+                n = int(np.searchsorted(np.cumsum(counts[order]), spare, side="right")) + 1
+                values.append(shingles[order[:n]])
+                owners.append(np.full(len(values[-1]), k))
+            value, owner = np.concatenate(values), np.concatenate(owners)
+            order = np.argsort(value, kind="stable")
+            listed = np.zeros(1 << _FILTER_BITS, bool)
+            listed[value & np.uint64(len(listed) - 1)] = True
+            self.anchors[width] = value[order], owner[order], listed
+
+
+def _weights(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(shingles, return_counts=True)
 
 
 def _similarity(a, b) -> float:
@@ -70,41 +71,54 @@ def _similarity(a, b) -> float:
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def _find(words: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> Iterator[tuple]:
-    """(document row, first word, window words, item position, length)."""
-    longest = max(index.lengths)
-    kind = np.uint8 if longest < 256 else np.uint32
-    sizes = np.diff(bounds)
-    for first in range(0, len(words), _PIECE):
-        piece = words[first : first + _PIECE + longest - 1]
-        # Running counts per bit, several to a 64-bit number: differences of
-        # at most ``longest`` do not run into the neighbouring count.
-        packed = _bits(piece).astype(kind, copy=False).view(np.uint64)
-        total = np.zeros((len(piece) + 1, packed.shape[1]), np.uint64)
-        np.cumsum(packed, axis=0, out=total[1:])
-        for length, (_, prints, table, _) in index.lengths.items():
-            n = min(len(piece) - length + 1, _PIECE)
-            if n <= 0:
-                continue
-            counts = (total[length : length + n] - total[:n]).view(kind)
-            found = np.packbits((counts > length // 2).ravel())
-            blocks = found.view(np.uint16).reshape(-1, _BLOCKS)
-            hit = table[0][blocks[:, 0]]
-            for block in range(1, _BLOCKS):
-                hit |= table[block][blocks[:, block]]
-            at = np.flatnonzero(hit)
-            apart = np.bitwise_count(found.view(np.uint64)[at, None] ^ prints)
-            for k, item in zip(*np.nonzero(apart <= RADIUS)):
-                start = first + int(at[k])
-                doc = int(np.searchsorted(bounds, start, side="right")) - 1
-                if start + length <= bounds[doc + 1]:
-                    yield doc, start, length, int(item), length
-    # Documents a little shorter than an item are one window.
-    for length, (_, prints, _, _) in index.lengths.items():
-        for doc in np.flatnonzero((sizes < length) & (5 * sizes >= 4 * length) & (sizes > 0)):
-            mark = np.uint64(_fingerprint(words[bounds[doc] : bounds[doc + 1]]))
-            for item in np.flatnonzero(np.bitwise_count(prints ^ mark) <= RADIUS):
-                yield int(doc), int(bounds[doc]), int(sizes[doc]), int(item), length
+def _best_window(shingles: np.ndarray, n: int, item, min_similarity: float) -> tuple[float, int] | None:
+    """Similarity and start of the window of ``n`` shingles most like ``item``,
+    the first of equals, or None when none is similar enough."""
+    at = np.minimum(np.searchsorted(item[0], shingles), len(item[0]) - 1)
+    total = np.concatenate([[0], np.cumsum(item[0][at] == shingles)])
+    # What a window shares at most: repeated shingles may count too often.
+    shared = np.minimum(total[n:] - total[:-n], item[1].sum())
+    limit = shared / (n + item[1].sum() - shared)
+    starts = np.flatnonzero(limit >= min_similarity)
+    best = None
+    for start in starts[np.argsort(-limit[starts], kind="stable")].tolist():
+        if best and (limit[start], -start) <= (best[0], -best[1]):
+            break
+        alike = _similarity(_weights(shingles[start : start + n]), item)
+        if alike >= min_similarity and (not best or (alike, -start) > (best[0], -best[1])):
+            best = alike, start
+    return best
+
+
+def _find(words: np.ndarray, bounds: np.ndarray, index: ItemIndex, min_similarity: float) -> Iterator[tuple]:
+    """(document row, item, first word, window words, similarity) of the best
+    window around each run of anchors."""
+    for width, (values, owners, listed) in index.anchors.items():
+        shingles = shingle_hashes(words, width)
+        at = np.flatnonzero(listed[shingles & np.uint64(len(listed) - 1)])
+        first = np.searchsorted(values, shingles[at], side="left")
+        n_items = np.searchsorted(values, shingles[at], side="right") - first
+        doc = np.searchsorted(bounds, at, side="right") - 1
+        n_items[at + width > bounds[doc + 1]] = 0
+        at, doc = np.repeat(at, n_items), np.repeat(doc, n_items)
+        item = owners[np.repeat(first - np.cumsum(n_items) + n_items, n_items) + np.arange(len(at))]
+        if not len(at):
+            continue
+        order = np.lexsort((at, doc, item))
+        at, doc, item = at[order], doc[order], item[order]
+        length = np.array(index.lengths)[item]
+        apart = (np.diff(item) != 0) | (np.diff(doc) != 0) | (np.diff(at) >= length[1:])
+        cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(at)]])
+        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            begin, end = int(bounds[doc[lo]]), int(bounds[doc[lo] + 1])
+            # A document shorter than the item is one window.
+            size = min(int(length[lo]), end - begin)
+            n = size - width + 1
+            start = max(begin, int(at[lo]) - n + 1)
+            stop = min(int(at[hi - 1]), end - size)
+            best = _best_window(shingles[start : stop + n], n, index.weights[item[lo]], min_similarity)
+            if best:
+                yield int(doc[lo]), int(item[lo]), start + best[1] - begin, size, best[0]
 
 
 def _search(index: ItemIndex, min_similarity: float):
@@ -113,12 +127,10 @@ def _search(index: ItemIndex, min_similarity: float):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, data, offsets in text_chunks(batch):
                 words, bounds = word_hashes(data, offsets, alphanumeric=True)
-                out = []
-                for doc, start, size, item, length in _find(words, bounds, index):
-                    item_ids, _, _, weights = index.lengths[length]
-                    alike = _similarity(_weights(words[start : start + size], index.n_words), weights[item])
-                    if alike >= min_similarity:
-                        out.append((int(ids[rows][doc]), item_ids[item], start - int(bounds[doc]), size, alike))
+                out = [
+                    (int(ids[rows][doc]), index.ids[item], *found)
+                    for doc, item, *found in _find(words, bounds, index, min_similarity)
+                ]
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in zip(*out)],
@@ -147,8 +159,8 @@ def benchmark_passages(
     found = documents.sparkSession.createDataFrame([], schema)
     for k in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id")
-        index = ItemIndex([tuple(r) for r in share.collect()], n_words)
-        if index.lengths:
+        index = ItemIndex([tuple(r) for r in share.collect()], n_words, min_similarity)
+        if index.ids:
             found = found.union(texts.mapInArrow(_search(index, min_similarity), schema))
     best = F.max_by(F.struct("first_word", "n_words"), F.struct("similarity", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("w"), F.max("similarity").alias("similarity")).select(

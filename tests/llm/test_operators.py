@@ -213,6 +213,36 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert set(by_id(decontaminate.decontaminate(frame(spark, docs), bench))) == {3, 4, 5}
 
 
+def test_cut_and_edited_benchmark_items_match_every_window(spark):
+    rng = random.Random(12)
+    items = [(k, prose(rng, rng.randint(3, 90))) for k in range(60)]
+    items += [(60, "again and " * 12), (61, items[0][1])]
+    texts = ["", items[5][1], items[7][1].rsplit(" ", 2)[0], "again and " * 30]
+    for _, text in items:
+        words = text.split()
+        words = words[: len(words) - rng.randint(0, len(words) // 9)]
+        if rng.random() < 0.4:
+            words[rng.randrange(len(words))] = "edited"
+        texts.append(" ".join([prose(rng, 30), *words, prose(rng, 40)]))
+    grams = lambda w, n: Counter(tuple(w[k : k + n]) for k in range(len(w) - n + 1))
+    wanted = {}
+    for doc, text in enumerate(texts):
+        words = text.split()
+        for item, other in items:
+            other = other.split()
+            n, size = min(5, len(other)), min(len(other), len(words))
+            a = grams(other, n)
+            for start in range(len(words) - size + 1 if size >= n else 0):
+                b = grams(words[start : start + size], n)
+                shared = (a & b).total()
+                alike = shared / (a.total() + b.total() - shared)
+                if alike >= 0.8 and alike > wanted.get((doc, item), (0,))[0]:
+                    wanted[doc, item] = alike, start, size
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.benchmark_passages(frame(spark, dict(enumerate(texts))), bench).collect()
+    assert {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in got} == wanted
+
+
 def test_mix_keeps_every_source_within_one_block(spark):
     sizes = {"a": 400, "b": 90, "c": 33, None: 20}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
