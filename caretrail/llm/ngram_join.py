@@ -254,18 +254,21 @@ def _joining_links(percent: int):
 
 
 def _may_link(percent: int):
-    """Rows (a, b, size_a, size_b, sketch_a, sketch_b) -> whether the sketches
-    allow a link, with what later comparisons need of ``b``."""
+    """Rows (a, b, size_a, size_b, sketch_a, sketch_b) -> whether sizes and
+    sketches allow a link, with what later comparisons need of ``b``: it may
+    link to other members whether or not it can link to ``a``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            one_size, other_size = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            sizes = one_size + other_size
             unshared = []
             for one, other in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist()):
                 length = min(len(one), len(other))
                 apart = (_fold(one, length) ^ _fold(other, length)).view(np.uint64)
                 unshared.append(int(np.bitwise_count(apart).sum()))
             possible = (100 + percent) * np.array(unshared, np.int64) <= (100 - percent) * sizes
+            possible &= 100 * np.minimum(one_size, other_size) >= percent * np.maximum(one_size, other_size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(3), batch.column(5), pa.array(possible)],
                 names=["a", "b", "size_b", "sketch", "possible"])
@@ -335,7 +338,6 @@ def near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -
         F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     compared = (
         stars.join(side("a"), "a").join(side("b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
         .mapInArrow(_may_link(percent), "a long, b long, size_b long, sketch binary, possible boolean").checkpoint()
     )

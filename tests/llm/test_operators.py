@@ -91,6 +91,14 @@ def test_links_between_members_that_do_not_link_to_the_first(spark):
     assert {r.component_id for r in got.values()} == {0}
 
 
+def test_growing_texts_link_past_a_first_one_of_another_size(spark):
+    """Texts of 8, 10 and 12 shingles, each holding the one before: the last
+    links to the second only."""
+    texts = {3 * k + i: " ".join(f"w{k}x{j}" for j in range(n + 4)) for k in range(100) for i, n in enumerate((8, 10, 12))}
+    got = by_id(ngram_join.near_duplicates(frame(spark, texts)))
+    assert {d: r.component_id for d, r in got.items()} == {d: d // 3 * 3 for d in texts}
+
+
 def test_large_cluster_is_joined_across_blocks(spark, monkeypatch):
     """Copies with their own changes: some pairs link and others do not."""
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 700)
