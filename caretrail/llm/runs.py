@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, lines, mixture, ngram_join, pseudonyms, quality, repeats, toxicity, urls
+from . import decontaminate, divergence, language, lines, mixture, ngram_join, pseudonyms, quality, repeats
+from . import secrets, toxicity, urls
 
 # Host and path prefixes with their verdicts.
 URL_RULES = [
@@ -98,3 +99,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents.where(_hash_part(4) != 2))
     return language.identify(documents, model).select(
         "doc_id", (_hash_part(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language differ."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords and keys in every document.  A source is taken for an owner and
+    each of its documents for a repository."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(of_kind(k).alias(f"n_{name}") for k, name in enumerate(secrets.BASE_KINDS)),
+        F.sha2(secrets.spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.spans_text(F.array_sort(F.concat("base", "added"))).alias("spans"), "n_copied")
