@@ -4,7 +4,7 @@ A conversation should read ``(s?(ua)+)?``: pairs of user and assistant turns,
 perhaps after a system turn.  A generalised LR parser reads what is there and
 also tries to delete, rerole and insert turns.  Its stacks form a graph: stacks
 with equal tops have equal futures, so of those only the cheapest stays, ties
-going to the least list of edits.  At most six stacks remain, and as soon as all
+going to the least list of edits.  At most five stacks remain, and as soon as all
 of them share their past, the turns up to there are settled and leave memory.
 """
 
@@ -26,19 +26,14 @@ REROLE, DELETE, INSERT, KEEP_TRUNCATED = 3, 4, 3, 3
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 LEGAL_PAIRS = ("su", "ua", "au")
 
-# The automaton of: conversation -> nothing | T | s T;  T -> u a | T u a.
-# (top state, role initial) -> next top state; an assistant turn completes a
-# pair, which is reduced to T at once.
-SHIFT = {
-    ("start", "s"): "system", ("start", "u"): "user", ("system", "u"): "system user",
-    ("pairs", "u"): "pairs user", ("system pairs", "u"): "system pairs user",
+# The automaton of: conversation -> nothing | head T;  head -> nothing | s;
+# T -> u a | T u a.  (top state, role initial) -> next top state.  An assistant
+# turn completes a pair, which is reduced to T at once.
+NEXT = {
+    ("start", "s"): "head", ("start", "u"): "user", ("head", "u"): "user",
+    ("user", "a"): "pairs", ("pairs", "u"): "later user", ("later user", "a"): "pairs",
 }
-REDUCE = {
-    ("user", "a"): "pairs", ("pairs user", "a"): "pairs",
-    ("system user", "a"): "system pairs", ("system pairs user", "a"): "system pairs",
-}
-NEXT = SHIFT | REDUCE
-ACCEPTING = ("start", "pairs", "system pairs")
+ACCEPTING = ("start", "pairs")
 
 # A stack can take over what any other one still has to read for at most two
 # insertions and a deletion, so one that costs more than that on top is lost.
