@@ -31,6 +31,9 @@ _MERGE_ROWS = 400_000
 _PASS_ON_ROWS = 200_000
 _MATRIX_CELLS = 4_000_000
 
+# Terms in a shard; every shard gives a row for each pair of sources.
+_SHARD_TERMS = 20_000
+
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Offsets that also cut long texts between terms, and each piece's text."""
@@ -194,12 +197,11 @@ def source_divergence(
     The result has a row for each pair of sources, so their number per language
     should be in the thousands at most.
     """
-    spark = documents.sparkSession
     kept = term_counts(documents, min_documents).checkpoint()
     groups = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")))
     totals = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 1 + kept.count() // _SHARD_TERMS
     zero = F.lit(0).cast("long")
     spread = (
         groups.distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")

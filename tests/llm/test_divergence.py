@@ -51,7 +51,8 @@ def made_up_rows():
     return rows + rows[:20]
 
 
-def test_divergence_matches_plain_python(spark):
+def test_divergence_matches_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_SHARD_TERMS", 5)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "text string, lang string, source string, term string, n int")
     got = divergence.source_divergence(docs, min_documents=5, top_terms=4).select(
