@@ -20,7 +20,10 @@ from caretrail.operators.readmission import score_stays
 from caretrail.operators.validation import tag_quarantine_reason
 
 
-def _raw_encounters(raw: DataFrame) -> DataFrame:
+def raw_encounters(raw: DataFrame) -> DataFrame:
+    """Delivered encounters with the raw columns and types alone; the provider
+    is null where a delivery has none."""
+    require_columns(raw, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
     cols = []
     for f in schemas.ENCOUNTER_RAW.fields:
         if f.name in raw.columns:
@@ -35,8 +38,7 @@ def bronze_encounters(
 ) -> DataFrame:
     """Bronze encounters: the delivery checked for required columns, audit
     columns added, upserted on encounter_id into ``target`` (or empty)."""
-    require_columns(raw, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
-    src = add_audit_columns(_raw_encounters(raw), run_ts)
+    src = add_audit_columns(raw_encounters(raw), run_ts)
     return upsert(target, src, "encounter_id", schemas.ENCOUNTER_COLUMNS)
 
 
@@ -45,8 +47,7 @@ def bronze_encounter_parts(
 ) -> tuple[DataFrame, DataFrame]:
     """Bronze encounters split into (rows with an id, rows without one); the
     first part stays hash partitioned on encounter_id."""
-    require_columns(raw, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
-    src = add_audit_columns(_raw_encounters(raw), run_ts)
+    src = add_audit_columns(raw_encounters(raw), run_ts)
     return upsert_parts(target, src, "encounter_id", schemas.ENCOUNTER_COLUMNS)
 
 

@@ -25,6 +25,7 @@ from caretrail.operators import validation as V
 from caretrail.operators.alerts import threshold_alerts as alerts
 from caretrail.operators.features import add_stay_features
 from caretrail.operators.readmission import add_age_risk
+from caretrail.plans import incremental as I
 from caretrail.plans import jobs as J
 from caretrail.plans import layers as L
 from caretrail.plans import resume as R
@@ -557,6 +558,23 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _read_back(spark, paths.hospital_metrics, schemas.HOSPITAL_METRIC_COLUMNS)
 
 
+# Period whose deliveries the incremental refresh applies, and the number of
+# buckets it stores the layers in.
+INCREMENT_FROM, INCREMENT_TO = datetime(2024, 7, 1), datetime(2024, 8, 1)
+LAYER_BUCKETS = 16
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store layers from everything received before the period, then apply the
+    period's deliveries alone; return the stays whose state changed."""
+    layers = I.open_layers(spark, new_work_folder(spark, "incremental"), LAYER_BUCKETS)
+    encounters, labs = _read(spark, folder, "encounters"), _read(spark, folder, "labs")
+    start, end = L.run_timestamp(INCREMENT_FROM), L.run_timestamp(INCREMENT_TO)
+    before, within = F.col("received_at") < start, (F.col("received_at") >= start) & (F.col("received_at") < end)
+    I.refresh_layers(layers, encounters.where(before), labs.where(before), INCREMENT_FROM)
+    return I.refresh_layers(layers, encounters.where(within), labs.where(within), INCREMENT_TO)
+
+
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run metrics against the configured alert limits."""
     bronze = _bronze(spark, folder)

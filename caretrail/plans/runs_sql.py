@@ -696,6 +696,31 @@ DAILY_REFRESH_SQL = (
     f"{_metrics('hospital', f'TIMESTAMP {chr(39)}{REFRESH_TS}{chr(39)}')}"
 )
 
+INCREMENT_FROM, INCREMENT_TO = "2024-07-01 00:00:00", "2024-08-01 00:00:00"
+
+
+def _stay_states(arrived_before: str) -> str:
+    return f"""WITH {pipeline_ctes(arrived_before, arrived_before)['scored']}
+  SELECT encounter_id, s.patient_mrn, s.hospital, s.diagnosis, s.admission_date, s.discharge_date,
+    v.lab_count, readmitted_30d, readmitted_90d, base_risk_score
+  FROM scored s JOIN silver v USING (encounter_id)"""
+
+
+_STATE = """patient_mrn, hospital, diagnosis, admission_date, discharge_date, lab_count,
+  readmitted_30d, readmitted_90d, base_risk_score"""
+
+# The difference of two full builds.
+INCREMENTAL_REFRESH_SQL = f"""WITH before AS ({_stay_states(INCREMENT_FROM)}),
+after AS ({_stay_states(INCREMENT_TO)}),
+moved AS (
+  SELECT *, 'after' AS side FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+  UNION ALL
+  SELECT *, 'before' FROM (SELECT * FROM before WHERE encounter_id NOT IN (SELECT encounter_id FROM after))
+)
+SELECT encounter_id, CASE WHEN side = 'before' THEN 'removed'
+    WHEN encounter_id IN (SELECT encounter_id FROM before) THEN 'changed' ELSE 'added' END AS change_type, {_STATE}
+FROM moved"""
+
 
 # ------------------------------------------------------------- streams
 

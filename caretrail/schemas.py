@@ -48,6 +48,12 @@ ENCOUNTER_MESSAGES = T.StructType(
     ]
 )
 
+
+def ddl(schema: T.StructType) -> str:
+    """A schema as text, to be extended with further columns."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 ENCOUNTER_COLUMNS = [f.name for f in ENCOUNTER_RAW.fields]
 LAB_COLUMNS = [f.name for f in LAB_RAW.fields]
 
