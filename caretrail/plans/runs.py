@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schemas
 from caretrail.operators import checks as C
+from caretrail.operators import episodes as EP
 from caretrail.operators import history as H
 from caretrail.operators import labs as LB
 from caretrail.operators import layout as LY
@@ -170,6 +171,26 @@ def risk_score_with_age(spark: SparkSession, folder: str) -> DataFrame:
     return add_age_risk(_scored(spark, folder), _read(spark, folder, "patients"))
 
 
+# ---------------------------------------------------------------- episodes
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the episodes of care of every patient; return the written table."""
+    path = f"{_work(spark, 'episodes').root}/gold/care_episodes"
+    write_table(EP.care_episodes(_scored(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def excess_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed against expected 30-day readmissions per hospital."""
+    return EP.excess_readmissions(care_episodes(spark, folder))
+
+
+def time_to_readmission(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of readmission by days since discharge, per risk score."""
+    return EP.time_to_readmission(care_episodes(spark, folder))
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -824,3 +824,62 @@ HISTORY_AS_OF_SQL = f"""WITH {SILVER_CTE}, {history_ctes()}
 SELECT patient_mrn, hospital, effective_date, end_date FROM history
 WHERE effective_date <= DATE '{HISTORY_MERGE_DAY}'
   AND (end_date IS NULL OR end_date > DATE '{HISTORY_MERGE_DAY}')"""
+
+
+# ------------------------------------------------------------- episodes
+
+_EPISODES = f"""{SCORED_CTE},
+marked AS (
+  SELECT *, coalesce(admission_date > max(discharge_date) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+  FROM scored WINDOW w AS (PARTITION BY patient_mrn ORDER BY admission_date, discharge_date, encounter_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (
+    PARTITION BY patient_mrn ORDER BY admission_date, discharge_date, encounter_id) AS episode,
+  FROM marked
+),
+last_stays AS (
+  SELECT patient_mrn, episode, hospital AS discharge_hospital FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_mrn, episode
+      ORDER BY discharge_date DESC, admission_date DESC, encounter_id DESC) AS rn FROM numbered) WHERE rn = 1
+),
+merged AS (
+  SELECT patient_mrn, episode, min(admission_date) AS episode_start, max(discharge_date) AS episode_end,
+    count(*) AS stays, count(DISTINCT hospital) AS hospitals, max(base_risk_score) AS max_risk_score
+  FROM numbered GROUP BY patient_mrn, episode
+),
+gaps AS (
+  SELECT *, CAST(date_diff('day', episode_end,
+    lead(episode_start) OVER (PARTITION BY patient_mrn ORDER BY episode_start)) AS INTEGER) AS days_to_next_episode
+  FROM merged
+),
+episodes AS (
+  SELECT patient_mrn, episode_start, episode_end, stays, hospitals, discharge_hospital, max_risk_score,
+    days_to_next_episode, CASE WHEN days_to_next_episode <= 30 THEN 1 ELSE 0 END AS readmitted_30d,
+    CASE WHEN days_to_next_episode <= 90 THEN 1 ELSE 0 END AS readmitted_90d
+  FROM gaps JOIN last_stays USING (patient_mrn, episode)
+)"""
+
+CARE_EPISODES_SQL = f"WITH {_EPISODES} SELECT * FROM episodes"
+
+EXCESS_READMISSIONS_SQL = f"""WITH {_EPISODES},
+chances AS (SELECT max_risk_score, avg(readmitted_30d) AS chance FROM episodes GROUP BY max_risk_score)
+SELECT discharge_hospital, count(*) AS episodes, CAST(sum(readmitted_30d) AS BIGINT) AS readmissions_30d,
+  sum(chance) AS expected_30d,
+  CASE WHEN sum(chance) > 0 THEN sum(readmitted_30d) / sum(chance) END AS excess_ratio
+FROM episodes JOIN chances USING (max_risk_score) GROUP BY discharge_hospital"""
+
+TIME_TO_READMISSION_SQL = f"""WITH {_EPISODES},
+followed AS (
+  SELECT max_risk_score, days_to_next_episode AS back, coalesce(days_to_next_episode,
+    date_diff('day', episode_end, (SELECT max(episode_start) FROM episodes))) AS time
+  FROM episodes
+),
+days AS (
+  SELECT max_risk_score, d AS day, count(*) FILTER (WHERE time >= d) AS at_risk,
+    count(*) FILTER (WHERE back = d) AS readmitted
+  FROM followed, range(1, 91) AS r(d) GROUP BY max_risk_score, d
+)
+SELECT max_risk_score, CAST(day AS INTEGER) AS day, at_risk, readmitted,
+  1 - product(1 - readmitted / at_risk) OVER (PARTITION BY max_risk_score ORDER BY day) AS readmission_probability
+FROM days WHERE at_risk > 0"""
