@@ -9,14 +9,14 @@ matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import text_chunks
+from .text import prepare_session, sampled, text_chunks
 
 UNKNOWN = "und"
 _ROWS = 512
@@ -50,27 +50,23 @@ class StringKernelClassifier:
     def __init__(self, n_grams: int = 6000, n_landmarks: int = 160, ridge: float = 1e-2, seed: int = 11):
         self.n_grams, self.n_landmarks, self.ridge, self.seed = n_grams, n_landmarks, ridge, seed
 
-    def fit(self, texts: list[str], languages: list[str]) -> "StringKernelClassifier":
+    def fit(self, gram_sets: list[np.ndarray], languages: list[str]) -> "StringKernelClassifier":
+        """Learn from the distinct n-grams of each text and its language."""
         self.languages = sorted(set(languages))
         if not self.languages:
             return self
-        raw = [t.encode() for t in texts]
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        offsets = np.concatenate([[0], np.cumsum([len(t) for t in raw])]).astype(np.int64)
-        seen = np.zeros(1 << (8 * _LONGEST), np.int32)
-        for row, gram in _grams(data, offsets):
-            pairs = np.unique(row.astype(np.int64) << 24 | gram)
-            seen += np.bincount(pairs & 0xFFFFFF, minlength=len(seen)).astype(np.int32)
+        n = len(gram_sets)
+        seen = np.bincount(np.concatenate(gram_sets), minlength=1 << (8 * _LONGEST))
         # The n-grams found in most texts, except those in nearly all of them.
-        seen[seen > 0.98 * len(texts)] = 0
+        seen[seen > 0.98 * n] = 0
         common = np.argsort(-seen, kind="stable")[: self.n_grams]
         self.vocabulary = np.sort(common[seen[common] > 0]).astype(np.int32)
         x = np.concatenate([
-            self._presence(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            for a in range(0, len(texts), _ROWS) for b in [min(a + _ROWS, len(texts))]
+            self._presence([(np.repeat(np.arange(len(part)), [len(g) for g in part]), np.concatenate(part))], len(part))
+            for a in range(0, n, _ROWS) for part in [gram_sets[a : a + _ROWS]]
         ])
         rng, label = np.random.default_rng(self.seed), np.array([self.languages.index(y) for y in languages])
-        order = rng.permutation(len(texts))
+        order = rng.permutation(n)
         per_language = -(-self.n_landmarks // len(self.languages))
         chosen = np.concatenate([order[label[order] == k][:per_language] for k in range(len(self.languages))])
         self.landmarks = x[chosen]
@@ -87,22 +83,22 @@ class StringKernelClassifier:
         self.intercept = solved[-1]
         return self
 
-    def _presence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _presence(self, grams: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int) -> np.ndarray:
         """Unit vectors of the known n-grams that each text contains."""
         column = getattr(self, "_column", None)
         if column is None:
             column = np.full(1 << (8 * _LONGEST), -1, np.int16)
             column[self.vocabulary] = np.arange(len(self.vocabulary))
             self._column = column
-        x = np.zeros((len(offsets) - 1, len(self.vocabulary)), np.float32)
-        for row, gram in _grams(data, offsets):
+        x = np.zeros((n_texts, len(self.vocabulary)), np.float32)
+        for row, gram in grams:
             at = column[gram]
             x[row[at >= 0], at[at >= 0]] = 1
         return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language and its score from 0 to 1."""
-        x = self._presence(data, offsets)
+        x = self._presence(_grams(data, offsets), len(offsets) - 1)
         scores = (x @ self.landmarks.T) @ self.coefficients + self.intercept
         best = scores.argmax(axis=1)
         return best, np.clip(scores[np.arange(len(best)), best], 0, 1).astype(np.float64)
@@ -111,16 +107,28 @@ class StringKernelClassifier:
         return {k: v for k, v in self.__dict__.items() if k != "_column"}
 
 
-def train(documents: DataFrame, max_rows: int = 4000, max_chars: int = 4000) -> StringKernelClassifier:
-    """Fit on ``documents`` (doc_id, text, lang) with a known language: at most
-    ``max_rows`` of them, chosen by a hash of their id, and the first
-    ``max_chars`` characters of each.  Scoring reads whole texts."""
-    rows = (
-        documents.where("lang is not null and text is not null")
-        .select(F.xxhash64("doc_id").alias("h"), "doc_id", F.left("text", F.lit(max_chars)).alias("text"), "lang")
-        .orderBy("h", "doc_id").limit(max_rows).toArrow()
-    )
-    return StringKernelClassifier().fit(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
+def _gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, lang, distinct n-grams) of whole texts."""
+    for batch in batches:
+        for rows, data, offsets in text_chunks(batch, max_rows=_ROWS):
+            sets = [np.unique(np.concatenate([gram for _, gram in _grams(data[a:b], np.array([0, b - a]))]))
+                    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            bounds = np.concatenate([[0], np.cumsum([len(g) for g in sets])]).astype(np.int32)
+            grams = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[rows], batch.column(1)[rows], grams], names=["doc_id", "lang", "grams"])
+
+
+def train(documents: DataFrame, max_rows: int = 4000) -> StringKernelClassifier:
+    """Fit on ``documents`` (doc_id, text, lang) with a known language.  Of more
+    than ``max_rows`` about that many are used, chosen by a hash of their id;
+    their whole texts become sets of n-grams where they lie."""
+    prepare_session(documents.sparkSession)
+    known = sampled(documents.where("lang is not null").select("doc_id", "text", "lang"), max_rows)
+    rows = known.where("text is not null").select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
+        _gram_sets, "doc_id long, lang string, grams array<int>").toArrow().sort_by("doc_id")
+    sets = [np.asarray(g.values, np.int64) for g in rows.column("grams").combine_chunks()] if rows.num_rows else []
+    return StringKernelClassifier().fit(sets, rows.column("lang").to_pylist())
 
 
 def _has_letter(raw: np.ndarray) -> bool:
@@ -148,5 +156,6 @@ def identify(documents: DataFrame, model: StringKernelClassifier) -> DataFrame:
                     [batch.column(0)[rows], pa.array(names[best], pa.string()), pa.array(score)],
                     names=["doc_id", "lang_pred", "score"])
 
+    prepare_session(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")

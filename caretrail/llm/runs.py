@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_hash_part(5) != 0)
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(documents, labels)
     return toxicity.score_documents(documents, model).select(
         "doc_id", (_hash_part(5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
@@ -51,6 +52,15 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def sampled(rows: DataFrame, max_rows: int) -> DataFrame:
+    """``rows`` when there are at most ``max_rows``; else about as many of them,
+    chosen by a hash of ``doc_id`` where they lie, without a sort or shuffle."""
+    count = rows.count()
+    if count <= max_rows:
+        return rows
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * max_rows / count))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64 (kept between calls)."""
     table = _powers.get(base)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import hash_spans, text_chunks, word_spans
+from .text import hash_spans, prepare_session, sampled, text_chunks, word_spans
 
 TERM_BITS = 20
 _STEM_BYTES = 5
@@ -34,16 +34,16 @@ def _document_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (label, distinct terms) of labelled texts."""
+    """Rows (doc_id, label, distinct terms) of labelled texts."""
     for batch in batches:
-        labels = batch.column(batch.schema.get_field_index("toxic"))
+        ids, labels = (batch.column(batch.schema.get_field_index(c)) for c in ("doc_id", "toxic"))
         for rows, data, offsets in text_chunks(batch, max_rows=_ROWS):
             row, term = _document_terms(data, offsets)
             keys = np.unique((row << TERM_BITS) | term)
             bounds = np.searchsorted(keys >> TERM_BITS, np.arange(len(offsets)))
             terms = pa.ListArray.from_arrays(
                 pa.array(bounds.astype(np.int32)), pa.array((keys & ((1 << TERM_BITS) - 1)).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([labels[rows], terms], names=["toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([ids[rows], labels[rows], terms], names=["doc_id", "toxic", "terms"])
 
 
 class FactorizationMachine:
@@ -108,12 +108,17 @@ class FactorizationMachine:
         return self._sigmoid(x).astype(np.float64)
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000) -> FactorizationMachine:
-    """Fit on ``labelled`` (doc_id, text, toxic), on at most ``max_rows`` rows
-    chosen by a hash of their id.  Null texts count as empty."""
-    sample = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = sample.select("text", F.col("toxic").cast("int")).mapInArrow(
-        _term_lists, "toxic int, terms array<int>").toArrow()
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> FactorizationMachine:
+    """Fit on the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic)
+    marks with 0 or 1.  Of more than ``max_rows`` labels about that many are
+    used; whole texts are read, where they lie.  Null texts count as empty."""
+    prepare_session(documents.sparkSession)
+    chosen = sampled(labels.where("doc_id is not null and toxic is not null"), max_rows)
+    # Ids and labels alone, and never many more than max_rows.
+    labelled = documents.select("doc_id", "text").join(
+        F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
+    rows = labelled.select(F.col("doc_id").cast("long"), "text", "toxic").mapInArrow(
+        _term_lists, "doc_id long, toxic int, terms array<int>").toArrow().sort_by("doc_id")
     lists = rows.column("terms").combine_chunks()
     terms = [np.asarray(x.values, np.int64) for x in lists] if rows.num_rows else []
     return FactorizationMachine().fit(np.asarray(rows.column("toxic"), np.float32), terms)
@@ -131,4 +136,5 @@ def score_documents(documents: DataFrame, model: FactorizationMachine) -> DataFr
                     [batch.column(0)[rows], pa.array(model.score(row, term, len(offsets) - 1))],
                     names=["doc_id", "score"])
 
+    prepare_session(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")

@@ -301,7 +301,7 @@ def test_toxicity_learns_that_terms_meet(spark):
         a, b = rng.random() < 0.5, rng.random() < 0.5
         rows.append((i, prose(rng, 15) + " zork" * a + " " + prose(rng, 15) + " quux" * b, int(a and b)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled.where("doc_id < 900"))
+    model = toxicity.train(labelled.drop("toxic"), labelled.where("doc_id < 900").select("doc_id", "toxic"))
     test = labelled.where("doc_id >= 900")
     got = by_id(toxicity.score_documents(test, model))
     assert sum((got[i].score >= 0.5) == bool(y) for i, _, y in rows[900:]) >= 294
@@ -348,7 +348,7 @@ def test_empty_tables(spark):
         quality.quality_report(docs), quality.clean_documents(docs), mixture.mix_sources(docs),
         decontaminate.benchmark_passages(docs, bench), pseudonyms.pseudonymise(docs, "k"),
         language.identify(docs, model),
-        toxicity.score_documents(docs, toxicity.train(docs.withColumn("toxic", F.lit(1)))),
+        toxicity.score_documents(docs, toxicity.train(docs, docs.select("doc_id", F.lit(1).alias("toxic")))),
         urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), [("org/", "allow")]),
     ):
         assert result.count() == 0
