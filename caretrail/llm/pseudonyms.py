@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # What is looked for; the first alternative that fits at a place wins.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w/+-]{8,}",
+    # Parts of an address are at most 64, 63 and, all labels together, 253 characters long.
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,126}+(?!\.?[A-Za-z0-9-])",
+    "secret": r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w/+-]{8,}+",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\w/-])",
@@ -34,8 +35,11 @@ _BASE_26 = "0123456789abcdefghijklmnop"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _HALF = 12
 
-# Days from 1900-01-01 to 2099-12-31 are 319 * 229.
-_DAYS = (319, 229)
+# Longer values are permuted in pieces of this many characters.
+_PIECE = 64
+
+# Dates from 1900 to 2099.
+_FIRST_YEAR, _MONTHS = 1900, 2400
 
 
 def _feistel(left: Column, right: Column, n_left: Column, n_right: Column, key: str, tweak: Column) -> Column:
@@ -83,6 +87,12 @@ def _permuted_symbols(symbols: Column, base: int, key: str, tweak: Column) -> Co
 def permute_characters(value: Column, key: str, tweak: Column) -> Column:
     """Permute the digits, small and capital letters of a value, each among
     themselves; all other characters stay in place."""
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda piece, i: _permuted_piece(
+        piece, key, F.when(i == 0, tweak).otherwise(F.concat_ws("|", tweak, i)))), "")
+
+
+def _permuted_piece(value: Column, key: str, tweak: Column) -> Column:
     only = lambda v, symbols: F.regexp_replace(v, f"[^{symbols}]", "")
     pieces = F.array(*(
         F.upper(p) if symbols == "A-Z" else p
@@ -140,20 +150,51 @@ def _ip(value: Column, key: str) -> Column:
     return F.when(F.array_max(part) <= 255, F.transform(F.array(pair), text)[0]).otherwise(value)
 
 
+def _permuted_day(month: Column, day: Column, first: int, last: int, key: str) -> Column:
+    """Permute the dates whose day of the month is from ``first`` to ``last``;
+    ``month`` counts from January 1900.  A result that no calendar has, such as 30
+    February, is permuted again."""
+    n_days = last - first + 1
+
+    def exists(pair):
+        start = F.make_date((_FIRST_YEAR + F.floor(pair["l"] / 12)).cast("int"), (pair["l"] % 12 + 1).cast("int"), F.lit(1))
+        return pair["r"] + first <= F.dayofmonth(F.last_day(start))
+
+    def once(pair):
+        return _feistel(pair["l"], pair["r"], F.lit(_MONTHS), F.lit(n_days), key, F.lit(f"date {first}"))
+
+    start = F.struct(month.cast("long").alias("l"), (day - first).cast("long").alias("r"))
+    walk = lambda pair, i: F.when((i > 1) & exists(pair), pair).otherwise(once(pair))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(12)), start, walk)
+
+
 def _date(value: Column, key: str) -> Column:
     """A date from 1900 to 2099 becomes another one in the same notation;
-    impossible dates stay.  Day-first is tried before month-first."""
-    n_left, n_right = _DAYS
-    out = value
-    for notation in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.try_to_date(value, notation)
-        number = F.datediff(day, F.lit("1900-01-01").cast("date"))
-        pair = _feistel(F.floor(number / n_right), number % n_right, F.lit(n_left), F.lit(n_right), key, F.lit("date"))
-        new = F.transform(F.array(pair), lambda p: F.date_format(
-            F.date_add(F.lit("1900-01-01").cast("date"), (p["l"] * n_right + p["r"]).cast("int")), notation))[0]
-        fits = value.contains("-") if notation == "yyyy-MM-dd" else value.contains("/")
-        out = F.when(fits & day.isNotNull(), new).otherwise(out)
-    return out
+    impossible dates stay.
+
+    With slashes, 03/04 may be a day in March or in April.  Such dates are permuted
+    among themselves, and so are those that can only be month-first or only
+    day-first, so different dates stay different however they are read."""
+    number = lambda start, size: F.substr(value, F.lit(start), F.lit(size)).cast("int")
+    two = lambda n: F.lpad(n.cast("string"), 2, "0")
+    valid = lambda notation: F.try_to_date(value, notation).isNotNull()
+
+    def written(year, month, day, first, last, text):
+        pair = _permuted_day((year - _FIRST_YEAR) * 12 + month - 1, day, first, last, key)
+        return F.transform(F.array(pair), lambda p: text(
+            (F.floor(p["l"] / 12) + _FIRST_YEAR).cast("string"), two(p["l"] % 12 + 1), two(p["r"] + first)))[0]
+
+    month_first = lambda y, m, d: F.concat_ws("/", m, d, y)
+    day_first = lambda y, m, d: F.concat_ws("/", d, m, y)
+    iso = written(number(1, 4), number(6, 2), number(9, 2), 1, 31, lambda *parts: F.concat_ws("-", *parts))
+    year, a, b = number(7, 4), number(1, 2), number(4, 2)
+    return (
+        F.when(value.contains("-"), F.when(valid("yyyy-MM-dd"), iso).otherwise(value))
+        .when(a.between(1, 12) & b.between(1, 12), written(year, a, b, 1, 12, month_first))
+        .when(valid("MM/dd/yyyy"), written(year, a, b, 13, 31, month_first))
+        .when(valid("dd/MM/yyyy"), written(year, b, a, 13, 31, day_first))
+        .otherwise(value)
+    )
 
 
 def _pseudonym(value: Column, key: str) -> Column:

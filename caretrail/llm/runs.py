@@ -6,6 +6,8 @@ digest row per document or page.
 
 from __future__ import annotations
 
+import secrets as secrets_module
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,10 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with personal data replaced by pseudonyms.
 
-    The key comes from ``spark.caretrail.pseudonymKey``; set it to a secret.
+    The key comes from ``spark.caretrail.pseudonymKey``.  Without it a random one
+    is drawn and forgotten: pseudonyms then link documents of this run alone.
     """
-    key = spark.conf.get("spark.caretrail.pseudonymKey", "unset")
+    key = spark.conf.get("spark.caretrail.pseudonymKey", None) or secrets_module.token_hex(32)
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(documents, key)
 
