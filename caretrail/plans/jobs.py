@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from caretrail import schemas
 from caretrail.functions.time import as_utc_naive, day_literal
 from caretrail.operators import metrics as M
+from caretrail.operators import risk_model as RM
 from caretrail.operators.history import batch_for_day, merge_history, patient_history
 from caretrail.operators.readmission import score_stays
 from caretrail.operators.dedup import latest_keyed_versions
@@ -215,6 +216,27 @@ def quarantine_messages(spark: SparkSession, messages: DataFrame, path: str, run
     replace_run(rejected_messages(messages, run_ts), path, "quarantine_timestamp", as_utc_naive(run_ts))
 
 
+def learn_readmission_risk(scored: DataFrame, root: str, split: date) -> DataFrame:
+    """Learn readmission risk from the stays before ``split``, store the model
+    under ``root``/model, and score the stays discharged since, to
+    ``root``/scores.  ``root``/report compares the result with the rule-based
+    score.  Returns the written scores."""
+    spark = configure(scored.sparkSession)
+    write_table(RM.with_features(scored), f"{root}/features")
+    stays = spark.read.parquet(f"{root}/features")
+    write_table(RM.learn(stays, split), f"{root}/model")
+    later = stays.where(F.col("discharge_date") >= day_literal(split))
+    write_table(
+        RM.score(later, RM.read_model(spark, f"{root}/model")).select(
+            "encounter_id", "patient_mrn", "discharge_date", "base_risk_score", "readmitted_30d",
+            "readmission_probability"),
+        f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores")
+    known = stays.where(F.col("discharge_date") < day_literal(split - timedelta(days=RM.OUTCOME_DAYS)))
+    write_table(RM.quality_report(scores, known.agg(F.avg("readmitted_30d")).first()[0]), f"{root}/report")
+    return scores
+
+
 def arrived_by(df: DataFrame, run_date: date) -> DataFrame:
     """Rows received before the end of ``run_date`` (UTC)."""
     cutoff = day_literal(run_date + timedelta(days=1)).cast("timestamp")

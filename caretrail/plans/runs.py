@@ -191,6 +191,15 @@ def time_to_readmission(spark: SparkSession, folder: str) -> DataFrame:
     return EP.time_to_readmission(care_episodes(spark, folder))
 
 
+# Day that splits the stays the risk model learns from and those it scores.
+RISK_SPLIT_DAY = date(2024, 7, 1)
+
+
+def learn_readmission_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn readmission risk from past stays; return the later ones scored."""
+    return J.learn_readmission_risk(_scored(spark, folder), _work(spark, "risk-model").root, RISK_SPLIT_DAY)
+
+
 # ---------------------------------------------------------------- profiles
 
 
