@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail import schemas
-from caretrail.functions.time import as_utc_naive, day_literal
+from caretrail.functions.time import as_utc_naive, day_literal, run_timestamp
+from caretrail.operators import feeds as FD
 from caretrail.operators import metrics as M
+from caretrail.operators import names as N
 from caretrail.operators import risk_model as RM
 from caretrail.operators.history import batch_for_day, merge_history, patient_history
 from caretrail.operators.readmission import score_stays
@@ -31,7 +33,7 @@ from caretrail.operators.validation import (
 )
 from caretrail.plans import layers as L
 from caretrail.session import configure
-from caretrail.sources.messages import rejected_messages
+from caretrail.sources.messages import parse_messages, rejected_messages
 from caretrail.sources.writers import ensure_new_location, replace_run, write_table
 
 
@@ -237,6 +239,34 @@ def learn_readmission_risk(scored: DataFrame, root: str, split: date) -> DataFra
     return scores
 
 
+def combine_admission_feeds(
+    encounters: DataFrame, messages: DataFrame, patients: DataFrame, root: str, run_ts: datetime
+) -> DataFrame:
+    """Bring delivered encounters and feed messages into one table of valid stays,
+    ``root``/silver/combined_stays.  Rejected messages and rejected stays go to
+    quarantine with their reason.  Returns the written stays."""
+    spark = configure(encounters.sparkSession)
+    quarantine_messages(spark, messages, f"{root}/quarantine/messages", run_ts)
+    versions = FD.tag_combined(FD.combined_versions(encounters, parse_messages(messages)), patients)
+    write_table(versions, f"{root}/bronze/combined_versions")
+    stored = spark.read.parquet(f"{root}/bronze/combined_versions")
+    rejected = stored.where("quarantine_reason is not null").withColumn("quarantine_timestamp", run_timestamp(run_ts))
+    replace_run(rejected, f"{root}/quarantine/stays", "quarantine_timestamp", as_utc_naive(run_ts))
+    clean = stored.where("quarantine_reason is null")
+    write_table(FD.readmissions_across_feeds(clean), f"{root}/silver/combined_stays")
+    return spark.read.parquet(f"{root}/silver/combined_stays")
+
+
+def standardise_names(bronze: DataFrame, silver: DataFrame, root: str) -> DataFrame:
+    """Write the table of standard hospital and diagnosis names, and silver stays
+    with those names.  Returns the name table."""
+    spark = configure(bronze.sparkSession)
+    write_table(N.standard_names(bronze), f"{root}/names")
+    names = spark.read.parquet(f"{root}/names")
+    write_table(N.with_standard_names(silver, names), f"{root}/silver/encounters")
+    return names
+
+
 def arrived_by(df: DataFrame, run_date: date) -> DataFrame:
     """Rows received before the end of ``run_date`` (UTC)."""
     cutoff = day_literal(run_date + timedelta(days=1)).cast("timestamp")
@@ -285,7 +315,6 @@ def apply_quality_rules(
     """Evaluate ordered named rules on deduplicated bronze; when
     ``quarantine_path`` is given, rows failing any rule are written there
     with their first failing rule as the reason.  Returns the rule report."""
-    from caretrail.functions.time import run_timestamp
     from caretrail.operators.validation import apply_rules
 
     configure(spark)

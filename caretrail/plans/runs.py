@@ -9,6 +9,7 @@ their results are reproducible; the jobs themselves take it as a parameter.
 from __future__ import annotations
 
 from datetime import date, datetime
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from caretrail import schemas
 from caretrail.operators import checks as C
 from caretrail.operators import episodes as EP
+from caretrail.operators import follow_up as FU
 from caretrail.operators import history as H
 from caretrail.operators import labs as LB
 from caretrail.operators import layout as LY
 from caretrail.operators import metrics as M
 from caretrail.operators import profiling as P
 from caretrail.operators import referential as RI
+from caretrail.operators import research as RS
 from caretrail.operators import validation as V
 from caretrail.operators.alerts import threshold_alerts as alerts
 from caretrail.operators.features import add_stay_features
@@ -200,6 +203,43 @@ def learn_readmission_risk(spark: SparkSession, folder: str) -> DataFrame:
     return J.learn_readmission_risk(_scored(spark, folder), _work(spark, "risk-model").root, RISK_SPLIT_DAY)
 
 
+# ------------------------------------------------- feeds, names and extracts
+
+
+def combine_admission_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stays of both admission feeds with readmissions between them."""
+    tables = (_read(spark, folder, name) for name in ("encounters", "encounter_messages", "patients"))
+    return J.combine_admission_feeds(*tables, _work(spark, "feeds").root, STANDARD_RUN_TS)
+
+
+def standard_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard spelling of every hospital and diagnosis text in bronze."""
+    return J.standardise_names(_bronze(spark, folder), _silver(spark, folder), _work(spark, "names").root)
+
+
+def deidentified_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the research extract of scored stays; return it.
+
+    The secret behind the patient keys comes from ``spark.caretrail.researchSecret``.
+    Without it a random one is drawn and forgotten, so that no later extract can
+    be linked to this one."""
+    secret = spark.conf.get("spark.caretrail.researchSecret", None) or token_hex(32)
+    path = f"{_work(spark, 'research').root}/stays"
+    write_table(RS.deidentified_stays(_scored(spark, folder), _read(spark, folder, "patients"), secret), path)
+    return spark.read.parquet(path)
+
+
+# Day of the standard follow-up worklist.
+FOLLOW_UP_DAY = date(2024, 7, 1)
+
+
+def follow_up_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients to call on the follow-up day, from what had arrived by then."""
+    encounters = J.arrived_by(_read(spark, folder, "encounters"), FOLLOW_UP_DAY)
+    scored = L.scored_from_silver(L.silver_from_raw(encounters, None, STANDARD_RUN_TS), keep=("primary_provider",))
+    return FU.follow_up_worklist(scored, L.bronze_encounters(encounters, STANDARD_RUN_TS), FOLLOW_UP_DAY)
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -883,3 +883,48 @@ days AS (
 SELECT max_risk_score, CAST(day AS INTEGER) AS day, at_risk, readmitted,
   1 - product(1 - readmitted / at_risk) OVER (PARTITION BY max_risk_score ORDER BY day) AS readmission_probability
 FROM days WHERE at_risk > 0"""
+
+
+# ------------------------------------------------- feeds, names and extracts
+
+COMBINE_ADMISSION_FEEDS_SQL = f"""WITH {BRONZE_CTE}, parsed AS ({PARSE_ENCOUNTER_MESSAGES_SQL}),
+versions AS (
+  SELECT 'files' AS feed, 0 AS message_id, encounter_id, patient_mrn, hospital, diagnosis, admission_date,
+    discharge_date, received_at FROM bronze
+  UNION ALL
+  SELECT 'messages', message_id, encounter_id, patient_mrn, hospital, diagnosis, admission_date, discharge_date,
+    received_at FROM parsed
+),
+valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY received_at DESC, feed, message_id DESC) AS rn
+    FROM versions)
+  WHERE rn = 1 AND {_REASON} IS NULL AND patient_mrn IN (SELECT patient_mrn FROM patients)
+),
+followed AS (
+  SELECT *, lead(encounter_id) OVER w AS next_encounter_id, lead(feed) OVER w AS next_feed,
+    CAST(date_diff('day', discharge_date, lead(admission_date) OVER w) AS INTEGER) AS days_to_next_admission
+  FROM valid WINDOW w AS (PARTITION BY patient_mrn ORDER BY admission_date, discharge_date, encounter_id)
+)
+SELECT encounter_id, feed, patient_mrn, hospital, diagnosis, admission_date, discharge_date, next_encounter_id,
+  next_feed, days_to_next_admission, CASE WHEN days_to_next_admission <= 30 THEN 1 ELSE 0 END AS readmitted_30d,
+  CASE WHEN days_to_next_admission <= 90 THEN 1 ELSE 0 END AS readmitted_90d
+FROM followed"""
+
+FOLLOW_UP_DAY = "DATE '2024-07-01'"
+
+FOLLOW_UP_WORKLIST_SQL = f"""WITH {pipeline_ctes(arrived_before="2024-07-02 00:00:00")['scored']},
+placed AS (
+  SELECT s.*, v.primary_provider,
+    row_number() OVER (PARTITION BY s.patient_mrn ORDER BY s.admission_date DESC, s.discharge_date DESC, encounter_id DESC) AS rn,
+    count(*) FILTER (WHERE s.discharge_date BETWEEN {FOLLOW_UP_DAY} - 365 AND {FOLLOW_UP_DAY})
+      OVER (PARTITION BY s.patient_mrn) AS stays_past_year
+  FROM scored s JOIN silver v USING (encounter_id)
+)
+SELECT patient_mrn, encounter_id, hospital, primary_provider, discharge_date,
+  CAST(date_diff('day', discharge_date, {FOLLOW_UP_DAY}) AS INTEGER) AS days_since_discharge,
+  base_risk_score, risk_category, stays_past_year
+FROM placed p
+WHERE rn = 1 AND discharge_date BETWEEN {FOLLOW_UP_DAY} - 30 AND {FOLLOW_UP_DAY} AND risk_category <> 'low'
+  AND NOT EXISTS (SELECT 1 FROM bronze b WHERE b.patient_mrn = p.patient_mrn AND b.discharge_date IS NULL
+    AND b.admission_date >= p.discharge_date)"""

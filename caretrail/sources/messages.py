@@ -19,9 +19,6 @@ TEXT_FIELDS = ("encounter_id", "patient_mrn", "diagnosis", "hospital", "primary_
 # Encounter fields carried as yyyy-MM-dd strings.
 DATE_FIELDS = ("admission_date", "discharge_date")
 
-# Follows the payload when it is parsed.
-_END = "end of message"
-
 MALFORMED_JSON = "malformed_json"
 BAD_TYPE = "bad_type"
 BAD_DATE = "bad_date"
@@ -42,11 +39,17 @@ PARSED_COLUMNS = [
 ]
 
 
+def _end_mark(payload: Column) -> Column:
+    """What follows a payload when it is parsed: its own hash, which no payload
+    can hold."""
+    return F.md5(payload.cast("binary"))
+
+
 def _wrapped(payload: Column) -> Column:
     """The payload and an end mark as the two elements of a JSON array.
     Parsers ignore what follows a complete value; here such text ends the
     array early or puts itself between payload and mark."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), _end_mark(payload), F.lit('"]')))
 
 
 def with_variant(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -54,7 +57,7 @@ def with_variant(df: DataFrame, payload: str = "payload") -> DataFrame:
     JSON object, else null."""
     arr = F.col("_wrapped")
     first = F.try_variant_get(arr, "$[0]", "variant")
-    single = (F.try_variant_get(arr, "$[1]", "string") == _END) & F.try_variant_get(
+    single = (F.try_variant_get(arr, "$[1]", "string") == _end_mark(F.col(payload))) & F.try_variant_get(
         arr, "$[2]", "variant"
     ).isNull()
     is_object = F.schema_of_variant(first).startswith("OBJECT")
