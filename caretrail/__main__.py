@@ -74,8 +74,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         result = J.daily_refresh(
             spark,
-            read_delivery(spark, args.encounters, schemas.ENCOUNTER_RAW, args.format),
-            read_delivery(spark, args.labs, schemas.LAB_RAW, args.format),
+            read_delivery(
+                spark, args.encounters, schemas.ENCOUNTER_RAW, args.format, schemas.ENCOUNTER_REQUIRED_ON_INGEST),
+            read_delivery(spark, args.labs, schemas.LAB_RAW, args.format, schemas.LAB_COLUMNS),
             args.root,
             run_date,
             run_ts,

@@ -36,7 +36,7 @@ from caretrail.plans import resume as R
 from caretrail.session import configure, new_work_folder
 from caretrail.sources.writers import write_table
 from caretrail.sources import messages as MSG
-from caretrail.sources.tables import read_table
+from caretrail.sources.tables import read_delivered_encounters, read_table
 from caretrail.streaming import ingest as S
 
 # Run time of the standard runs (UTC): the end of the first quarter of 2025,
@@ -548,7 +548,7 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 def ingest_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze encounter ingest into a fresh folder; return bronze."""
     paths = _work(spark, "ingest-encounters")
-    J.ingest_encounters(spark, _read(spark, folder, "encounters"), paths.bronze_encounters, STANDARD_RUN_TS)
+    J.ingest_encounters(spark, read_delivered_encounters(configure(spark), folder), paths.bronze_encounters, STANDARD_RUN_TS)
     return _read_back(spark, paths.bronze_encounters, schemas.BRONZE_ENCOUNTER_COLUMNS)
 
 
@@ -557,7 +557,7 @@ def ingest_encounters_by_day(spark: SparkSession, folder: str) -> DataFrame:
     paths = _work(spark, "ingest-by-day")
     J.ingest_encounters(
         spark,
-        _read(spark, folder, "encounters"),
+        read_delivered_encounters(configure(spark), folder),
         paths.bronze_encounters,
         STANDARD_RUN_TS,
         partition_by=("year", "month", "day"),

@@ -16,7 +16,7 @@ _NULL_MARKER = "\u0000"
 
 def read_delivery_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     timestamp_format: str = TIMESTAMP_FORMAT,
     multi_line: bool = True,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretrail import schemas
 from caretrail.sources.csv import read_delivery_csv
+from caretrail.sources.files import read_checked_parquet
 from caretrail.sources.typing import read_delivery_json
 
 DELIVERY_FORMATS = ("parquet", "csv", "json")
@@ -38,14 +41,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_delivery(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
+def read_delivered_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """The encounters table for an ingest: fails when any of its files lacks a
+    required column."""
+    path = table_path(folder, "encounters")
+    return read_checked_parquet(spark, path, schemas.ENCOUNTER_RAW, schemas.ENCOUNTER_REQUIRED_ON_INGEST)
+
+
+def read_delivery(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, required: Sequence[str] = ()
+) -> DataFrame:
     """Delivered files of one table.  CSV files and JSON lines are read with
-    ``schema``, and a line that does not fit it stops the read."""
+    ``schema``, and a line that does not fit it stops the read.  Every Parquet
+    file must have the ``required`` columns."""
     if file_format == "csv":
         return read_delivery_csv(spark, path, schema)
     if file_format == "json":
         return read_delivery_json(spark, path, schema, keep_malformed=False)
-    return spark.read.parquet(path)
+    return read_checked_parquet(spark, path, schema, required)
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

@@ -41,7 +41,7 @@ def enforce_schema(raw: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_delivery_json(
-    spark: SparkSession, path: str, schema: T.StructType, keep_malformed: bool = True
+    spark: SparkSession, path: str | list[str], schema: T.StructType, keep_malformed: bool = True
 ) -> DataFrame:
     """Read JSON-lines deliveries with an explicit schema.  Malformed lines
     are kept with null fields and their text in ``_corrupt_record``, or fail
@@ -55,3 +55,14 @@ def read_delivery_json(
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(path)
     )
+
+
+def write_delivery_json(df: DataFrame, path: str) -> None:
+    """Write rows as delivered JSON lines, nulls written out."""
+    (
+        df.write.option("ignoreNullFields", False)
+        .option("dateFormat", DATE_FORMAT)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .mode("errorifexists")
+        .json(path)
+    )
