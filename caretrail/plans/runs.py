@@ -33,10 +33,10 @@ from caretrail.plans import incremental as I
 from caretrail.plans import jobs as J
 from caretrail.plans import layers as L
 from caretrail.plans import resume as R
-from caretrail.session import configure, new_work_folder
+from caretrail.session import configure, is_folder, new_work_folder
 from caretrail.sources.writers import write_table
 from caretrail.sources import messages as MSG
-from caretrail.sources.tables import read_delivered_encounters, read_table
+from caretrail.sources.tables import read_delivered_encounters, read_table, table_path
 from caretrail.streaming import ingest as S
 
 # Run time of the standard runs (UTC): the end of the first quarter of 2025,
@@ -660,23 +660,25 @@ def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- streams and resume
 
 
-def _stream_source(folder: str, name: str) -> tuple[str, str]:
-    """The folder to watch and the file name pattern of one table."""
-    return folder.rstrip("/"), f"{name}.parquet"
+def _stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """The folder to watch for one table and a file name pattern: the table's own
+    folder, or the one that holds its single file."""
+    path = table_path(folder, name)
+    return (path, None) if is_folder(spark, path) else (folder.rstrip("/"), f"{name}.parquet")
 
 
 def stream_encounter_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered encounters into a bronze log until caught up;
     return the bronze view (latest version per encounter)."""
     paths = _work(spark, "stream-encounters")
-    configure(spark)
+    source, pattern = _stream_source(configure(spark), folder, "encounters")
     query = S.start_encounter_stream(
         spark,
-        _stream_source(folder, "encounters")[0],
+        source,
         f"{paths.root}/bronze_log",
         f"{paths.root}/_checkpoint",
         available_now=True,
-        file_glob=_stream_source(folder, "encounters")[1],
+        file_glob=pattern,
     )
     query.awaitTermination()
     return S.bronze_encounters_view(spark, f"{paths.root}/bronze_log").select(
@@ -688,14 +690,14 @@ def stream_lab_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered lab results into a bronze log until caught up;
     return the bronze labs view."""
     paths = _work(spark, "stream-labs")
-    configure(spark)
+    source, pattern = _stream_source(configure(spark), folder, "labs")
     query = S.start_lab_stream(
         spark,
-        _stream_source(folder, "labs")[0],
+        source,
         f"{paths.root}/bronze_log",
         f"{paths.root}/_checkpoint",
         available_now=True,
-        file_glob=_stream_source(folder, "labs")[1],
+        file_glob=pattern,
     )
     query.awaitTermination()
     return S.bronze_labs_view(spark, f"{paths.root}/bronze_log").select(
@@ -707,15 +709,15 @@ def stream_encounter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSON feed: parse, quarantine bad messages, keep the latest
     message per encounter; return that latest view."""
     paths = _work(spark, "stream-messages")
-    configure(spark)
+    source, pattern = _stream_source(configure(spark), folder, "encounter_messages")
     query = S.start_message_stream(
         spark,
-        _stream_source(folder, "encounter_messages")[0],
+        source,
         f"{paths.root}/bronze_log",
         f"{paths.root}/quarantine",
         f"{paths.root}/_checkpoint",
         available_now=True,
-        file_glob=_stream_source(folder, "encounter_messages")[1],
+        file_glob=pattern,
     )
     query.awaitTermination()
     return S.latest_messages(spark, f"{paths.root}/bronze_log").select(

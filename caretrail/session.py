@@ -65,10 +65,20 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/caretrail-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path and its file system (local, HDFS or an object store), through
+    Spark's Hadoop configuration."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the path's file system
-    (local, HDFS or an object store) through Spark's Hadoop configuration."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists."""
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
