@@ -60,16 +60,16 @@ def period_schedule(shares: DataFrame) -> DataFrame:
 
 def mix_sources(
     documents: DataFrame, weights: dict[str, float] | None = None,
-    block_size: int = 16, resolution: int = 1000, flatten: float = 0.5,
+    block_size: int = 16, resolution: int = 1000, flatten: float = 0.5, may_run_out: float = 0.05,
 ) -> DataFrame:
     """Place every document in a mix of its sources.
 
-    Returns (doc_id, source, block, slot, position, in_mix), one row per
-    document.  Reading in order of ``position`` meets the sources at their
+    Returns (doc_id, source, block, slot, position, in_mix, source_end), one row
+    per document row.  Reading in order of ``position`` meets the sources at their
     target weights, each within one block of ``block_size`` documents at any
-    point, until the first source runs out; ``in_mix`` is true up to there.
-    The documents after that point follow in the same relative weights, so
-    none is lost.
+    point.  A source that runs out, at slot ``source_end``, leaves the mix, and the
+    others go on in the same relative weights.  ``in_mix`` is true until sources
+    with more than ``may_run_out`` of the weight have left.  No document is lost.
 
     ``weights`` gives target weights by source (others get none of the mix and
     follow at the end); without it, weights are the sources' sizes raised to
@@ -104,17 +104,20 @@ def mix_sources(
         "doc_id", "source", "key", (F.col("number") - 1 + F.col("before")).alias("rank")
     ).withColumn("block", F.floor(F.col("rank") / block_size))
 
-    # The first slot that a source can no longer fill ends the exact mix.
+    # The first slot that each source can no longer fill; one row per source.
     share = schedule.groupBy("key").agg(F.max("share").alias("share"))
     ends = (
         sizes.join(share, "key")
         .select("key", "share", F.floor(F.col("n") / block_size).alias("block"))
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(schedule.drop("share"), ["key", "turn"])
-        .agg(F.min(F.floor(F.col("block") / F.col("share")) * F.col("period") + F.col("slot"))).scalar()
+        .select("key", "share", "period",
+                (F.floor(F.col("block") / F.col("share")) * F.col("period") + F.col("slot")).alias("source_end"))
     )
+    gone = F.sum("share").over(Window.orderBy("source_end"))
+    end = ends.withColumn("gone", gone).where(F.col("gone") > may_run_out * F.col("period")).agg(F.min("source_end")).scalar()
     placed = (
-        numbered.join(share, "key", "left")
+        numbered.join(ends.select("key", "share", "source_end"), "key", "left")
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(schedule.drop("share"), ["key", "turn"], "left")
     )
@@ -124,5 +127,5 @@ def mix_sources(
     return placed.select(
         "doc_id", "source", F.col("block").cast("long").alias("block"), slot.cast("long").alias("slot"),
         (slot * block_size + F.col("rank") % block_size).cast("long").alias("position"),
-        F.coalesce(slot < ends, F.lit(False)).alias("in_mix"),
+        F.coalesce(slot < end, F.lit(False)).alias("in_mix"), F.col("source_end").cast("long").alias("source_end"),
     )

@@ -7,7 +7,7 @@ Everything is built from Spark's own expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -16,6 +16,9 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 _WINDOW = 8
 
+# Words a document needs.
+MIN_WORDS = 20
+
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, _SPACE, -1), lambda w: w != "")
@@ -74,14 +77,16 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, max_documents: int = 20, max_shared_percent: int = 50) -> DataFrame:
     """Lines above the frequency limit: (doc_id, lines, n_line_words), the
     positions of a document's boilerplate lines and how many words they hold.
 
     A line is boilerplate when more than ``max_documents`` documents of its
     source hold it, however often each does.  Documents with the same lines
-    throughout are copies of one another and count once, so copied documents
-    are left to duplicate removal.  Lines are compared without surrounding
+    throughout are copies of one another and count once.  Documents with over
+    ``max_shared_percent`` of their words in such common lines don't count, as
+    they may be near copies: what makes a line boilerplate is that documents hold
+    it which differ otherwise.  So copies are left to duplicate removal.  Lines are compared without surrounding
     white space and in lower case; lines without a word never count.  A null
     source is one source of its own.
     """
@@ -93,20 +98,29 @@ def boilerplate_lines(documents: DataFrame, max_documents: int = 20) -> DataFram
             F.size(_words(x)).alias("n_words"))).alias("lines"),
     )
     whole = F.xxhash64(F.transform(F.filter("lines", lambda x: x["n_words"] > 0), lambda x: x["hash"]))
-    lines = hashed.select("doc_id", "host", whole.alias("content"), F.posexplode("lines").alias("position", "line")).select(
-        "doc_id", "host", "content", "position", "line.*").where("n_words > 0")
-    frequent = (
-        lines.select("host", "hash", "content").distinct()
-        .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") > max_documents).select("host", "hash")
-    )
-    return lines.join(frequent, ["host", "hash"], "left_semi").groupBy("doc_id").agg(
+    n_words = F.aggregate("lines", F.lit(0), lambda total, x: total + x["n_words"])
+    lines = hashed.select(
+        "doc_id", "host", whole.alias("content"), n_words.alias("all_words"), F.posexplode("lines").alias("position", "line")
+    ).select("doc_id", "host", "content", "all_words", "position", "line.*").where("n_words > 0")
+
+    def frequent(rows):
+        return (
+            rows.select("host", "hash", "content").distinct()
+            .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n_documents"))
+            .where(F.col("n_documents") > max_documents).select("host", "hash")
+        )
+
+    ensure_checkpoint_dir(documents.sparkSession)
+    shared = F.sum("n_words").over(Window.partitionBy("doc_id"))
+    common = lines.join(frequent(lines), ["host", "hash"], "left_semi").withColumn("shared_words", shared).checkpoint()
+    differing = common.where(100 * F.col("shared_words") <= max_shared_percent * F.col("all_words"))
+    return common.join(frequent(differing), ["host", "hash"], "left_semi").groupBy("doc_id").agg(
         F.collect_set("position").alias("lines"), F.sum("n_words").alias("n_line_words"))
 
 
 def quality_report(
     documents: DataFrame, max_documents: int = 20, max_removed_percent: int = 50,
-    min_words: int = 20, max_repeat_percent: int = 30,
+    min_words: int = MIN_WORDS, max_repeat_percent: int = 30,
 ) -> DataFrame:
     """One row per document row: the text measures, ``base_failed`` (fewer
     than ``min_words`` words or more than ``max_repeat_percent`` of them in
@@ -135,7 +149,7 @@ def quality_report(
 
 def clean_documents(documents: DataFrame, **limits: int) -> DataFrame:
     """The documents that ``quality_report`` keeps, without their boilerplate
-    lines, with the columns of ``documents``."""
+    lines, with the columns of ``documents``.  Rows without an id go."""
     kept = quality_report(documents, **limits).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     lines = boilerplate_lines(documents, limits.get("max_documents", 20)).select(
         F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))

@@ -3,19 +3,19 @@
 Every stage takes (spark, docs, sf_dir), where ``docs`` has the columns of the
 ``documents`` table, and returns what it keeps.  Stages are written as Parquet
 and read again, so a lost executor repeats one stage at most and each stage
-starts from a plain scan.
+starts from a plain scan.  Documents without an id go in the first stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.llm.decontaminate import decontaminate
 from caretrail.llm.lines import drop_repeated_lines
 from caretrail.llm.mixture import mix_sources
 from caretrail.llm.ngram_join import near_duplicates
-from caretrail.llm.quality import clean_documents
+from caretrail.llm.quality import MIN_WORDS, clean_documents
 from caretrail.session import new_work_folder
 
 
@@ -31,11 +31,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a repeated line in the first document that holds it; a document
-    left without any text goes."""
+    """Keep a repeated line in the first document that holds it.  A document that
+    loses lines and has fewer words left than the quality rules ask for goes:
+    it was a copy, and what remains is a scrap."""
     rest = drop_repeated_lines(docs)
-    emptied = (F.col("n_lines_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
-    return _same_columns(docs, rest.where(~F.coalesce(emptied, F.lit(False))))
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    scrap = F.when(F.col("n_lines_dropped") > 0, n_words < MIN_WORDS)
+    return _same_columns(docs, rest.where(~F.coalesce(scrap, F.lit(False))))
 
 
 def ngram_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``position`` in the mix of sources, and ``in_mix``."""
-    places = mix_sources(docs).select("doc_id", "position", "in_mix")
-    return docs.join(places, "doc_id").select(*docs.columns, "position", "in_mix")
+    # Repeated rows have a place each.
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(1)))
+    places = mix_sources(docs).select("doc_id", "position", "in_mix").withColumn("_copy", copy)
+    return docs.withColumn("_copy", copy).join(places, ["doc_id", "_copy"]).select(*docs.columns, "position", "in_mix")
 
 
 STAGES = [

@@ -190,6 +190,15 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert kept[60].text == copied
 
 
+def test_near_copies_make_no_boilerplate(spark):
+    """Each copy has one line of its own."""
+    rng = random.Random(12)
+    lines_ = [prose(rng, 8) for _ in range(10)]
+    texts = {i: "\n".join(prose(rng, 8) if k == i % 10 else x for k, x in enumerate(lines_)) for i in range(60)}
+    docs = frame(spark, texts).withColumn("source", F.lit("one"))
+    assert {i: r.text for i, r in by_id(quality.clean_documents(docs)).items()} == texts
+
+
 def test_boilerplate_of_several_lines_goes_as_a_whole(spark):
     rng = random.Random(6)
     footer = "\n".join(prose(rng, 6) for _ in range(4))
@@ -269,6 +278,14 @@ def test_mix_keeps_every_source_within_one_block(spark):
         assert all(abs(counts[s] - w * slot) < 1 for s, w in weights.items())
 
 
+def test_a_tiny_source_does_not_end_the_mix(spark):
+    rows = [(i, "a" if i % 3 else "b") for i in range(3000)] + [(5000 + i, None) for i in range(3)]
+    got = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), block_size=4).collect()
+    assert len(got) == 3003 and sum(r.in_mix for r in got) > 2000
+    ends = {r.source: r.source_end for r in got}
+    assert ends[None] < ends["b"] < ends["a"]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All values are made up for this test.
     values = ["jo.doe7@mail.example.com", "4111 1111 1111 1111", "+1 (555) 010-9999", "10.20.30.40",
