@@ -35,7 +35,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     loses lines and has fewer words left than the quality rules ask for goes:
     it was a copy, and what remains is a scrap."""
     rest = drop_repeated_lines(docs)
-    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    n_words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+", -1), lambda word: word != ""))
     scrap = F.when(F.col("n_lines_dropped") > 0, n_words < MIN_WORDS)
     return _same_columns(docs, rest.where(~F.coalesce(scrap, F.lit(False))))
 
