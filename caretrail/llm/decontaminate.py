@@ -1,12 +1,16 @@
 """Finding benchmark items inside documents.
 
-Every document is read through windows as long as the items; a window holds an
-item when the weighted Jaccard similarity of their word shingles is high
-enough, each shingle weighing as often as it occurs.  A similar window shares
-most of the item's shingles, so it holds at least one of any few of them that
-together outweigh what it may lack.  Only windows around these anchors, the
-item's shingles that are rarest among the items, are compared: no similar
-window is missed.
+Every document is read through windows as long as the items.  Windows and items
+have 128-bit SimHash fingerprints of their word shingles, so similar ones differ
+in few bits.  A fingerprint within the radius of an item's has a block of 16 bits
+that differs in three at most: a table of such block values finds all of them
+without comparing each window with each item.  What is found is then verified by
+the weighted Jaccard similarity of the shingles, each weighing as often as it
+occurs.
+
+At the least similarity that counts, 0.8, about 20 bits differ, with a standard
+deviation of 4, so the radius leaves out very few similar windows; unrelated
+windows, which differ in 64 bits, hardly ever come within it.
 """
 
 from __future__ import annotations
@@ -18,47 +22,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import prepare_session, shingle_hashes, text_chunks, word_hashes
+from .text import mix, prepare_session, shingle_hashes, text_chunks, word_hashes
 
+# Bits in which the fingerprints of similar windows may differ: with eight
+# blocks and three bits of tolerance each, the tables find all up to 31.
+RADIUS = 31
+_BLOCKS = 8
+_VALUES = np.arange(1 << 16, dtype=np.uint16)
+_TOLERATED = _VALUES[np.bitwise_count(_VALUES) <= RADIUS // _BLOCKS]
+# Items that share a block table; with more of them a table would hold most values.
+_ITEMS_PER_TABLE = 64
 # Items held by each task at once; larger benchmarks take several passes.
-ITEMS_PER_PASS = 50_000
-# Bits of a shingle hash that tell most other shingles from anchors.
-_FILTER_BITS = 20
+ITEMS_PER_PASS = 10_000
+# Shingles whose running bit counts are held at once.
+_PIECE = 1 << 14
 
 
 class ItemIndex:
-    """Items with their shingles, and the anchors of all items by shingle
-    length: items shorter than ``n_words`` are one shingle."""
+    """Items with their shingles and fingerprints.  Block tables are listed by
+    shingle width and count; items shorter than ``n_words`` are one shingle."""
 
-    def __init__(self, items: list[tuple[int, str]], n_words: int, min_similarity: float):
+    def __init__(self, items: list[tuple[int, str]], n_words: int):
         self.ids, self.lengths, self.weights = [], [], []
-        by_width: dict[int, list[int]] = {}
+        prints, by_size = [], {}
         for item_id, text in items:
             raw = np.frombuffer((text or "").encode(), np.uint8)
             words, _ = word_hashes(raw, np.array([0, len(raw)]), alphanumeric=True)
             if len(words):
                 width = min(n_words, len(words))
-                by_width.setdefault(width, []).append(len(self.ids))
+                shingles = shingle_hashes(words, width)
+                by_size.setdefault(width, {}).setdefault(len(shingles), []).append(len(self.ids))
                 self.ids.append(item_id)
                 self.lengths.append(len(words))
-                self.weights.append(_weights(shingle_hashes(words, width)))
-        self.anchors = {}
-        for width, members in by_width.items():
-            known, holders = np.unique(np.concatenate([self.weights[k][0] for k in members]), return_counts=True)
-            values, owners = [], []
-            for k in members:
-                shingles, counts = self.weights[k]
-                order = np.argsort(holders[np.searchsorted(known, shingles)], kind="stable")
-                # A window may lack this much of the item and still be similar.
-                spare = (1 - min_similarity) * counts.sum() + 1e-6
-                n = int(np.searchsorted(np.cumsum(counts[order]), spare, side="right")) + 1
-                values.append(shingles[order[:n]])
-                owners.append(np.full(len(values[-1]), k))
-            value, owner = np.concatenate(values), np.concatenate(owners)
-            order = np.argsort(value, kind="stable")
-            listed = np.zeros(1 << _FILTER_BITS, bool)
-            listed[value & np.uint64(len(listed) - 1)] = True
-            self.anchors[width] = value[order], owner[order], listed
+                self.weights.append(_weights(shingles))
+                prints.append(_fingerprint(shingles))
+        self.prints = np.array(prints, np.uint64).reshape(-1, 2)
+        self.tables = {
+            width: {
+                n: [self._table(members[k : k + _ITEMS_PER_TABLE]) for k in range(0, len(members), _ITEMS_PER_TABLE)]
+                for n, members in sizes.items()
+            }
+            for width, sizes in by_size.items()
+        }
+
+    def _table(self, members: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the items, and per block the values near one of theirs."""
+        near = np.zeros((_BLOCKS, 1 << 16), bool)
+        for block, values in enumerate(self.prints[members].view(np.uint16).T):
+            near[block, (values[:, None] ^ _TOLERATED).ravel()] = True
+        return np.array(members), near
+
+
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """128 bits for each shingle, a row of zeros and ones."""
+    return np.unpackbits(np.stack([shingles, mix(~shingles)], axis=1).view(np.uint8), axis=1)
+
+
+def _majority(counts: np.ndarray, n: int) -> np.ndarray:
+    """Fingerprints, as two numbers each, from how many of ``n`` shingles have each bit."""
+    return np.packbits((counts > n // 2).ravel()).view(np.uint64).reshape(-1, 2)
+
+
+def _fingerprint(shingles: np.ndarray) -> np.ndarray:
+    return _majority(_bits(shingles).sum(axis=0, dtype=np.int64)[None], len(shingles))[0]
 
 
 def _weights(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,32 +116,77 @@ def _best_window(shingles: np.ndarray, n: int, item, min_similarity: float) -> t
     return best
 
 
+def _near(prints: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each of ``prints`` lies within the radius of each of ``others``."""
+    apart = np.bitwise_count(prints[:, None, 0] ^ others[:, 0]) + np.bitwise_count(prints[:, None, 1] ^ others[:, 1])
+    return apart <= RADIUS
+
+
+def _similar_windows(
+    shingles: np.ndarray, sizes: dict[int, list], index: ItemIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First shingles and items of windows with fingerprints near an item's.
+
+    Long windows start every few shingles: the next one is at most a tenth of
+    its length away from any other.
+    """
+    longest = max(sizes)
+    kind = np.uint8 if longest < 256 else np.uint32
+    for first in range(0, len(shingles), _PIECE):
+        starts = min(_PIECE, len(shingles) - first)
+        # Running counts per bit, several to a 64-bit number: differences of
+        # at most ``longest`` do not run into the neighbouring count.
+        bits = np.zeros((starts + longest, 128), kind)
+        piece = shingles[first : first + starts + longest - 1]
+        bits[1 : len(piece) + 1] = _bits(piece)
+        total = np.cumsum(bits.view(np.uint64), axis=0)
+        for n, tables in sizes.items():
+            step = n // 10 * 2 + 1
+            counts = total[n : n + starts : step] - total[:starts:step]
+            prints = _majority(counts.view(kind), n)
+            blocks = prints.view(np.uint16).T.astype(np.intp)
+            for members, near in tables:
+                hit = near[0].take(blocks[0], mode="clip")
+                for block in range(1, _BLOCKS):
+                    hit |= near[block].take(blocks[block], mode="clip")
+                at = np.flatnonzero(hit)
+                window, item = np.nonzero(_near(prints[at], index.prints[members]))
+                yield first + at[window] * step, members[item]
+
+
 def _find(words: np.ndarray, bounds: np.ndarray, index: ItemIndex, min_similarity: float) -> Iterator[tuple]:
     """(document row, item, first word, window words, similarity) of the best
-    window around each run of anchors."""
-    for width, (values, owners, listed) in index.anchors.items():
+    window around each run of windows with similar fingerprints."""
+    lengths = np.array(index.lengths)
+    for width, sizes in index.tables.items():
         shingles = shingle_hashes(words, width)
-        at = np.flatnonzero(listed[shingles & np.uint64(len(listed) - 1)])
-        first = np.searchsorted(values, shingles[at], side="left")
-        n_items = np.searchsorted(values, shingles[at], side="right") - first
-        doc = np.searchsorted(bounds, at, side="right") - 1
-        n_items[at + width > bounds[doc + 1]] = 0
-        at, doc = np.repeat(at, n_items), np.repeat(doc, n_items)
-        item = owners[np.repeat(first - np.cumsum(n_items) + n_items, n_items) + np.arange(len(at))]
-        if not len(at):
+        if not len(shingles):
             continue
+        pairs = []
+        for at, item in _similar_windows(shingles, sizes, index):
+            # Windows may begin or end a little outside their document.
+            middle = at + (lengths[item] - 1) // 2
+            pairs.append((np.searchsorted(bounds, middle, side="right") - 1, item, at))
+        # A document shorter than an item is one window.
+        n_words = np.diff(bounds)
+        for doc in np.flatnonzero((n_words >= width) & (n_words < max(sizes) + width - 1)).tolist():
+            own = _fingerprint(shingles[bounds[doc] : bounds[doc + 1] - width + 1])
+            item = np.flatnonzero(_near(own[None], index.prints)[0] & (lengths > n_words[doc]))
+            pairs.append((np.full(len(item), doc), item, np.full(len(item), bounds[doc])))
+        doc, item, at = (np.concatenate(x) for x in zip(*pairs))
         order = np.lexsort((at, doc, item))
-        at, doc, item = at[order], doc[order], item[order]
-        length = np.array(index.lengths)[item]
-        apart = (np.diff(item) != 0) | (np.diff(doc) != 0) | (np.diff(at) >= length[1:])
-        cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(at)]])
-        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        order = order[doc[order] < len(n_words)]
+        doc, item, at = doc[order], item[order], at[order]
+        apart = (np.diff(item) != 0) | (np.diff(doc) != 0) | (np.diff(at) >= lengths[item][1:])
+        cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(at)]]) if len(at) else [0]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
             begin, end = int(bounds[doc[lo]]), int(bounds[doc[lo] + 1])
-            # A document shorter than the item is one window.
-            size = min(int(length[lo]), end - begin)
+            size = min(int(lengths[item[lo]]), end - begin)
             n = size - width + 1
-            start = max(begin, int(at[lo]) - n + 1)
-            stop = min(int(at[hi - 1]), end - size)
+            if n < 1:
+                continue
+            start = max(begin, min(int(at[lo]) - n, end - size))
+            stop = min(int(at[hi - 1]) + n, end - size)
             best = _best_window(shingles[start : stop + n], n, index.weights[item[lo]], min_similarity)
             if best:
                 yield int(doc[lo]), int(item[lo]), start + best[1] - begin, size, best[0]
@@ -159,7 +230,7 @@ def benchmark_passages(
     found = documents.sparkSession.createDataFrame([], schema)
     for k in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id")
-        index = ItemIndex([tuple(r) for r in share.collect()], n_words, min_similarity)
+        index = ItemIndex([tuple(r) for r in share.collect()], n_words)
         if index.ids:
             found = found.union(texts.mapInArrow(_search(index, min_similarity), schema))
     best = F.max_by(F.struct("first_word", "n_words"), F.struct("similarity", -F.col("first_word")))

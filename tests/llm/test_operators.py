@@ -6,12 +6,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from caretrail.llm import decontaminate, language, lines, mixture, ngram_join, quality, repeats, toxicity, urls
 from caretrail.llm import pseudonyms
 from caretrail.llm.components import connected_components
+from caretrail.llm.text import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\x0b\x0c\r"
@@ -260,6 +262,38 @@ def test_cut_and_edited_benchmark_items_match_every_window(spark):
     assert {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in got} == wanted
 
 
+def test_block_tables_hold_every_fingerprint_within_the_radius():
+    rng = np.random.default_rng(3)
+    index = decontaminate.ItemIndex([(1, prose(random.Random(3), 40))], 5)
+    (_, near), = index.tables[5][36]
+    for _ in range(2000):
+        flipped = np.zeros(128, np.uint8)
+        flipped[rng.choice(128, decontaminate.RADIUS, replace=False)] = 1
+        other = index.prints[0] ^ np.packbits(flipped).view(np.uint64)
+        assert any(table[value] for table, value in zip(near, other.view(np.uint16)))
+
+
+def test_altered_benchmark_items_are_hardly_ever_missed():
+    """Items cut or edited up to the least similarity that counts, in other text."""
+    rng = random.Random(21)
+    items = [(k, prose(rng, rng.randint(12, 120))) for k in range(400)]
+    index = decontaminate.ItemIndex(items, 5)
+    found = 0
+    for k, text in items:
+        words = text.split()
+        # A similar window shares eight ninths of the item's shingles.
+        lost = (len(words) - 4) // 9
+        if lost >= 5 and rng.random() < 0.5:
+            words[rng.randrange(lost, len(words))] = "edited"
+            lost -= 5
+        words = words[lost:] if rng.random() < 0.5 else words[: len(words) - lost]
+        whole = " ".join([prose(rng, rng.randint(20, 60)), *words, prose(rng, rng.randint(20, 60))])
+        raw = np.frombuffer(whole.encode(), np.uint8)
+        hashes, bounds = word_hashes(raw, np.array([0, len(raw)]), alphanumeric=True)
+        found += any(item == k for _, item, *_ in decontaminate._find(hashes, bounds, index, 0.8))
+    assert found >= 0.98 * len(items)
+
+
 def test_mix_keeps_every_source_within_one_block(spark):
     sizes = {"a": 400, "b": 90, "c": 33, None: 20}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
