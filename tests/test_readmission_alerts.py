@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from caretrail import schemas
-from caretrail.streaming.alerts import catch_up
+from caretrail.streaming.alerts import catch_up, first_deliveries, readmission_alerts
 from tests import builders as B
 
 
@@ -66,3 +66,10 @@ def test_old_discharges_can_be_dropped(spark, scratch_dir):
         alerts = catch_up(spark, f"{scratch_dir}/arrived", f"{scratch_dir}/stream", keep_days=40)
     assert [r.encounter_id for r in alerts.collect()] == ["E4"]
     assert alerts.columns[0] == schemas.ENCOUNTER_COLUMNS[0]
+
+
+def test_no_python_step_for_each_encounter(spark):
+    """A call for each encounter and patient takes minutes for some thousand of them."""
+    rows = B.encounters(spark, arrivals())
+    plan = readmission_alerts(first_deliveries(rows).where("is_new"), rows)._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
