@@ -54,3 +54,11 @@ def test_stages_take_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).collect() == []
+
+
+def test_texts_are_cut_once_though_scraps_are_filtered(spark):
+    docs = spark.createDataFrame(
+        [(k, f"a line that both documents hold\nand one of its own {k}", "web", "en", 50) for k in range(2)],
+        "doc_id long, text string, source string, lang string, n_chars long")
+    plan = corpus_pipeline.line_dedup(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_rest_of_text(") == 1
