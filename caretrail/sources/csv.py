@@ -52,12 +52,14 @@ def read_delivery_csv(
     )
 
 
-def write_delivery_csv(df: DataFrame, path: str) -> None:
-    """Write rows as delivered CSV, one file per partition: header line, nulls
+def write_delivery_csv(df: DataFrame, path: str, max_records: int = 250_000) -> None:
+    """Write rows as delivered CSV, in files of at most ``max_records`` rows, as
+    one task may have to read a whole file: header line, nulls
     as unquoted empty fields, empty strings as "", text untrimmed, timestamps
     with microseconds."""
     (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", max_records)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("dateFormat", DATE_FORMAT)

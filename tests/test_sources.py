@@ -10,6 +10,7 @@ from caretrail import schemas
 from caretrail.functions.time import run_timestamp
 from caretrail.operators.validation import DEFAULT_RULES, Rule
 from caretrail.plans import jobs as J
+from caretrail.sources.csv import read_lab_csv, write_delivery_csv
 from caretrail.sources.tables import read_table, register_views
 from caretrail.sources.typing import enforce_schema, read_delivery_json
 from caretrail.sources.writers import write_quarantine
@@ -71,3 +72,13 @@ def test_rules_job_switch_and_views(spark, scratch_dir):
     assert spark.read.parquet(paths.quarantine).count() == failed
     register_views(spark, {"rule_report": report})
     assert spark.sql("SELECT count(*) FROM rule_report WHERE NOT passed").first()[0] == failed
+
+
+def test_delivered_csv_files_stay_small(spark, scratch_dir):
+    """One task reads a file, so a partition with many rows becomes several files."""
+    rows = spark.range(0, 10, 1, 1).selectExpr(
+        "string(id) lab_id", "'E1' encounter_id", "'a\nb' test_name", "double(id) result_value",
+        "'1-2' reference_range", "date'2024-01-01' test_date", "timestamp'2024-01-01 10:00:00' received_at")
+    write_delivery_csv(rows, f"{scratch_dir}/labs", max_records=4)
+    files = read_lab_csv(spark, f"{scratch_dir}/labs").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [2, 4, 4]
