@@ -10,6 +10,7 @@ from caretrail import schemas
 from caretrail.functions.time import run_timestamp
 from caretrail.operators.validation import DEFAULT_RULES, Rule
 from caretrail.plans import jobs as J
+from caretrail.session import configure
 from caretrail.sources.csv import read_lab_csv, write_delivery_csv
 from caretrail.sources.tables import read_table, register_views
 from caretrail.sources.typing import enforce_schema, read_delivery_json
@@ -82,3 +83,8 @@ def test_delivered_csv_files_stay_small(spark, scratch_dir):
     write_delivery_csv(rows, f"{scratch_dir}/labs", max_records=4)
     files = read_lab_csv(spark, f"{scratch_dir}/labs").groupBy(F.input_file_name()).count().collect()
     assert sorted(r["count"] for r in files) == [2, 4, 4]
+
+
+def test_tasks_sort_small_partitions(spark):
+    size = configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) <= 32 << 20
