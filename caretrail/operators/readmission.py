@@ -45,9 +45,16 @@ def score_stays(
         *keep,
     )
     carry = ("admission_date",) + tuple(c for c in extra_next if c != "admission_date")
-    seq = with_next_stay(base, carry=carry)
-    scored = (
-        seq.withColumn(
+    extras = [f"next_{c}" for c in carry if c != "admission_date"]
+    followed = with_next_stay(base, carry=carry)
+    return score_followed(followed, min_gap_days).select(*SCORED_STAY_COLUMNS, *extras, *keep)
+
+
+def score_followed(stays: DataFrame, min_gap_days: int | None = None) -> DataFrame:
+    """Adds gap, readmission flags, risk score and category to stays that have
+    their ``next_admission_date``."""
+    return (
+        stays.withColumn(
             "days_to_next_admission",
             F.datediff(F.col("next_admission_date"), F.col("discharge_date")),
         )
@@ -60,8 +67,6 @@ def score_stays(
         .withColumn("base_risk_score", S.base_risk_score())
         .withColumn("risk_category", S.risk_category())
     )
-    extras = [f"next_{c}" for c in carry if c != "admission_date"]
-    return scored.select(*SCORED_STAY_COLUMNS, *extras, *keep)
 
 
 def add_age_risk(scored: DataFrame, patients: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from caretrail.functions.time import run_timestamp
 from caretrail.operators import metrics as M
 from caretrail.operators.features import add_stay_features, lab_counts
 from caretrail.operators.history import patient_history
-from caretrail.operators.readmission import score_stays
+from caretrail.operators.readmission import STAY_ORDER, score_followed, with_next_stay
 from caretrail.plans import layers as L
-from caretrail.session import configure
+from caretrail.session import configure, new_work_folder
 from caretrail.sources.versions import VersionedTables
+from caretrail.sources.writers import write_table
 
 # What a stay's state consists of, besides its id.
 STATE_COLUMNS = [
@@ -79,14 +80,34 @@ def read_layer(layers: VersionedTables, table: str) -> DataFrame:
     return layers.read(table, TABLES[table])
 
 
+def _split_resent(
+    layers: VersionedTables, old: DataFrame, incoming: DataFrame, key: str
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Stored rows that incoming ones can replace, and the others, which are copied
+    without a shuffle.  Rows without a key are compared as a whole, so they all
+    count as replaceable.  The keys are written first: from their size Spark
+    knows whether it can send them to the stored rows."""
+    if not layers.version:
+        return old, []
+    path = new_work_folder(layers.spark, "resent")
+    write_table(old.select(key).join(incoming.select(key).distinct(), key, "left_semi").distinct(), path)
+    resent = layers.spark.read.parquet(path)
+    keyless = F.col(key).isNull()
+    return (
+        old.join(resent, key, "left_semi").unionByName(old.where(keyless)),
+        [old.where(~keyless).join(resent, key, "left_anti").select(*old.columns)],
+    )
+
+
 def _update_labs(layers: VersionedTables, labs: DataFrame, run_ts: datetime) -> tuple[list[dict], DataFrame]:
     """Upsert lab results.  Returns the staged tables and the new lab counts of
     the stays whose count changed."""
     key = _row_key("lab_id", schemas.LAB_COLUMNS)
     touched = layers.buckets_of(labs, *key)
     old = layers.read("bronze_labs", TABLES["bronze_labs"], touched)
-    merged = L.bronze_labs(labs, run_ts, old).select(*schemas.BRONZE_LAB_COLUMNS)
-    bronze = layers.stage("bronze_labs", merged, layers.bucket(*key), touched)
+    resent, kept = _split_resent(layers, old, labs, "lab_id")
+    merged = L.bronze_labs(labs, run_ts, resent).select(*schemas.BRONZE_LAB_COLUMNS)
+    bronze = layers.stage("bronze_labs", _union([merged, *kept]), layers.bucket(*key), touched)
     written = _staged(layers, bronze, "bronze_labs", touched)
     # A corrected result can move to another stay, which then loses one.
     change = lab_counts(written).unionByName(
@@ -114,8 +135,9 @@ def _update_bronze(layers: VersionedTables, encounters: DataFrame, run_ts: datet
     key = _row_key("encounter_id", schemas.ENCOUNTER_COLUMNS)
     touched = layers.buckets_of(encounters, *key)
     old = layers.read("bronze_encounters", TABLES["bronze_encounters"], touched)
-    merged = L.bronze_encounters(encounters, run_ts, old).select(*schemas.BRONZE_ENCOUNTER_COLUMNS)
-    bronze = layers.stage("bronze_encounters", merged, layers.bucket(*key), touched)
+    resent, kept = _split_resent(layers, old, encounters, "encounter_id")
+    merged = L.bronze_encounters(encounters, run_ts, resent).select(*schemas.BRONZE_ENCOUNTER_COLUMNS)
+    bronze = layers.stage("bronze_encounters", _union([merged, *kept]), layers.bucket(*key), touched)
     tagged = L.tagged_bronze(_staged(layers, bronze, "bronze_encounters", touched), deduplicate=False)
     # A row is set aside when it arrives; later runs don't change that time.
     rejected = tagged.where("quarantine_reason is not null").withColumn("quarantine_timestamp", F.col("ingestion_timestamp"))
@@ -183,10 +205,18 @@ def refresh_layers(layers: VersionedTables, encounters: DataFrame, labs: DataFra
     old = layers.read("silver_encounters", schema, touched)
     counts = _staged(layers, lab_tables[1], "lab_counts")
     raw = old.select(*schemas.BRONZE_ENCOUNTER_COLUMNS).join(gone.select("encounter_id"), "encounter_id", "left_anti")
-    stays = add_stay_features(_union([raw, clean.select(*raw.columns)])).join(counts, "encounter_id", "left").withColumn(
-        "lab_count", F.coalesce("lab_count", F.lit(0).cast("long")))
-    keep = [c for c in old.columns if c in stays.columns and c not in schemas.SCORED_STAY_COLUMNS]
-    scored = score_stays(stays, keep=tuple(keep)).select(*old.columns)
+    parts = [raw, clean.select(*raw.columns)]
+    # Following stays are found on the few columns that order them.  Whole rows are
+    # dealt out once, by encounter, for all joins.
+    following = with_next_stay(_union([p.select("patient_mrn", *STAY_ORDER) for p in parts])).select(
+        "encounter_id", "next_admission_date")
+    scored = _union([
+        score_followed(
+            add_stay_features(p).join(counts, "encounter_id", "left").join(following, "encounter_id", "left")
+            .withColumn("lab_count", F.coalesce("lab_count", F.lit(0).cast("long")))
+        ).select(*old.columns)
+        for p in parts
+    ])
     by_patient = layers.bucket("patient_mrn")
     silver = layers.stage("silver_encounters", scored, by_patient, touched)
     new = _staged(layers, silver, "silver_encounters", touched)

@@ -57,14 +57,18 @@ class VersionedTables:
         folders = self._tables.get(table, {})
         wanted = folders if buckets is None else [str(b) for b in buckets if str(b) in folders]
         if not wanted:
-            return self.spark.createDataFrame([], schema)
+            # The filter tells the optimizer that there is nothing to join with.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*(folders[b] for b in wanted))
 
     def stage(self, table: str, rows: DataFrame, bucket: Column, buckets: Iterable[int] | None = None) -> dict:
         """Write new contents for ``buckets`` (default: all) of a table.  They
-        count once :meth:`publish` gets what this returns."""
+        count once :meth:`publish` gets what this returns.
+
+        Each task writes its rows where they are, one file per bucket it holds:
+        dealing them out by bucket first would shuffle every table once more."""
         folder = f"{self._root}/data/{table}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        rows.withColumn(BUCKET, bucket).write.option("compression", "zstd").partitionBy(BUCKET).parquet(folder)
         written = {path.rsplit("=", 1)[1]: path for path in self._list(f"{folder}/{BUCKET}=*")}
         kept = {} if buckets is None else {
             b: path for b, path in self._tables.get(table, {}).items() if int(b) not in set(buckets)}

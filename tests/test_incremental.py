@@ -82,3 +82,14 @@ def test_failure_leaves_the_layers_as_they_were(spark, deliveries, scratch_dir,
     I.refresh_layers(again, part(encounters, T1, T2), part(labs, T1, T2), T2)
     with pytest.raises(RuntimeError, match="published by another job"):
         I.refresh_layers(other, part(encounters, T1, T2), part(labs, T1, T2), T2)
+
+
+def test_rows_are_stored_where_they_are(spark, scratch_dir):
+    """Storing buckets does not shuffle the rows again: each task writes its own."""
+    layers = I.open_layers(spark, f"{scratch_dir}/layers", 2)
+    rows = spark.range(0, 400, 1, 4).withColumn("task", F.spark_partition_id())
+    layers.publish(layers.stage("numbers", rows, layers.bucket("id")))
+    stored = layers.read("numbers", "id long, task int")
+    assert stored.count() == 400
+    files = stored.groupBy(F.col("_metadata.file_path")).agg(F.count_distinct("task").alias("tasks"))
+    assert [r.tasks for r in files.collect()] == [1] * 8
