@@ -182,6 +182,12 @@ def test_zorder_lets_a_filter_on_the_second_column_skip_files(spark, scratch_dir
     assert LY.files_holding(after, "admission_date", day) < LY.files_holding(before, "admission_date", day)
 
 
+def test_writing_two_partitions_needs_no_sort(spark):
+    spark.sql("create table split_stays (id long, registered boolean) using parquet partitioned by (registered)")
+    plan = spark.sql("explain insert into split_stays select id, id % 2 = 0 from range(9)").first()[0]
+    assert "Insert" in plan and "Sort" not in plan
+
+
 def test_stored_history_merge(spark, scratch_dir):
     """The merge equals a history built at once, and a refused or failed one
     leaves the stored table as it was."""
