@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,50 +74,58 @@ def compact_table(
     }
 
 
-def _quantile_bucket(df: DataFrame, col: str, bits: int) -> tuple[DataFrame, Column]:
-    """A bucket number in [0, 2^bits) that preserves the column's order.
+def _bucketed(df: DataFrame, value: Column, bounds: Sequence[float], name: str) -> DataFrame:
+    """Adds ``name``: how many of the ``bounds`` lie below ``value`` (0 for null),
+    found by binary search."""
+    if not bounds:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    # Bucketizer counts bounds up to and including the value, so both are negated.
+    splits = [-math.inf, *sorted(-b for b in bounds), math.inf]
+    search = Bucketizer(splits=splits, inputCol="_negated", outputCol="_above", handleInvalid="keep")
+    found = search.transform(df.withColumn("_negated", -value))
+    below = F.when(F.col("_negated").isNotNull(), len(bounds) - F.col("_above")).otherwise(0)
+    return found.withColumn(name, below.cast("long")).drop("_negated", "_above")
+
+
+def _with_quantile_bucket(df: DataFrame, source: DataFrame, col: str, bits: int, name: str) -> DataFrame:
+    """Adds ``name``, a bucket number in [0, 2^bits) that preserves the order of
+    ``col``, to ``df``, which holds the rows of ``source``.
 
     Numeric and date columns use approximate quantile boundaries (a bounded
     list of 2^bits - 1 values).  Text columns are first replaced by the rank
-    of their distinct values, computed without gathering them anywhere."""
-    dtype = df.schema[col].dataType
+    of their distinct values, computed without gathering them anywhere; their
+    bucket is found once per distinct value."""
+    dtype = source.schema[col].dataType
+    values, ranks = source.select(col), None
     if isinstance(dtype, T.StringType):
-        ranks = with_global_rank(
-            df.select(col).filter(F.col(col).isNotNull()).distinct(), [col], f"_rank_{col}"
-        )
-        df = df.join(ranks, col, "left")
-        value = F.col(f"_rank_{col}").cast("double")
+        ranks = with_global_rank(values.filter(F.col(col).isNotNull()).distinct(), [col], "_rank")
+        values = values.join(ranks, col)
+        value = F.col("_rank").cast("double")
     elif isinstance(dtype, (T.DateType, T.TimestampType)):
         value = F.unix_date(F.col(col).cast("date")).cast("double")
     else:
         value = F.col(col).cast("double")
     n = 2**bits
     probs = [i / n for i in range(1, n)]
-    bounds = (
-        df.select(value.alias("_v"))
-        .agg(F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), 10000).alias("b"))
-        .first()["b"]
-    )
-    bounds = sorted(set(b for b in (bounds or []) if b is not None))
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.coalesce(F.size(F.filter(bound_arr, lambda b: b < value)), F.lit(0))
-    return df, bucket
+    found = values.agg(F.percentile_approx(value, F.array(*[F.lit(p) for p in probs]), 10000)).first()[0]
+    bounds = sorted({b for b in found or [] if b is not None})
+    if ranks is None:
+        return _bucketed(df, value, bounds, name)
+    buckets = _bucketed(ranks, value, bounds, name).select(col, name)
+    return df.join(buckets, col, "left").withColumn(name, F.coalesce(name, F.lit(0).cast("long")))
 
 
 def z_value(df: DataFrame, cols: Sequence[str], bits: int = 8) -> DataFrame:
     """Adds ``_zvalue``: the interleaved bits of each column's order bucket."""
-    buckets = []
-    for c in cols:
-        df, b = _quantile_bucket(df, c, bits)
-        buckets.append(b.cast("long"))
+    source, names = df, [f"_order_{c}" for c in cols]
+    for c, name in zip(cols, names):
+        df = _with_quantile_bucket(df, source, c, bits, name)
     z = F.lit(0).cast("long")
-    k = len(cols)
     for i in range(bits):
-        for j, b in enumerate(buckets):
-            bit = F.shiftright(b, i).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, i * k + j))
-    drop = [c for c in df.columns if c.startswith("_rank_")]
-    return df.withColumn("_zvalue", z).drop(*drop)
+        for j, name in enumerate(names):
+            bit = F.shiftright(name, i).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(bit, i * len(cols) + j))
+    return df.withColumn("_zvalue", z).drop(*names)
 
 
 def cluster_table(

@@ -182,6 +182,18 @@ def test_zorder_lets_a_filter_on_the_second_column_skip_files(spark, scratch_dir
     assert LY.files_holding(after, "admission_date", day) < LY.files_holding(before, "admission_date", day)
 
 
+def test_order_buckets_are_found_without_trying_every_boundary(spark):
+    rows = spark.range(1000).select(
+        F.when(F.col("id") > 0, F.format_string("P%04d", "id")).alias("name"), (F.col("id") % 10).alias("digit"))
+    found = LY.z_value(rows, ["name", "digit"], bits=2)
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    # Quartiles of the names end at the 250th, 500th and 750th, those of the digits at 2, 4 and 7.
+    for r in found.collect():
+        place = int(r.name[1:]) if r.name else 0
+        a, b = sum(place > q for q in (250, 500, 750)), sum(r.digit > q for q in (2, 4, 7))
+        assert r._zvalue == (a & 1) | (b & 1) << 1 | (a >> 1) << 2 | (b >> 1) << 3
+
+
 def test_writing_two_partitions_needs_no_sort(spark):
     spark.sql("create table split_stays (id long, registered boolean) using parquet partitioned by (registered)")
     plan = spark.sql("explain insert into split_stays select id, id % 2 = 0 from range(9)").first()[0]
