@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import datetime, timedelta
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from caretrail.sources.csv import read_lab_csv, write_delivery_csv
 from caretrail.sources.tables import read_table
 from caretrail.sources.writers import ensure_new_location, replace_run
 from caretrail.streaming import ingest as S
+from tests import builders as B
 from tests.conftest import scale_folder
 
 RUN_TS = datetime(2025, 3, 31, 23, 59, 59)
@@ -157,6 +159,27 @@ def test_compaction_and_clustering_keep_rows(spark, scratch_dir):
         assert _rows(spark.read.parquet(src)) == _rows(spark.read.parquet(out))
 
 
+def test_silver_is_rewritten_while_gold_is_built(spark, scratch_dir, monkeypatch):
+    stays = [(f"E{i}", f"P{i % 3}", f"2024-01-0{i + 1}", f"2024-01-0{i + 2}", "Flu") for i in range(6)]
+    B.encounters(spark, stays).write.parquet(f"{scratch_dir}/encounters.parquet")
+    B.labs(spark, [("L1", "E1", "Sodium", 140.0, "135-145")]).write.parquet(f"{scratch_dir}/labs.parquet")
+    begun, cluster, build = Event(), LY.cluster_table, J.build_gold
+
+    def cluster_table(*args):
+        begun.set()
+        return cluster(*args)
+
+    def build_gold(*args):
+        assert begun.wait(timeout=60)
+        return build(*args)
+
+    monkeypatch.setattr(LY, "cluster_table", cluster_table)
+    monkeypatch.setattr(J, "build_gold", build_gold)
+    report = runs.optimize_layers(spark, scratch_dir).collect()
+    assert [(r.table_name, r.rows_before, r.rows_after) for r in report] == [
+        ("silver_encounters", 6, 6), ("patient_metrics", 3, 3), ("hospital_metrics", 1, 1)]
+
+
 def test_clustering_narrows_the_files_a_lookup_touches(spark, scratch_dir):
     folder = scale_folder("sf0.01")
     src = f"{scratch_dir}/labs"
